@@ -218,3 +218,114 @@ def churn_risk_ranking(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
         "repo_full_name", F.row_number().over(w).cast("int").alias("rank"), "developer",
         "churn_risk_score", "days_since_last_contribution", "pr_count_last_90d",
     ).where(F.col("rank") <= F.lit(k))
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns.
+_TS = "timezone('UTC', TRY_CAST({} AS TIMESTAMPTZ))"
+AUTHORED_ROWS_SQL = f"""
+WITH ci AS (
+  SELECT author_login AS developer, repo_full_name, state, comments,
+         {_TS.format('created_at')} AS c_ts
+  FROM issues WHERE author_login IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_TS.format('updated_at')} DESC) = 1
+), cp AS (
+  SELECT author_login AS developer, repo_full_name, state, is_merged,
+         {_TS.format('created_at')} AS c_ts,
+         date_diff('day', CAST({_TS.format('created_at')} AS DATE), CAST({_TS.format('merged_at')} AS DATE)) AS dtm
+  FROM pull_requests WHERE author_login IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_TS.format('updated_at')} DESC) = 1
+)
+"""
+# Versions of one id share its author, so filtering authors before the pick
+# gives the same current rows.
+
+AUTHOR_ISSUE_ROLLUP_SQL = AUTHORED_ROWS_SQL + """
+SELECT developer, repo_full_name, count(*) AS issues_opened,
+       count(*) FILTER (WHERE state = 'closed') AS issues_closed
+FROM ci GROUP BY ALL
+"""
+
+AUTHOR_PR_ROLLUP_SQL = AUTHORED_ROWS_SQL + """
+SELECT developer, repo_full_name, count(*) AS prs_opened,
+       count(*) FILTER (WHERE is_merged) AS prs_merged, avg(dtm) AS avg_days_to_merge
+FROM cp GROUP BY ALL
+"""
+
+PR_ACTIVITY_WINDOWS_SQL = AUTHORED_ROWS_SQL + """
+SELECT developer, repo_full_name, max(c_ts) AS last_pr_at,
+       count(*) FILTER (WHERE c_ts >= TIMESTAMP '2024-01-02 00:00:00') AS pr_count_last_90d,
+       count(*) FILTER (WHERE c_ts >= TIMESTAMP '2023-10-04 00:00:00'
+                        AND c_ts < TIMESTAMP '2024-01-02 00:00:00') AS pr_count_prior_90d,
+       count(*) FILTER (WHERE is_merged) AS total_prs_merged
+FROM cp GROUP BY ALL
+"""
+
+ISSUE_ENGAGEMENT_WINDOWS_SQL = AUTHORED_ROWS_SQL + """
+SELECT developer, repo_full_name, max(c_ts) AS last_issue_at,
+       count(*) FILTER (WHERE c_ts >= TIMESTAMP '2024-01-02 00:00:00') AS issues_last_90d,
+       avg(comments) FILTER (WHERE c_ts >= TIMESTAMP '2024-01-02 00:00:00') AS comment_rate_last_90d
+FROM ci GROUP BY ALL
+"""
+
+DEVELOPER_ACTIVITY_SQL = AUTHORED_ROWS_SQL + """
+, i AS (SELECT developer, repo_full_name, count(*) AS io,
+               count(*) FILTER (WHERE state = 'closed') AS ic FROM ci GROUP BY ALL),
+  p AS (SELECT developer, repo_full_name, count(*) AS po,
+               count(*) FILTER (WHERE is_merged) AS pm, avg(dtm) AS am FROM cp GROUP BY ALL)
+SELECT coalesce(i.developer, p.developer) AS developer,
+       coalesce(i.repo_full_name, p.repo_full_name) AS repo_full_name,
+       coalesce(io, 0) AS issues_opened, coalesce(ic, 0) AS issues_closed,
+       coalesce(po, 0) AS prs_opened, coalesce(pm, 0) AS prs_merged,
+       coalesce(round(am, 1), 0.0) AS avg_days_to_merge,
+       coalesce(io, 0) + 3 * coalesce(pm, 0) AS contribution_score
+FROM i FULL OUTER JOIN p ON i.developer = p.developer AND i.repo_full_name = p.repo_full_name
+"""
+
+TOP_CONTRIBUTORS_SQL = ("SELECT CAST(row_number() OVER (ORDER BY contribution_score DESC, developer, repo_full_name) AS INTEGER) AS rank, "
+                        "developer, repo_full_name, contribution_score, issues_opened, prs_merged FROM ("
+                        + DEVELOPER_ACTIVITY_SQL + ") ORDER BY rank LIMIT 20")
+
+CONTRIBUTOR_CHURN_FEATURES_SQL = AUTHORED_ROWS_SQL + """
+, i AS (SELECT developer, repo_full_name, max(c_ts) AS last_issue_at,
+               avg(comments) FILTER (WHERE c_ts >= TIMESTAMP '2024-01-02 00:00:00') AS cr
+        FROM ci GROUP BY ALL),
+  p AS (SELECT developer, repo_full_name, max(c_ts) AS last_pr_at,
+               count(*) FILTER (WHERE c_ts >= TIMESTAMP '2024-01-02 00:00:00') AS l90,
+               count(*) FILTER (WHERE c_ts >= TIMESTAMP '2023-10-04 00:00:00'
+                                AND c_ts < TIMESTAMP '2024-01-02 00:00:00') AS p90,
+               count(*) FILTER (WHERE is_merged) AS tm
+        FROM cp GROUP BY ALL),
+  f AS (
+  SELECT coalesce(i.developer, p.developer) AS developer,
+         coalesce(i.repo_full_name, p.repo_full_name) AS repo_full_name,
+         DATE '2024-04-01' AS snapshot_date, last_pr_at, last_issue_at,
+         greatest(last_pr_at, last_issue_at) AS last_contribution_at,
+         date_diff('day', CAST(last_pr_at AS DATE), DATE '2024-04-01') AS days_since_last_pr,
+         date_diff('day', CAST(last_issue_at AS DATE), DATE '2024-04-01') AS days_since_last_issue,
+         date_diff('day', CAST(greatest(last_pr_at, last_issue_at) AS DATE), DATE '2024-04-01') AS days_since_last_contribution,
+         coalesce(l90, 0) AS pr_count_last_90d, coalesce(p90, 0) AS pr_count_prior_90d,
+         round(coalesce(l90, 0) / 90.0, 4) AS pr_frequency_last_90d,
+         round(coalesce(p90, 0) / 90.0, 4) AS pr_frequency_prior_90d,
+         coalesce(round(cr, 4), 0.0) AS comment_rate_last_90d,
+         coalesce(tm, 0) AS total_prs_merged
+  FROM i FULL OUTER JOIN p ON i.developer = p.developer AND i.repo_full_name = p.repo_full_name
+), g AS (
+  SELECT *, round(least(coalesce(days_since_last_contribution, 90), 90) / 90.0, 4) AS recency_component,
+         CASE WHEN pr_frequency_prior_90d > 0
+              THEN round(greatest(0.0, 1 - pr_frequency_last_90d / pr_frequency_prior_90d), 4)
+              ELSE 0.0 END AS frequency_component,
+         round(greatest(0.0, 1 - least(comment_rate_last_90d, 2.0) / 2.0), 4) AS engagement_component
+  FROM f
+)
+SELECT *, round(0.5 * recency_component + 0.35 * frequency_component + 0.15 * engagement_component, 3) AS churn_risk_score
+FROM g
+"""
+
+CHURN_RISK_RANKING_SQL = """
+SELECT repo_full_name, CAST(rk AS INTEGER) AS rank, developer, churn_risk_score,
+       days_since_last_contribution, pr_count_last_90d
+FROM (SELECT *, row_number() OVER (PARTITION BY repo_full_name
+                                   ORDER BY churn_risk_score DESC, developer) AS rk
+      FROM (""" + CONTRIBUTOR_CHURN_FEATURES_SQL + """))
+WHERE rk <= 5
+"""

@@ -160,3 +160,91 @@ def stale_open_issues(spark: SparkSession, root: str, as_of: datetime = DEFAULT_
         F.col("issue_number").alias("number"), "title", "author_login", "created_at",
         days_open.alias("days_open"),
     ).where(F.col("days_open") >= F.lit(min_days))
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns; the tests
+# run it over the same tables and compare.
+CURRENT_ISSUES_SQL = """
+WITH cur AS (
+  SELECT *, timezone('UTC', TRY_CAST(created_at AS TIMESTAMPTZ)) AS c_ts,
+            timezone('UTC', TRY_CAST(closed_at AS TIMESTAMPTZ)) AS x_ts
+  FROM issues
+  QUALIFY row_number() OVER (PARTITION BY id
+          ORDER BY timezone('UTC', TRY_CAST(updated_at AS TIMESTAMPTZ)) DESC) = 1
+), d AS (
+  SELECT *, date_diff('day', CAST(c_ts AS DATE), CAST(x_ts AS DATE)) AS dtc FROM cur
+)
+"""
+
+REPO_ISSUE_ROLLUP_SQL = CURRENT_ISSUES_SQL + """
+SELECT repo_full_name, count(*) AS total_issues,
+       count(*) FILTER (WHERE state = 'closed') AS closed_issues,
+       avg(dtc) AS avg_days_to_close
+FROM d GROUP BY repo_full_name
+"""
+
+ISSUE_FUNNEL_SQL = CURRENT_ISSUES_SQL + """
+SELECT repo_full_name, count(*) AS total_issues,
+       count(*) FILTER (WHERE state = 'closed') AS closed_issues,
+       count(*) FILTER (WHERE state IS NOT NULL AND state <> 'closed') AS open_issues,
+       100.0 * count(*) FILTER (WHERE state = 'closed') / count(*) AS close_rate_pct
+FROM d GROUP BY repo_full_name
+"""
+
+RESOLUTION_PERCENTILES_SQL = CURRENT_ISSUES_SQL + """
+SELECT repo_full_name, count(dtc) AS closed_with_date, avg(dtc) AS mean_days,
+       quantile_cont(dtc, 0.5) AS median_days, quantile_cont(dtc, 0.9) AS p90_days
+FROM d GROUP BY repo_full_name
+"""
+
+SLA_BUCKETS_SQL = CURRENT_ISSUES_SQL + """
+SELECT repo_full_name, l.limit_days,
+       count(*) FILTER (WHERE dtc <= l.limit_days) AS within_count,
+       count(*) FILTER (WHERE state = 'closed') AS closed_issues,
+       100.0 * count(*) FILTER (WHERE dtc <= l.limit_days)
+         / nullif(count(*) FILTER (WHERE state = 'closed'), 0) AS pct_within
+FROM d CROSS JOIN (VALUES (1), (7), (30)) l(limit_days)
+GROUP BY repo_full_name, l.limit_days
+"""
+
+RECENT_ISSUE_VOLUME_SQL = CURRENT_ISSUES_SQL + """
+SELECT repo_full_name, w.window_days,
+       count(*) FILTER (WHERE c_ts >= TIMESTAMP '2024-04-01 00:00:00' - w.window_days * INTERVAL 1 DAY) AS issue_count
+FROM d CROSS JOIN (VALUES (30), (7)) w(window_days)
+GROUP BY repo_full_name, w.window_days
+"""
+
+ISSUE_RESOLUTION_STATS_SQL = CURRENT_ISSUES_SQL + """
+, a AS (
+  SELECT repo_full_name, count(*) AS total_issues,
+         count(*) FILTER (WHERE state = 'closed') AS closed_issues,
+         count(*) FILTER (WHERE state IS NOT NULL AND state <> 'closed') AS open_issues,
+         avg(dtc) AS m, quantile_cont(dtc, 0.5) AS p50, quantile_cont(dtc, 0.9) AS p90,
+         count(*) FILTER (WHERE dtc <= 1) AS w1, count(*) FILTER (WHERE dtc <= 7) AS w7,
+         count(*) FILTER (WHERE dtc <= 30) AS w30,
+         count(*) FILTER (WHERE c_ts >= TIMESTAMP '2024-03-02 00:00:00') AS issues_last_30d,
+         count(*) FILTER (WHERE c_ts >= TIMESTAMP '2024-03-25 00:00:00') AS issues_last_7d
+  FROM d GROUP BY repo_full_name
+)
+SELECT repo_full_name, total_issues, closed_issues, open_issues,
+       round(100.0 * closed_issues / total_issues, 1) AS close_rate_pct,
+       round(m, 1) AS avg_days_to_close, round(p50, 1) AS median_days_to_close,
+       round(p90, 1) AS p90_days_to_close,
+       round(100.0 * w1 / nullif(closed_issues, 0), 1) AS pct_closed_within_1d,
+       round(100.0 * w7 / nullif(closed_issues, 0), 1) AS pct_closed_within_7d,
+       round(100.0 * w30 / nullif(closed_issues, 0), 1) AS pct_closed_within_30d,
+       issues_last_30d, issues_last_7d
+FROM a
+"""
+
+BUSIEST_ISSUE_REPOS_SQL = "SELECT CAST(row_number() OVER (ORDER BY total_issues DESC, repo_full_name) AS INTEGER) AS rank, " \
+    "repo_full_name, total_issues, close_rate_pct, median_days_to_close FROM (" + ISSUE_RESOLUTION_STATS_SQL + \
+    ") ORDER BY total_issues DESC, repo_full_name LIMIT 10"
+
+STALE_OPEN_ISSUES_SQL = CURRENT_ISSUES_SQL + """
+SELECT id, repo_full_name, number, title, author_login, c_ts AS created_at,
+       CAST(floor(epoch_us(TIMESTAMP '2024-04-01 00:00:00' - c_ts) / 86400000000) AS BIGINT) AS days_open
+FROM d
+WHERE state = 'open' AND comments = 0
+  AND floor(epoch_us(TIMESTAMP '2024-04-01 00:00:00' - c_ts) / 86400000000) >= 30
+"""

@@ -90,6 +90,30 @@ def stage_repos(repos: DataFrame) -> DataFrame:
     )
 
 
+# The repositories whose issues and pull requests the daily load follows.
+TRACKED_REPOS = (
+    "corelabs/engine", "corelabs/engine-sdk", "quarkstream/relay",
+    "tidepool/ledger", "vantafold/orbit",
+)
+
+
+def tracked_items(spark: SparkSession, root: str, repos: tuple[str, ...] = TRACKED_REPOS) -> DataFrame:
+    """Current issues and pull requests of the tracked repositories.
+
+    The repository filter is applied before the version pick, so it reaches
+    the Parquet scan as a pushed ``IN`` filter.
+    """
+    keep = F.col("repo_full_name").isin(*repos)
+    cols = ["id", "number", "repo_full_name", "state", "updated_at"]
+    parts = []
+    for kind, name in (("issue", "issues"), ("pull_request", "pull_requests")):
+        # Versions of one id share its repository, so filtering first is safe.
+        cur = latest_version(read_table(spark, root, name).select(*cols).where(keep))
+        parts.append(cur.select(F.lit(kind).alias("kind"), "id", "number", "repo_full_name",
+                                "state", to_ts("updated_at").alias("updated_at")))
+    return parts[0].unionByName(parts[1])
+
+
 def stg_issues(spark: SparkSession, root: str) -> DataFrame:
     return stage_issues(read_table(spark, root, "issues"))
 
@@ -100,3 +124,50 @@ def stg_pull_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def stg_repos(spark: SparkSession, root: str) -> DataFrame:
     return stage_repos(read_table(spark, root, "repositories"))
+
+
+# Reference SQL (DuckDB dialect) for the staged tables.
+def _latest_sql(table: str) -> str:
+    return (f"SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY id "
+            "ORDER BY timezone('UTC', TRY_CAST(updated_at AS TIMESTAMPTZ)) DESC) = 1")
+
+
+def _ts_sql(c: str) -> str:
+    return f"timezone('UTC', TRY_CAST({c} AS TIMESTAMPTZ))"
+
+
+STG_ISSUES_SQL = f"""
+SELECT CAST(id AS VARCHAR) AS issue_id, number AS issue_number, repo_full_name, title, state,
+       author_login, comments, {_ts_sql('created_at')} AS created_at,
+       {_ts_sql('updated_at')} AS updated_at, {_ts_sql('closed_at')} AS closed_at,
+       date_diff('day', CAST({_ts_sql('created_at')} AS DATE), CAST({_ts_sql('closed_at')} AS DATE)) AS days_to_close,
+       state = 'closed' AS is_closed
+FROM ({_latest_sql('issues')})
+"""
+
+STG_PULL_REQUESTS_SQL = f"""
+SELECT CAST(id AS VARCHAR) AS pr_id, number AS pr_number, repo_full_name, title, state,
+       author_login, is_merged, base_branch, head_branch,
+       {_ts_sql('created_at')} AS created_at, {_ts_sql('updated_at')} AS updated_at,
+       {_ts_sql('closed_at')} AS closed_at, {_ts_sql('merged_at')} AS merged_at,
+       date_diff('day', CAST({_ts_sql('created_at')} AS DATE), CAST({_ts_sql('merged_at')} AS DATE)) AS days_to_merge
+FROM ({_latest_sql('pull_requests')})
+"""
+
+STG_REPOS_SQL = f"""
+SELECT CAST(id AS VARCHAR) AS repo_id, full_name AS repo_full_name, name AS repo_name,
+       description, html_url, stars, forks, open_issues, primary_language,
+       {_ts_sql('created_at')} AS created_at, {_ts_sql('updated_at')} AS updated_at,
+       {_ts_sql('pushed_at')} AS last_pushed_at, is_fork, owner_login, owner_type
+FROM repositories
+"""
+
+TRACKED_ITEMS_SQL = f"""
+SELECT 'issue' AS kind, id, number, repo_full_name, state, {_ts_sql('updated_at')} AS updated_at
+FROM ({_latest_sql('issues')})
+WHERE repo_full_name IN ('corelabs/engine', 'corelabs/engine-sdk', 'quarkstream/relay', 'tidepool/ledger', 'vantafold/orbit')
+UNION ALL
+SELECT 'pull_request' AS kind, id, number, repo_full_name, state, {_ts_sql('updated_at')} AS updated_at
+FROM ({_latest_sql('pull_requests')})
+WHERE repo_full_name IN ('corelabs/engine', 'corelabs/engine-sdk', 'quarkstream/relay', 'tidepool/ledger', 'vantafold/orbit')
+"""
