@@ -29,6 +29,10 @@ def run_sql(sql: str, root: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return [_norm(x) for x in list(v)]
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
@@ -49,6 +53,12 @@ def _same(a, b, tol: float) -> bool:
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, list) or isinstance(b, list):
+        return isinstance(a, list) and isinstance(b, list) and len(a) == len(b) and all(
+            _same(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, dict) or isinstance(b, dict):
+        return isinstance(a, dict) and isinstance(b, dict) and a.keys() == b.keys() and all(
+            _same(a[k], b[k], tol) for k in a)
     if isinstance(a, float) or isinstance(b, float):
         return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(b)))
     if hasattr(a, "to_pydatetime"):

@@ -4,7 +4,7 @@ the deliberately dirty tables."""
 import pytest
 
 from compare import assert_same_rows, run_sql
-from forgepulse.marts import developers, issues
+from forgepulse.marts import developers, issues, repos
 from forgepulse.plans import staging
 
 CASES = [
@@ -36,3 +36,21 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql, keys):
     root = request.getfixturevalue(which)
     assert_same_rows(query(spark, root), run_sql(sql, root), keys)
+
+
+REPO_CASES = [
+    (repos.repo_pr_rollup, repos.REPO_PR_ROLLUP_SQL, ["repo_full_name"]),
+    (repos.pr_total_changes, repos.PR_TOTAL_CHANGES_SQL, ["pr_id"]),
+    (repos.pr_velocity_trend, repos.PR_VELOCITY_TREND_SQL, ["repo_full_name", "merge_month"]),
+    (repos.repo_health_metrics, repos.REPO_HEALTH_METRICS_SQL, ["repo_id"]),
+    (repos.top_healthy_repos, repos.TOP_HEALTHY_REPOS_SQL, ["rank"]),
+    (repos.dependency_risk, repos.DEPENDENCY_RISK_SQL, ["project_full_name", "dependency_full_name"]),
+    (repos.repos_by_topic, repos.REPOS_BY_TOPIC_SQL, ["id"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,keys", REPO_CASES, ids=[c[0].__name__ for c in REPO_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_repo_marts_match_reference_sql(spark, request, which, query, sql, keys):
+    root = request.getfixturevalue(which)
+    assert_same_rows(query(spark, root), run_sql(sql, root), keys)
