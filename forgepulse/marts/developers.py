@@ -154,13 +154,21 @@ def churn_frame(issues_raw: DataFrame, prs_raw: DataFrame, as_of: datetime = DEF
         F.avg(F.when(is_issue & last90, F.col("comments"))).alias("_comments"),
         count_when(~is_issue & F.col("is_merged")).alias("total_prs_merged"),
     )
+    return finish_churn(agg, a)
+
+
+def finish_churn(agg: DataFrame, as_of: Column, snapshot_date: Column | None = None) -> DataFrame:
+    """Churn features and score from per-(developer, repository) aggregates:
+    last_pr_at, last_issue_at, pr_count_last_90d, pr_count_prior_90d,
+    _comments (mean comments of recent issues) and total_prs_merged."""
     last_contrib = F.greatest("last_pr_at", "last_issue_at")
     f = agg.select(
-        *KEYS, F.to_date(a).alias("snapshot_date"), "last_pr_at", "last_issue_at",
+        *KEYS, (snapshot_date if snapshot_date is not None else F.to_date(as_of)).alias("snapshot_date"),
+        "last_pr_at", "last_issue_at",
         last_contrib.alias("last_contribution_at"),
-        calendar_days("last_pr_at", a).alias("days_since_last_pr"),
-        calendar_days("last_issue_at", a).alias("days_since_last_issue"),
-        calendar_days(last_contrib, a).alias("days_since_last_contribution"),
+        calendar_days("last_pr_at", as_of).alias("days_since_last_pr"),
+        calendar_days("last_issue_at", as_of).alias("days_since_last_issue"),
+        calendar_days(last_contrib, as_of).alias("days_since_last_contribution"),
         "pr_count_last_90d", "pr_count_prior_90d",
         round_half_up(F.col("pr_count_last_90d") / F.lit(90.0), 4).alias("pr_frequency_last_90d"),
         round_half_up(F.col("pr_count_prior_90d") / F.lit(90.0), 4).alias("pr_frequency_prior_90d"),
