@@ -13,15 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.session import run_token, warehouse_root
 
 
-def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Write ``df`` as the new full version of table ``name`` and return the
-    table as read back from storage."""
+def write_version(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> str:
+    """Write ``df`` as a new, not yet current, version of table ``name`` and
+    return its folder.  Readers keep seeing the current version."""
     base = (root or warehouse_root(spark)).rstrip("/")
     path = f"{base}/{name}/v={run_token()}"
     df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def promote_version(spark: SparkSession, name: str, path: str, root: str | None = None) -> None:
+    """Make a written version the current one of table ``name``."""
+    base = (root or warehouse_root(spark)).rstrip("/")
     # The pointer is one tiny text row; readers resolve the table through it.
     spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode(
         "overwrite").text(f"{base}/{name}/_current")
+
+
+def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` as the new full version of table ``name`` and return the
+    table as read back from storage."""
+    path = write_version(spark, df, name, root)
+    promote_version(spark, name, path, root)
     return spark.read.parquet(path)
 
 
