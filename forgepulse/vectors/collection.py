@@ -142,45 +142,48 @@ def _unit(mat: np.ndarray) -> np.ndarray:
 def _stack(series: pd.Series) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, DIMENSION))
-    return np.vstack([np.asarray(v, dtype=np.float64) for v in series])
+    return np.asarray(series.tolist(), dtype=np.float64)
+
+
+def _block_topk(qid: np.ndarray, qm: np.ndarray, pid: np.ndarray, pm: np.ndarray, k: int) -> pd.DataFrame:
+    """Top-k points per query of one block pair (rows unit-normalised)."""
+    s = qm @ pm.T
+    s[qid[:, None] == pid[None, :]] = -np.inf
+    kk = min(k, s.shape[1])
+    part = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
+    kth = np.take_along_axis(s, part, axis=1).min(axis=1)
+    # Every point tied with a query's k-th score stays a candidate, so ties
+    # break by the smaller id below.
+    r, c = np.nonzero((s >= kth[:, None]) & np.isfinite(s))
+    order = np.lexsort((pid[c], -s[r, c], r))
+    r, c = r[order], c[order]
+    pos = np.arange(len(r)) - np.searchsorted(r, r, side="left")
+    keep = pos < kk
+    r, c = r[keep], c[keep]
+    return pd.DataFrame({"query_id": qid[r].astype(np.int64), "neighbor_id": pid[c].astype(np.int64),
+                         "score": s[r, c].astype(np.float64)})
 
 
 def _topk_kernel(k: int):
     def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
         if len(q) == 0 or len(p) == 0:
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "score": []})
-        qm = _unit(_stack(q["vector"]))
-        pm = _unit(_stack(p["vector"]))
-        scores = qm @ pm.T
-        pid = p["id"].to_numpy()
-        qid = q["id"].to_numpy()
-        scores[qid[:, None] == pid[None, :]] = -np.inf
-        kk = min(k, len(pid))
-        out_q, out_n, out_s = [], [], []
-        for r in range(len(qid)):
-            row = scores[r]
-            cand = np.argpartition(-row, kk - 1)[:kk] if kk < len(row) else np.arange(len(row))
-            # Widen to every point tied with the k-th score, so ties break by id.
-            kth = row[cand].min()
-            cand = np.nonzero(row >= kth)[0]
-            order = sorted(cand, key=lambda c: (-row[c], pid[c]))[:kk]
-            for c in order:
-                if np.isfinite(row[c]):
-                    out_q.append(qid[r]); out_n.append(pid[c]); out_s.append(float(row[c]))
-        return pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64),
-                             "neighbor_id": np.asarray(out_n, dtype=np.int64),
-                             "score": np.asarray(out_s, dtype=np.float64)})
+            return pd.DataFrame({"query_id": np.zeros(0, dtype=np.int64), "neighbor_id": np.zeros(0, dtype=np.int64),
+                                 "score": np.zeros(0)})
+        return _block_topk(q["id"].to_numpy(), _unit(_stack(q["vector"])),
+                           p["id"].to_numpy(), _unit(_stack(p["vector"])), k)
     return run
 
 
-def blocked_topk(queries: DataFrame, points: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top-k neighbours of every query among the points of the blocks it
-    visits.  ``queries`` has (id, vector, blk) with one row per visited
-    block; ``points`` has (id, vector, blk)."""
+def blocked_topk(queries: DataFrame, points: DataFrame, keys: list[str], k: int = TOP_K) -> DataFrame:
+    """Top-k neighbours of every query among the points of the block groups
+    it visits.  Both sides carry (id, vector, *keys); a query row appears
+    once per group it visits.  Each group returns at most k rows per query;
+    the merge keeps the best k per query by (score desc, neighbour id)."""
+    cols = ["id", "vector", *keys]
     # Fresh column identities on each side: both may come from one table.
-    queries = queries.select(*(F.col(c).alias(c) for c in ("id", "vector", "blk")))
-    points = points.select(*(F.col(c).alias(c) for c in ("id", "vector", "blk")))
-    cand = (queries.groupBy("blk").cogroup(points.groupBy("blk"))
+    queries = queries.select(*(F.col(c).alias(c) for c in cols))
+    points = points.select(*(F.col(c).alias(c) for c in cols))
+    cand = (queries.groupBy(*keys).cogroup(points.groupBy(*keys))
             .applyInPandas(lambda a, b: _topk_kernel(k)(a, b), "query_id long, neighbor_id long, score double"))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("neighbor_id").asc())
     return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -188,10 +191,20 @@ def blocked_topk(queries: DataFrame, points: DataFrame, k: int = TOP_K) -> DataF
             .select("query_id", "rank", "neighbor_id", "score"))
 
 
-def _n_blocks(spark: SparkSession, n: int, block_rows: int) -> int:
+def _n_blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
+def _block_of(id_col: str, n_blocks: F.Column | int, seed: int) -> F.Column:
+    nb = n_blocks if isinstance(n_blocks, F.Column) else F.lit(n_blocks)
+    return F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), nb.cast("long")).cast("int")
+
+
+def _all_blocks(n_blocks: F.Column | int) -> F.Column:
+    nb = n_blocks if isinstance(n_blocks, F.Column) else F.lit(n_blocks)
+    return F.explode(F.sequence(F.lit(0), nb.cast("int") - 1))
+
+
 def _valid_with_flag(collection: DataFrame) -> DataFrame:
     """Valid points with ``is_open``: whether the point is a query."""
     pts = valid_points(collection)
@@ -213,17 +226,18 @@ def exact_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K,
                      block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact cosine top-k stored issues for every open issue.
 
-    Every query is compared with every block of points; each block returns
-    at most k candidates per query, so the merge sees k x blocks rows per
-    query.
+    Points and queries are each cut into blocks of about ``block_rows``;
+    every (query block, point block) pair is one group, so no task holds
+    more than two blocks whatever the collection size, and each group
+    returns at most k rows per query.
     """
     checkpoint_root(spark)
-    pts, queries = _points_and_queries(collection)
-    pts = pts.checkpoint(eager=True)
-    blocks = _n_blocks(spark, pts.count(), block_rows)
-    p = pts.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    q = queries.withColumn("blk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    return blocked_topk(q, p, k)
+    pts = _valid_with_flag(collection).checkpoint(eager=True)
+    sizes = pts.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_open").alias("q")).first()
+    pb, qb = _n_blocks(sizes["n"], block_rows), _n_blocks(sizes["q"], block_rows)
+    p = pts.select("id", "vector", _block_of("id", pb, 1).alias("pb"), _all_blocks(qb).alias("qb"))
+    q = pts.where("is_open").select("id", "vector", _block_of("id", qb, 2).alias("qb"), _all_blocks(pb).alias("pb"))
+    return blocked_topk(q, p, ["qb", "pb"], k)
 
 
 def similar_issues_approx(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
@@ -232,56 +246,66 @@ def similar_issues_approx(spark: SparkSession, root: str, k: int = TOP_K) -> Dat
 
 
 def approx_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K, n_clusters: int | None = None,
-                      n_probe: int | None = None, block_rows: int = BLOCK_ROWS, seed: int = 7) -> DataFrame:
+                      n_probe: int | None = None, block_rows: int = BLOCK_ROWS, seed: int = 7,
+                      train_per_cluster: int = 256) -> DataFrame:
     """Approximate cosine top-k (inverted-file search).
 
-    Points are clustered with k-means on unit vectors; each query probes its
-    ``n_probe`` nearest centroids (default: a twentieth of them, at least
-    4).  Cluster members are spread over blocks of at most ``block_rows``
-    (a cluster holding a third of the collection is split, not handed to
-    one task); a query probing a cluster visits all its
-    blocks.  Only the centroids (n_clusters x 384 doubles) reach the driver.
+    Points are clustered with k-means on unit vectors (sqrt(n) clusters by
+    default); the centroids are trained on a sample of about
+    ``train_per_cluster`` points per cluster, but every point is assigned
+    and searched.  Each query probes its ``n_probe`` nearest centroids
+    (default: a twentieth of them, at least 4).  Within a cluster, points
+    and the queries probing it are each cut into blocks of about
+    ``block_rows``, and every (cluster, point block, query block) is one
+    group: a cluster holding a third of the collection, or probed by a
+    third of the queries, is spread over many tasks.  Only the centroids
+    and one row of sizes per cluster reach the driver or a broadcast.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     checkpoint_root(spark)
     pts = _valid_with_flag(collection)
-    unit = F.transform("vector", lambda x: x / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, y: a + y * y)))
-    pts = pts.withColumn("u", unit).checkpoint(eager=True)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, y: a + y * y))
+    pts = (pts.withColumn("_norm", norm)
+           .withColumn("u", F.transform("vector", lambda x: x / F.col("_norm")))
+           .drop("_norm").checkpoint(eager=True))
     n = pts.count()
     c = n_clusters or max(1, int(math.sqrt(n)))
+    train = pts if n <= c * train_per_cluster else pts.sample(fraction=c * train_per_cluster / n, seed=seed)
     model = KMeans(k=c, seed=seed, featuresCol="features", maxIter=10).fit(
-        pts.select(array_to_vector("u").alias("features")))
+        train.select(array_to_vector("u").alias("features")))
     centroids = np.vstack([np.asarray(x, dtype=np.float64) for x in model.clusterCenters()])
     cent_norm = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
     # Probe a twentieth of the clusters (at least four): recall stays high
     # while each query still skips most of the collection.
-    probe = min(n_probe or max(4, math.ceil(c / 20)), c)
+    probe = min(n_probe or max(4, math.ceil(len(cent_norm) / 20)), len(cent_norm))
 
     def nearest(it):
         for pdf in it:
             if len(pdf) == 0:
                 continue
-            m = _unit(_stack(pdf["u"]))
-            s = m @ cent_norm.T
+            s = _unit(_stack(pdf["u"])) @ cent_norm.T
             top = np.argsort(-s, axis=1)[:, :probe]
             yield pd.DataFrame({"id": pdf["id"].to_numpy(), "vector": pdf["vector"], "is_open": pdf["is_open"],
                                 "cids": [list(map(int, r)) for r in top]})
 
     assigned = pts.select("id", "vector", "is_open", "u").mapInPandas(
-        nearest, "id long, vector array<float>, is_open boolean, cids array<int>")
-    assigned = assigned.checkpoint(eager=True)
-    sizes = assigned.groupBy(F.col("cids")[0].alias("cid")).agg(F.count(F.lit(1)).alias("n"))
-    nblk = sizes.select("cid", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int").alias("nb"))
-    p = (assigned.select("id", "vector", F.col("cids")[0].alias("cid"))
-         .join(F.broadcast(nblk), "cid")
-         .withColumn("blk", F.col("cid").cast("long") * F.lit(1 << 20) + F.pmod(F.xxhash64("id"), F.col("nb"))))
-    q = (assigned.where("is_open").select("id", "vector", F.explode("cids").alias("cid"))
-         .join(F.broadcast(nblk), "cid")
-         .withColumn("b", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
-         .withColumn("blk", F.col("cid").cast("long") * F.lit(1 << 20) + F.col("b")))
-    return blocked_topk(q.select("id", "vector", "blk"), p.select("id", "vector", "blk"), k)
+        nearest, "id long, vector array<float>, is_open boolean, cids array<int>").checkpoint(eager=True)
+    home = assigned.select("id", "vector", F.col("cids")[0].alias("cid"))
+    probes = assigned.where("is_open").select("id", "vector", F.explode("cids").alias("cid"))
+    # One row per cluster: how many blocks its points and its queries take.
+    blocks = (home.groupBy("cid").agg(F.count(F.lit(1)).alias("n_pts"))
+              .join(probes.groupBy("cid").agg(F.count(F.lit(1)).alias("n_q")), "cid", "full_outer")
+              .select("cid",
+                      F.greatest(F.lit(1), F.ceil(F.coalesce("n_pts", F.lit(0)) / F.lit(block_rows))).cast("int").alias("nb"),
+                      F.greatest(F.lit(1), F.ceil(F.coalesce("n_q", F.lit(0)) / F.lit(block_rows))).cast("int").alias("nqb")))
+    blocks = F.broadcast(blocks)
+    p = home.join(blocks, "cid").select("id", "vector", "cid", _block_of("id", F.col("nb"), 1).alias("pb"),
+                                        _all_blocks(F.col("nqb")).alias("qb"))
+    q = probes.join(blocks, "cid").select("id", "vector", "cid", _block_of("id", F.col("nqb"), 2).alias("qb"),
+                                          _all_blocks(F.col("nb")).alias("pb"))
+    return blocked_topk(q, p, ["cid", "pb", "qb"], k)
 
 
 # ------------------------------------------------------ duplicate groups
@@ -354,7 +378,7 @@ def duplicate_groups(spark: SparkSession, collection: DataFrame, threshold: floa
     checkpoint_root(spark)
     pts, _ = _points_and_queries(collection)
     pts = pts.checkpoint(eager=True)
-    blocks = _n_blocks(spark, pts.count(), block_rows)
+    blocks = _n_blocks(pts.count(), block_rows)
     b = pts.withColumn("b", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     others = F.sequence(F.lit(0), F.lit(blocks - 1))
     # Block pair (i, j) with i <= j, keyed as i * blocks + j.
