@@ -61,12 +61,19 @@ def load_cursors(pages: DataFrame, existing: DataFrame, incoming: DataFrame, res
     loads = pages.where(F.col("resource") == F.lit(resource)).select("load_id").distinct()
     rejected = (pages.groupBy("load_id")
                 .agg(F.max((~F.col("status").isin(*OK_STATUSES)).cast("int")).alias("_bad")))
-    base_max = existing.agg(F.max(to_ts("updated_at")).alias("_base_max"))
     load_max = incoming.groupBy("load_id").agg(F.max(to_ts("updated_at")).alias("_load_max"))
     per_load = (loads.join(rejected, "load_id", "left").join(load_max, "load_id", "left")
-                .crossJoin(base_max))  # base_max is a single row
-    before = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
-    cursor_before = F.greatest(F.col("_base_max"), F.max("_load_max").over(before))
+                .withColumn("_is_load", F.lit(True)))
+    # The table's own maximum enters as one extra row ordered before every
+    # load, so the running maximum starts from it.
+    base = existing.agg(F.max(to_ts("updated_at")).alias("_load_max")).select(
+        F.lit(None).cast(per_load.schema["load_id"].dataType).alias("load_id"),
+        F.lit(None).cast("int").alias("_bad"), "_load_max", F.lit(False).alias("_is_load"))
+    before = Window.orderBy("_is_load", "load_id").rowsBetween(Window.unboundedPreceding, -1)
+    per_load = (per_load.unionByName(base)
+                .withColumn("cursor_before", F.max("_load_max").over(before))
+                .where("_is_load"))
+    cursor_before = F.col("cursor_before")
     return per_load.select(
         "load_id",
         F.when(F.col("_bad") == 1, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
