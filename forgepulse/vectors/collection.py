@@ -262,19 +262,17 @@ def approx_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K
     and one row of sizes per cluster reach the driver or a broadcast.
     """
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Normalizer
     from pyspark.ml.functions import array_to_vector
 
     checkpoint_root(spark)
-    pts = _valid_with_flag(collection)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, y: a + y * y))
-    pts = (pts.withColumn("_norm", norm)
-           .withColumn("u", F.transform("vector", lambda x: x / F.col("_norm")))
-           .drop("_norm").checkpoint(eager=True))
+    pts = _valid_with_flag(collection).checkpoint(eager=True)
     n = pts.count()
     c = n_clusters or max(1, int(math.sqrt(n)))
     train = pts if n <= c * train_per_cluster else pts.sample(fraction=c * train_per_cluster / n, seed=seed)
-    model = KMeans(k=c, seed=seed, featuresCol="features", maxIter=10).fit(
-        train.select(array_to_vector("u").alias("features")))
+    unit = Normalizer(p=2.0, inputCol="raw", outputCol="features").transform(
+        train.select(array_to_vector("vector").alias("raw")))
+    model = KMeans(k=c, seed=seed, featuresCol="features", maxIter=10).fit(unit.select("features"))
     centroids = np.vstack([np.asarray(x, dtype=np.float64) for x in model.clusterCenters()])
     cent_norm = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
     # Probe a twentieth of the clusters (at least four): recall stays high
@@ -285,12 +283,12 @@ def approx_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K
         for pdf in it:
             if len(pdf) == 0:
                 continue
-            s = _unit(_stack(pdf["u"])) @ cent_norm.T
+            s = _unit(_stack(pdf["vector"])) @ cent_norm.T
             top = np.argsort(-s, axis=1)[:, :probe]
             yield pd.DataFrame({"id": pdf["id"].to_numpy(), "vector": pdf["vector"], "is_open": pdf["is_open"],
                                 "cids": [list(map(int, r)) for r in top]})
 
-    assigned = pts.select("id", "vector", "is_open", "u").mapInPandas(
+    assigned = pts.select("id", "vector", "is_open").mapInPandas(
         nearest, "id long, vector array<float>, is_open boolean, cids array<int>").checkpoint(eager=True)
     home = assigned.select("id", "vector", F.col("cids")[0].alias("cid"))
     probes = assigned.where("is_open").select("id", "vector", F.explode("cids").alias("cid"))
