@@ -29,6 +29,7 @@ from forgepulse.functions.exprs import to_ts
 from forgepulse.marts.repos import DEFAULT_TOPICS
 from forgepulse.plans.staging import latest_version
 from forgepulse.schemas import TABLES
+from forgepulse.session import checkpoint_root
 from forgepulse.sinks.tables import publish_table
 from forgepulse.sources.api_pages import (
     OK_STATUSES, flatten_issue_records, flatten_pull_records, flatten_repo_records, page_record_rows,
@@ -94,7 +95,10 @@ def merge_loads(existing_raw: DataFrame, pages: DataFrame, resource: str) -> tup
     cols = TABLES[resource].fieldNames()
     existing = latest_version(existing_raw) if resource != "repositories" else existing_raw
     existing = existing.select(*cols)
-    incoming = incoming_records(pages, resource)
+    # Parsed once: the table merge, the cursors and the audit all read it.
+    # Its size is that of the landed pages, not of the table.
+    checkpoint_root(existing_raw.sparkSession)
+    incoming = incoming_records(pages, resource).checkpoint(eager=True)
     cursors = load_cursors(pages, existing, incoming, resource)
     marked = _merged_records(incoming, cursors)
     merged = marked.where(~F.col("_skipped"))
