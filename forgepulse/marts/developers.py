@@ -22,16 +22,19 @@ from forgepulse.sinks.tables import publish_table
 from forgepulse.sources.tables import read_table
 
 KEYS = ("developer", "repo_full_name")
+# Staged columns the developer marts read.
+AUTHORED_ISSUE_COLUMNS = ("author_login", "repo_full_name", "state", "created_at", "comments")
+AUTHORED_PR_COLUMNS = ("author_login", "repo_full_name", "state", "created_at", "is_merged", "days_to_merge")
 
 
 def _authored_issues(spark: SparkSession, root: str) -> DataFrame:
-    return (stage_issues(read_table(spark, root, "issues"))
+    return (stage_issues(read_table(spark, root, "issues"), AUTHORED_ISSUE_COLUMNS)
             .where(F.col("author_login").isNotNull())
             .withColumnRenamed("author_login", "developer"))
 
 
 def _authored_prs(spark: SparkSession, root: str) -> DataFrame:
-    return (stage_pull_requests(read_table(spark, root, "pull_requests"))
+    return (stage_pull_requests(read_table(spark, root, "pull_requests"), AUTHORED_PR_COLUMNS)
             .where(F.col("author_login").isNotNull())
             .withColumnRenamed("author_login", "developer"))
 
@@ -99,8 +102,8 @@ def _activity_rows(issues: DataFrame, prs: DataFrame) -> DataFrame:
 
 def activity_frame(issues_raw: DataFrame, prs_raw: DataFrame) -> DataFrame:
     """The developer-activity mart from the raw tables."""
-    issues = stage_issues(issues_raw).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
-    prs = stage_pull_requests(prs_raw).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
+    issues = stage_issues(issues_raw, AUTHORED_ISSUE_COLUMNS).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
+    prs = stage_pull_requests(prs_raw, AUTHORED_PR_COLUMNS).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
     is_issue = F.col("is_issue")
     agg = _activity_rows(issues, prs).groupBy(*KEYS).agg(
         count_when(is_issue).alias("issues_opened"),
@@ -139,8 +142,8 @@ def churn_frame(issues_raw: DataFrame, prs_raw: DataFrame, as_of: datetime = DEF
     Each component is rounded before it feeds the next step, as the exported
     snapshots are.
     """
-    issues = stage_issues(issues_raw).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
-    prs = stage_pull_requests(prs_raw).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
+    issues = stage_issues(issues_raw, AUTHORED_ISSUE_COLUMNS).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
+    prs = stage_pull_requests(prs_raw, AUTHORED_PR_COLUMNS).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
     a = as_of_lit(as_of)
     c = F.col("created_at")
     is_issue = F.col("is_issue")

@@ -25,8 +25,8 @@ DEFAULT_SLA_DAYS = (1, 7, 30)
 RECENT_WINDOWS = (30, 7)
 
 
-def _staged(spark: SparkSession, root: str) -> DataFrame:
-    return stage_issues(read_table(spark, root, "issues"))
+def _staged(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return stage_issues(read_table(spark, root, "issues"), columns)
 
 
 def _closed() -> F.Column:
@@ -39,7 +39,7 @@ def _open() -> F.Column:
 
 def repo_issue_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Issues, closed issues and mean calendar days to close per repository."""
-    return _staged(spark, root).groupBy("repo_full_name").agg(
+    return _staged(spark, root, "repo_full_name", "state", "days_to_close").groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("total_issues"),
         count_when(_closed()).alias("closed_issues"),
         F.avg("days_to_close").alias("avg_days_to_close"),
@@ -48,7 +48,7 @@ def repo_issue_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Total, closed and open issues and the close rate per repository."""
-    return _staged(spark, root).groupBy("repo_full_name").agg(
+    return _staged(spark, root, "repo_full_name", "state").groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("total_issues"),
         count_when(_closed()).alias("closed_issues"),
         count_when(_open()).alias("open_issues"),
@@ -58,7 +58,7 @@ def issue_funnel(spark: SparkSession, root: str) -> DataFrame:
 def resolution_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact mean, median and 90th percentile of days to close."""
     d = F.col("days_to_close")
-    return _staged(spark, root).groupBy("repo_full_name").agg(
+    return _staged(spark, root, "repo_full_name", "days_to_close").groupBy("repo_full_name").agg(
         F.count(d).alias("closed_with_date"),
         F.avg(d).alias("mean_days"),
         F.percentile(d, F.lit(0.5)).alias("median_days"),
@@ -73,7 +73,7 @@ def sla_buckets(spark: SparkSession, root: str, limits: tuple[int, ...] = DEFAUL
     then unpivoted, so the number of limits never multiplies the input.
     """
     d = F.col("days_to_close")
-    agg = _staged(spark, root).groupBy("repo_full_name").agg(
+    agg = _staged(spark, root, "repo_full_name", "state", "days_to_close").groupBy("repo_full_name").agg(
         count_when(_closed()).alias("closed_issues"),
         *[count_when(d <= F.lit(n)).alias(f"w{n}") for n in limits],
     )
@@ -90,7 +90,7 @@ def sla_buckets(spark: SparkSession, root: str, limits: tuple[int, ...] = DEFAUL
 def recent_issue_volume(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Issues created in the last 30 and 7 days before ``as_of`` (no upper
     bound, so later rows count), one row per repository and window."""
-    agg = _staged(spark, root).groupBy("repo_full_name").agg(*[
+    agg = _staged(spark, root, "repo_full_name", "created_at").groupBy("repo_full_name").agg(*[
         count_when(F.col("created_at") >= as_of_lit(as_of - timedelta(days=n))).alias(f"n{n}")
         for n in RECENT_WINDOWS
     ])
@@ -104,7 +104,8 @@ def recent_issue_volume(spark: SparkSession, root: str, as_of: datetime = DEFAUL
 def resolution_stats_frame(issues: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The issue-resolution mart from raw issues, as one aggregation."""
     d = F.col("days_to_close")
-    agg = stage_issues(issues).groupBy("repo_full_name").agg(
+    staged = stage_issues(issues, ("repo_full_name", "state", "days_to_close", "created_at"))
+    agg = staged.groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("total_issues"),
         count_when(_closed()).alias("closed_issues"),
         count_when(_open()).alias("open_issues"),
@@ -153,7 +154,8 @@ def stale_open_issues(spark: SparkSession, root: str, as_of: datetime = DEFAULT_
                       min_days: int = 30) -> DataFrame:
     """Open issues with no comment that have waited ``min_days`` or more."""
     from forgepulse.functions.exprs import elapsed_days
-    s = _staged(spark, root)
+    s = _staged(spark, root, "issue_id", "issue_number", "repo_full_name", "title", "state", "author_login",
+                "comments", "created_at")
     days_open = elapsed_days("created_at", as_of_lit(as_of))
     return s.where((F.col("state") == F.lit("open")) & (F.col("comments") == 0)).select(
         F.col("issue_id").cast("long").alias("id"), "repo_full_name",

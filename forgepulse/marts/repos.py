@@ -31,7 +31,8 @@ STAR_CEILING = 50_000
 
 def repo_pr_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Pull requests, merged pull requests and mean days to merge per repository."""
-    return stage_pull_requests(read_table(spark, root, "pull_requests")).groupBy("repo_full_name").agg(
+    prs = stage_pull_requests(read_table(spark, root, "pull_requests"), ("repo_full_name", "is_merged", "days_to_merge"))
+    return prs.groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("total_prs"),
         count_when(F.col("is_merged")).alias("merged_prs"),
         F.avg("days_to_merge").alias("avg_days_to_merge"),
@@ -55,7 +56,8 @@ def pr_velocity_trend(spark: SparkSession, root: str) -> DataFrame:
     The month-over-month step is a window over the already aggregated months,
     so it sorts one row per repository and month.
     """
-    prs = stage_pull_requests(read_table(spark, root, "pull_requests")).where(F.col("merged_at").isNotNull())
+    prs = stage_pull_requests(read_table(spark, root, "pull_requests"),
+                              ("repo_full_name", "merged_at", "days_to_merge")).where(F.col("merged_at").isNotNull())
     d = F.col("days_to_merge")
     monthly = prs.groupBy("repo_full_name", month_start("merged_at").alias("merge_month")).agg(
         F.count(F.lit(1)).alias("merged_prs"),
@@ -67,7 +69,7 @@ def pr_velocity_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _issue_counts(issues_raw: DataFrame) -> DataFrame:
-    s = stage_issues(issues_raw)
+    s = stage_issues(issues_raw, ("repo_full_name", "state", "days_to_close"))
     return s.groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("total_issues"),
         count_when(F.col("state") == F.lit("closed")).alias("closed_issues"),
@@ -77,7 +79,7 @@ def _issue_counts(issues_raw: DataFrame) -> DataFrame:
 
 
 def _pr_counts(prs_raw: DataFrame) -> DataFrame:
-    return stage_pull_requests(prs_raw).groupBy("repo_full_name").agg(
+    return stage_pull_requests(prs_raw, ("repo_full_name", "is_merged", "days_to_merge")).groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("total_prs"),
         count_when(F.col("is_merged")).alias("merged_prs"),
         F.avg("days_to_merge").alias("_avg_merge"),

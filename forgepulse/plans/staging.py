@@ -5,10 +5,14 @@ several versions of one id and some exact copies.  The current version of an
 id is its row with the greatest ``updated_at``; rows that tie on id and
 ``updated_at`` are identical, so any of them will do.
 
-The current version is picked with one hash aggregation keyed by id
-(``max_by`` over a struct of the row).  Spark combines map-side before the
-shuffle, so an id with many versions costs one partial row per task, and no
-sort is needed.
+The current version is picked with one aggregation keyed by id (``max_by``
+over a struct of the row).  Spark combines map-side before the shuffle, so
+an id with many versions costs one partial row per task.  A struct buffer
+is not hash-aggregatable, so Spark sorts within each task (spilling as
+needed).  Column pruning cannot reach through the struct, so the staging
+functions take the staged columns a caller needs and read only the raw
+columns those depend on: a mart that counts issues per repository never
+reads titles or labels.
 """
 
 from __future__ import annotations
@@ -42,38 +46,69 @@ def current_pull_requests(spark: SparkSession, root: str) -> DataFrame:
     return latest_version(read_table(spark, root, "pull_requests"))
 
 
-def stage_issues(issues: DataFrame) -> DataFrame:
+def _stage(raw: DataFrame, spec: tuple, columns: tuple[str, ...] | None) -> DataFrame:
+    """Current version of each id, then the staged columns of ``spec``
+    (name, raw columns it reads, expression) that ``columns`` asks for."""
+    chosen = [c for c in spec if columns is None or c[0] in columns]
+    if columns is not None:
+        unknown = set(columns) - {c[0] for c in chosen}
+        if unknown:
+            raise ValueError(f"unknown staged columns: {sorted(unknown)}")
+    needed = {"id", "updated_at"}.union(*[c[1] for c in chosen])
+    cur = latest_version(raw.select(*[c for c in raw.columns if c in needed]))
+    return cur.select(*[expr().alias(name) for name, _, expr in chosen])
+
+
+def _same(c: str):
+    return lambda: F.col(c)
+
+
+# Staged issue columns: name, raw columns read, expression.
+ISSUE_COLUMNS = (
+    ("issue_id", ("id",), lambda: F.col("id").cast("string")),
+    ("issue_number", ("number",), _same("number")),
+    ("repo_full_name", ("repo_full_name",), _same("repo_full_name")),
+    ("title", ("title",), _same("title")),
+    ("state", ("state",), _same("state")),
+    ("author_login", ("author_login",), _same("author_login")),
+    ("comments", ("comments",), _same("comments")),
+    ("created_at", ("created_at",), lambda: to_ts("created_at")),
+    ("updated_at", ("updated_at",), lambda: to_ts("updated_at")),
+    ("closed_at", ("closed_at",), lambda: to_ts("closed_at")),
+    ("days_to_close", ("created_at", "closed_at"), lambda: calendar_days(to_ts("created_at"), to_ts("closed_at"))),
+    ("is_closed", ("state",), lambda: F.col("state") == F.lit("closed")),
+)
+
+# Staged pull-request columns: name, raw columns read, expression.
+PULL_REQUEST_COLUMNS = (
+    ("pr_id", ("id",), lambda: F.col("id").cast("string")),
+    ("pr_number", ("number",), _same("number")),
+    ("repo_full_name", ("repo_full_name",), _same("repo_full_name")),
+    ("title", ("title",), _same("title")),
+    ("state", ("state",), _same("state")),
+    ("author_login", ("author_login",), _same("author_login")),
+    ("is_merged", ("is_merged",), _same("is_merged")),
+    ("base_branch", ("base_branch",), _same("base_branch")),
+    ("head_branch", ("head_branch",), _same("head_branch")),
+    ("created_at", ("created_at",), lambda: to_ts("created_at")),
+    ("updated_at", ("updated_at",), lambda: to_ts("updated_at")),
+    ("closed_at", ("closed_at",), lambda: to_ts("closed_at")),
+    ("merged_at", ("merged_at",), lambda: to_ts("merged_at")),
+    ("days_to_merge", ("created_at", "merged_at"), lambda: calendar_days(to_ts("created_at"), to_ts("merged_at"))),
+)
+
+
+def stage_issues(issues: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Typed current issues: text id, UTC timestamps, days to close and a
-    closed flag (``state = 'closed'`` exactly, null when state is null)."""
-    created = to_ts("created_at")
-    closed = to_ts("closed_at")
-    return latest_version(issues).select(
-        F.col("id").cast("string").alias("issue_id"),
-        F.col("number").alias("issue_number"),
-        "repo_full_name", "title", "state", "author_login", "comments",
-        created.alias("created_at"),
-        to_ts("updated_at").alias("updated_at"),
-        closed.alias("closed_at"),
-        calendar_days(created, closed).alias("days_to_close"),
-        (F.col("state") == F.lit("closed")).alias("is_closed"),
-    )
+    closed flag (``state = 'closed'`` exactly, null when state is null).
+    ``columns`` limits the output (and the raw columns read)."""
+    return _stage(issues, ISSUE_COLUMNS, columns)
 
 
-def stage_pull_requests(prs: DataFrame) -> DataFrame:
-    """Typed current pull requests with days from open to merge."""
-    created = to_ts("created_at")
-    merged = to_ts("merged_at")
-    return latest_version(prs).select(
-        F.col("id").cast("string").alias("pr_id"),
-        F.col("number").alias("pr_number"),
-        "repo_full_name", "title", "state", "author_login", "is_merged",
-        "base_branch", "head_branch",
-        created.alias("created_at"),
-        to_ts("updated_at").alias("updated_at"),
-        to_ts("closed_at").alias("closed_at"),
-        merged.alias("merged_at"),
-        calendar_days(created, merged).alias("days_to_merge"),
-    )
+def stage_pull_requests(prs: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed current pull requests with days from open to merge.
+    ``columns`` limits the output (and the raw columns read)."""
+    return _stage(prs, PULL_REQUEST_COLUMNS, columns)
 
 
 def stage_repos(repos: DataFrame) -> DataFrame:
