@@ -3,10 +3,10 @@
 One run stages the raw tables, rebuilds the four marts at ``as_of``, checks
 them and publishes them:
 
-1. Current issues and pull requests (newest version per id) are computed
-   once and checkpointed to shared storage.  Their hash partitioning on id
-   survives the checkpoint, so every mart that stages them again needs no
-   further shuffle for the version pick.
+1. Current issues and pull requests (newest version per id, only the
+   columns the marts read) are computed once and checkpointed to shared
+   storage, so all four marts are built from one consistent snapshot even
+   if a load appends to the raw tables meanwhile.
 2. Each mart is written as a new version folder of its table; the current
    version stays what readers see.
 3. The quality checks run over the raw tables and the written marts.  If a
@@ -32,14 +32,21 @@ from forgepulse.session import checkpoint_root
 from forgepulse.sinks.tables import promote_version, write_version
 
 
+# Raw columns the four marts read.
+MART_ISSUE_COLUMNS = ("id", "updated_at", "repo_full_name", "state", "author_login", "comments",
+                      "created_at", "closed_at")
+MART_PR_COLUMNS = ("id", "updated_at", "repo_full_name", "state", "author_login", "is_merged",
+                   "created_at", "merged_at")
+
+
 def refresh_marts(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
                   warehouse: str | None = None) -> DataFrame:
     """Run the daily batch; one row per mart: table_name, row_count."""
     checkpoint_root(spark)
     raw = raw_frames(spark, root)
     current = dict(raw)
-    for name in ("issues", "pull_requests"):
-        current[name] = latest_version(raw[name]).checkpoint(eager=True)
+    for name, cols in (("issues", MART_ISSUE_COLUMNS), ("pull_requests", MART_PR_COLUMNS)):
+        current[name] = latest_version(raw[name].select(*cols)).checkpoint(eager=True)
     marts = build_marts(current, as_of)
     written = {name: write_version(spark, df, name, warehouse) for name, df in marts.items()}
     stored = {name: spark.read.parquet(path) for name, path in written.items()}
