@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
-from pyspark.sql.window import Window
 
 from forgepulse.schemas import API_ISSUE, API_PULL_REQUEST, API_REPOSITORY
 from forgepulse.sources.tables import read_table
@@ -64,10 +63,15 @@ def accepted_pages(pages: DataFrame) -> DataFrame:
                     .withColumn("records", page_records(F.col("body"))).drop("body"))
     stops = ((F.size("records") == 0) | (F.col("status") == F.lit(422))
              | (F.col("page") > page_cap(F.col("resource"))))
-    first_stop = F.min(F.when(stops, F.col("page"))).over(Window.partitionBy("load_id", "scope"))
-    return (with_records.withColumn("_stop", first_stop)
+    flagged = with_records.withColumn("_is_stop", stops)
+    # First stop page per (load, scope): an aggregation that combines
+    # map-side, joined back, so a scope with very many pages is never
+    # gathered into one task's window.
+    first_stop = (flagged.where("_is_stop").groupBy("load_id", "scope")
+                  .agg(F.min("page").alias("_stop")))
+    return (flagged.join(first_stop, ["load_id", "scope"], "left")
             .where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-            .drop("_stop"))
+            .drop("_stop", "_is_stop"))
 
 
 def page_record_rows(pages: DataFrame, resource: str | None = None) -> DataFrame:
