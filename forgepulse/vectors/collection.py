@@ -26,6 +26,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -71,9 +72,43 @@ def failure_reason() -> F.Column:
              .when(F.forall(v, lambda x: x == F.lit(0.0)), F.lit("zero_vector")))
 
 
-def vector_collection_check(spark: SparkSession, root: str) -> DataFrame:
-    """Points of the stored collection that cannot serve cosine search."""
-    return failing_points(read_table(spark, root, "issue_vectors"))
+COLLECTION = "issue_vectors"
+QUARANTINE = "issue_vectors_quarantine"
+
+
+def collection_exists(spark: SparkSession, warehouse: str | None = None) -> bool:
+    """Whether the published collection has a current version."""
+    from forgepulse.sinks.tables import current_table_path
+
+    try:
+        current_table_path(spark, COLLECTION, warehouse)
+        return True
+    except AnalysisException:
+        return False
+
+
+def ensure_collection(spark: SparkSession, stored: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """The published collection; created from ``stored`` only when it does
+    not exist yet, never replacing one that does."""
+    from forgepulse.sinks.tables import current_table_path, publish_table
+
+    if collection_exists(spark, warehouse):
+        return spark.read.parquet(current_table_path(spark, COLLECTION, warehouse))
+    return publish_table(spark, stored.select("id", "vector", "payload"), COLLECTION, warehouse)
+
+
+def vector_collection_check(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Points of the stored collection that cannot serve cosine search.
+
+    Makes sure the published collection exists (creating it from the
+    stored points if missing, never wiping it), then writes the failing
+    points to the quarantine table, which search never reads, and returns
+    them.
+    """
+    from forgepulse.sinks.tables import publish_table
+
+    ensure_collection(spark, read_table(spark, root, COLLECTION), warehouse)
+    return publish_table(spark, failing_points(read_table(spark, root, COLLECTION)), QUARANTINE, warehouse)
 
 
 def failing_points(collection: DataFrame) -> DataFrame:
@@ -116,9 +151,9 @@ def embed_issue_titles(spark: SparkSession, root: str, model_dir: str | None = N
 
     ``model_dir`` names an ONNX sentence encoder; without it titles are
     encoded by feature hashing (see ``forgepulse.vectors.encoder``).  The
-    merged collection is published as a new version of ``issue_vectors``
-    under the warehouse root (the stored collection is read, never
-    overwritten) and returned as read back.
+    points are merged into the published collection (created from the
+    stored points the first time), written as its new version under the
+    warehouse root (earlier versions stay) and returned as read back.
     """
     from forgepulse.sinks.tables import publish_table
     from forgepulse.vectors.encoder import encode_titles
@@ -128,8 +163,8 @@ def embed_issue_titles(spark: SparkSession, root: str, model_dir: str | None = N
         stable_point_id("issue_id").alias("id"),
         F.transform(encode_titles(F.col("title"), model_dir), lambda x: x.cast("float")).alias("vector"),
         point_payload().alias("payload"))
-    merged = upsert_points(read_table(spark, root, "issue_vectors"), points)
-    return publish_table(spark, merged, "issue_vectors")
+    current = ensure_collection(spark, read_table(spark, root, COLLECTION))
+    return publish_table(spark, upsert_points(current, points), COLLECTION)
 
 
 # -------------------------------------------------------- block kernels

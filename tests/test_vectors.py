@@ -170,3 +170,18 @@ def test_embed_issue_titles_upserts_every_embeddable_issue(spark, sf001):
     assert fresh.count() == items.count()
     assert vc.failing_points(fresh).count() == 0
     assert out.join(stored, "id", "left_semi").count() == stored.count()
+
+
+def test_collection_check_creates_once_and_quarantines(spark, odd, tmp_path):
+    from forgepulse.sinks.tables import current_table_path
+
+    wh = str(tmp_path / "wh")
+    assert not vc.collection_exists(spark, wh)
+    failing = vc.vector_collection_check(spark, odd, wh)
+    first = current_table_path(spark, vc.COLLECTION, wh)
+    assert vc.collection_exists(spark, wh)
+    assert spark.read.parquet(first).count() == spark.read.parquet(f"{odd}/issue_vectors.parquet").count()
+    assert {r.reason for r in failing.collect()} <= {"null_vector", "wrong_dimension", "non_finite", "zero_vector"}
+    assert failing.count() == spark.read.parquet(current_table_path(spark, vc.QUARANTINE, wh)).count()
+    vc.vector_collection_check(spark, odd, wh)
+    assert current_table_path(spark, vc.COLLECTION, wh) == first
