@@ -27,6 +27,11 @@ AUTHORED_ISSUE_COLUMNS = ("author_login", "repo_full_name", "state", "created_at
 AUTHORED_PR_COLUMNS = ("author_login", "repo_full_name", "state", "created_at", "is_merged", "days_to_merge")
 
 
+def _authored(staged: DataFrame) -> DataFrame:
+    """Staged items that have an author, with the author as ``developer``."""
+    return staged.where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
+
+
 def _authored_issues(spark: SparkSession, root: str) -> DataFrame:
     return (stage_issues(read_table(spark, root, "issues"), AUTHORED_ISSUE_COLUMNS)
             .where(F.col("author_login").isNotNull())
@@ -100,10 +105,10 @@ def _activity_rows(issues: DataFrame, prs: DataFrame) -> DataFrame:
     return i.unionByName(p)
 
 
-def activity_frame(issues_raw: DataFrame, prs_raw: DataFrame) -> DataFrame:
+def activity_frame(issues_raw: DataFrame, prs_raw: DataFrame, current: bool = False) -> DataFrame:
     """The developer-activity mart from the raw tables."""
-    issues = stage_issues(issues_raw, AUTHORED_ISSUE_COLUMNS).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
-    prs = stage_pull_requests(prs_raw, AUTHORED_PR_COLUMNS).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
+    issues = _authored(stage_issues(issues_raw, AUTHORED_ISSUE_COLUMNS, current))
+    prs = _authored(stage_pull_requests(prs_raw, AUTHORED_PR_COLUMNS, current))
     is_issue = F.col("is_issue")
     agg = _activity_rows(issues, prs).groupBy(*KEYS).agg(
         count_when(is_issue).alias("issues_opened"),
@@ -136,14 +141,15 @@ def top_contributors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     )
 
 
-def churn_frame(issues_raw: DataFrame, prs_raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def churn_frame(issues_raw: DataFrame, prs_raw: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                current: bool = False) -> DataFrame:
     """Churn features and risk per (developer, repository) at ``as_of``.
 
     Each component is rounded before it feeds the next step, as the exported
     snapshots are.
     """
-    issues = stage_issues(issues_raw, AUTHORED_ISSUE_COLUMNS).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
-    prs = stage_pull_requests(prs_raw, AUTHORED_PR_COLUMNS).where(F.col("author_login").isNotNull()).withColumnRenamed("author_login", "developer")
+    issues = _authored(stage_issues(issues_raw, AUTHORED_ISSUE_COLUMNS, current))
+    prs = _authored(stage_pull_requests(prs_raw, AUTHORED_PR_COLUMNS, current))
     a = as_of_lit(as_of)
     c = F.col("created_at")
     is_issue = F.col("is_issue")

@@ -101,10 +101,10 @@ def recent_issue_volume(spark: SparkSession, root: str, as_of: datetime = DEFAUL
     return agg.select("repo_full_name", rows).select("repo_full_name", "w.window_days", "w.issue_count")
 
 
-def resolution_stats_frame(issues: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def resolution_stats_frame(issues: DataFrame, as_of: datetime = DEFAULT_AS_OF, current: bool = False) -> DataFrame:
     """The issue-resolution mart from raw issues, as one aggregation."""
     d = F.col("days_to_close")
-    staged = stage_issues(issues, ("repo_full_name", "state", "days_to_close", "created_at"))
+    staged = stage_issues(issues, ("repo_full_name", "state", "days_to_close", "created_at"), current)
     agg = staged.groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("total_issues"),
         count_when(_closed()).alias("closed_issues"),

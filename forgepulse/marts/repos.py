@@ -68,8 +68,8 @@ def pr_velocity_trend(spark: SparkSession, root: str) -> DataFrame:
     return monthly.withColumn("change_from_previous", F.col("mean_days") - F.lag("mean_days").over(w))
 
 
-def _issue_counts(issues_raw: DataFrame) -> DataFrame:
-    s = stage_issues(issues_raw, ("repo_full_name", "state", "days_to_close"))
+def _issue_counts(issues_raw: DataFrame, current: bool = False) -> DataFrame:
+    s = stage_issues(issues_raw, ("repo_full_name", "state", "days_to_close"), current)
     return s.groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("total_issues"),
         count_when(F.col("state") == F.lit("closed")).alias("closed_issues"),
@@ -78,8 +78,9 @@ def _issue_counts(issues_raw: DataFrame) -> DataFrame:
     )
 
 
-def _pr_counts(prs_raw: DataFrame) -> DataFrame:
-    return stage_pull_requests(prs_raw, ("repo_full_name", "is_merged", "days_to_merge")).groupBy("repo_full_name").agg(
+def _pr_counts(prs_raw: DataFrame, current: bool = False) -> DataFrame:
+    prs = stage_pull_requests(prs_raw, ("repo_full_name", "is_merged", "days_to_merge"), current)
+    return prs.groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("total_prs"),
         count_when(F.col("is_merged")).alias("merged_prs"),
         F.avg("days_to_merge").alias("_avg_merge"),
@@ -99,13 +100,13 @@ def health_score(stars, closed, total_issues, merged, total_prs, days_since_push
 
 
 def health_frame(repos: DataFrame, issues_raw: DataFrame, prs_raw: DataFrame,
-                 as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                 as_of: datetime = DEFAULT_AS_OF, current: bool = False) -> DataFrame:
     """The repository-health mart: one row per repository."""
     r = stage_repos(repos).select(
         "repo_id", "repo_full_name", "repo_name", "description", "primary_language",
         "stars", "forks", "open_issues", "last_pushed_at", "created_at")
-    joined = (r.join(_issue_counts(issues_raw), "repo_full_name", "left")
-               .join(_pr_counts(prs_raw), "repo_full_name", "left"))
+    joined = (r.join(_issue_counts(issues_raw, current), "repo_full_name", "left")
+               .join(_pr_counts(prs_raw, current), "repo_full_name", "left"))
     ti = F.coalesce(F.col("total_issues"), F.lit(0))
     ci = F.coalesce(F.col("closed_issues"), F.lit(0))
     tp = F.coalesce(F.col("total_prs"), F.lit(0))

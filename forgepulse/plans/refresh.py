@@ -6,7 +6,8 @@ them and publishes them:
 1. Current issues and pull requests (newest version per id, only the
    columns the marts read) are computed once and checkpointed to shared
    storage, so all four marts are built from one consistent snapshot even
-   if a load appends to the raw tables meanwhile.
+   if a load appends to the raw tables meanwhile, and no mart repeats the
+   version pick (one shuffle of each raw table per run, not one per mart).
 2. Each mart is written as a new version folder of its table; the current
    version stays what readers see.
 3. The quality checks run over the raw tables and the written marts.  If a
@@ -47,7 +48,7 @@ def refresh_marts(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_O
     current = dict(raw)
     for name, cols in (("issues", MART_ISSUE_COLUMNS), ("pull_requests", MART_PR_COLUMNS)):
         current[name] = latest_version(raw[name].select(*cols)).checkpoint(eager=True)
-    marts = build_marts(current, as_of)
+    marts = build_marts(current, as_of, current=True)
     written = {name: write_version(spark, df, name, warehouse) for name, df in marts.items()}
     stored = {name: spark.read.parquet(path) for name, path in written.items()}
     checked = report({**raw, **stored})

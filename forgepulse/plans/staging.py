@@ -46,16 +46,19 @@ def current_pull_requests(spark: SparkSession, root: str) -> DataFrame:
     return latest_version(read_table(spark, root, "pull_requests"))
 
 
-def _stage(raw: DataFrame, spec: tuple, columns: tuple[str, ...] | None) -> DataFrame:
+def _stage(raw: DataFrame, spec: tuple, columns: tuple[str, ...] | None, current: bool = False) -> DataFrame:
     """Current version of each id, then the staged columns of ``spec``
-    (name, raw columns it reads, expression) that ``columns`` asks for."""
+    (name, raw columns it reads, expression) that ``columns`` asks for.
+    ``current`` says ``raw`` already holds one row per id, so the version
+    pick (a shuffle) is skipped."""
     chosen = [c for c in spec if columns is None or c[0] in columns]
     if columns is not None:
         unknown = set(columns) - {c[0] for c in chosen}
         if unknown:
             raise ValueError(f"unknown staged columns: {sorted(unknown)}")
     needed = {"id", "updated_at"}.union(*[c[1] for c in chosen])
-    cur = latest_version(raw.select(*[c for c in raw.columns if c in needed]))
+    narrow = raw.select(*[c for c in raw.columns if c in needed])
+    cur = narrow if current else latest_version(narrow)
     return cur.select(*[expr().alias(name) for name, _, expr in chosen])
 
 
@@ -98,17 +101,17 @@ PULL_REQUEST_COLUMNS = (
 )
 
 
-def stage_issues(issues: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+def stage_issues(issues: DataFrame, columns: tuple[str, ...] | None = None, current: bool = False) -> DataFrame:
     """Typed current issues: text id, UTC timestamps, days to close and a
     closed flag (``state = 'closed'`` exactly, null when state is null).
     ``columns`` limits the output (and the raw columns read)."""
-    return _stage(issues, ISSUE_COLUMNS, columns)
+    return _stage(issues, ISSUE_COLUMNS, columns, current)
 
 
-def stage_pull_requests(prs: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+def stage_pull_requests(prs: DataFrame, columns: tuple[str, ...] | None = None, current: bool = False) -> DataFrame:
     """Typed current pull requests with days from open to merge.
     ``columns`` limits the output (and the raw columns read)."""
-    return _stage(prs, PULL_REQUEST_COLUMNS, columns)
+    return _stage(prs, PULL_REQUEST_COLUMNS, columns, current)
 
 
 def stage_repos(repos: DataFrame) -> DataFrame:
