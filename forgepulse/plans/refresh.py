@@ -24,31 +24,19 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgepulse.functions.exprs import DEFAULT_AS_OF
-from forgepulse.plans.staging import latest_version
-from forgepulse.quality.checks import build_marts, raw_frames, report, require_marts_pass
+from forgepulse.quality.checks import build_marts, current_snapshot, raw_frames, report, require_marts_pass
 from forgepulse.session import checkpoint_root
 from forgepulse.sinks.tables import promote_version, write_version
 
 
-# Raw columns the four marts read.
-MART_ISSUE_COLUMNS = ("id", "updated_at", "repo_full_name", "state", "author_login", "comments",
-                      "created_at", "closed_at")
-MART_PR_COLUMNS = ("id", "updated_at", "repo_full_name", "state", "author_login", "is_merged",
-                   "created_at", "merged_at")
-
-
 def refresh_marts(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
                   warehouse: str | None = None) -> DataFrame:
     """Run the daily batch; one row per mart: table_name, row_count."""
     checkpoint_root(spark)
     raw = raw_frames(spark, root)
-    current = dict(raw)
-    for name, cols in (("issues", MART_ISSUE_COLUMNS), ("pull_requests", MART_PR_COLUMNS)):
-        current[name] = latest_version(raw[name].select(*cols)).checkpoint(eager=True)
-    marts = build_marts(current, as_of, current=True)
+    marts = build_marts(current_snapshot(raw), as_of, current=True)
     written = {name: write_version(spark, df, name, warehouse) for name, df in marts.items()}
     stored = {name: spark.read.parquet(path) for name, path in written.items()}
     checked = report({**raw, **stored})
