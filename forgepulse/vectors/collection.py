@@ -458,3 +458,20 @@ FROM (
   FROM issue_vectors)
 WHERE reason IS NOT NULL
 """
+
+SIMILAR_ISSUES_SQL = """
+WITH pts AS (
+  SELECT id, CAST(vector AS DOUBLE[]) AS v, coalesce(payload.state = 'open', false) AS is_open
+  FROM issue_vectors
+  WHERE vector IS NOT NULL AND len(vector) = 384
+    AND NOT list_bool_or(list_transform(vector, lambda x: isnan(x) OR isinf(x)))
+    AND NOT list_bool_and(list_transform(vector, lambda x: x = 0))
+), pairs AS (
+  SELECT q.id AS query_id, p.id AS neighbor_id,
+         list_dot_product(q.v, p.v) / sqrt(list_dot_product(q.v, q.v) * list_dot_product(p.v, p.v)) AS score
+  FROM pts q JOIN pts p ON q.is_open AND q.id <> p.id
+)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, neighbor_id, score
+FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, neighbor_id) AS rank FROM pairs)
+WHERE rank <= 5
+"""

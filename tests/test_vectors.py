@@ -160,6 +160,24 @@ def test_collection_queries_match_reference_sql(spark, request, which, query, sq
     assert_same_rows(query(spark, root), run_sql(sql, root), keys)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_similar_issues_match_reference_sql(spark, request, which):
+    """Same ranks and scores as the SQL; a neighbour may differ only where
+    its score ties another candidate's within 1e-6."""
+    from compare import run_sql
+
+    root = request.getfixturevalue(which)
+    got = vc.similar_issues(spark, root, block_rows=16).toPandas()
+    want = run_sql(vc.SIMILAR_ISSUES_SQL, root)
+    assert list(got.columns) == list(want.columns)
+    merged = got.merge(want, on=["query_id", "rank"], how="outer", suffixes=("", "_sql"), indicator=True)
+    assert (merged["_merge"] == "both").all()
+    assert np.allclose(merged["score"], merged["score_sql"], atol=1e-6)
+    for qid, g in merged.groupby("query_id"):
+        tied = g["score"].round(6).duplicated(keep=False)
+        assert (g["neighbor_id"] == g["neighbor_id_sql"])[~tied].all(), qid
+
+
 def test_embed_issue_titles_upserts_every_embeddable_issue(spark, sf001):
     stored = spark.read.parquet(f"{sf001}/issue_vectors.parquet")
     out = vc.embed_issue_titles(spark, sf001)
