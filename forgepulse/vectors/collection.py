@@ -475,3 +475,24 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, neighbor_id, score
 FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, neighbor_id) AS rank FROM pairs)
 WHERE rank <= 5
 """
+
+DUPLICATE_ISSUE_GROUPS_SQL = """
+WITH RECURSIVE pts AS (
+  SELECT id, CAST(vector AS DOUBLE[]) AS v
+  FROM issue_vectors
+  WHERE vector IS NOT NULL AND len(vector) = 384
+    AND NOT list_bool_or(list_transform(vector, lambda x: isnan(x) OR isinf(x)))
+    AND NOT list_bool_and(list_transform(vector, lambda x: x = 0))
+), links AS (
+  SELECT a.id AS src, b.id AS dst
+  FROM pts a JOIN pts b ON a.id <> b.id
+  WHERE list_dot_product(a.v, b.v) / sqrt(list_dot_product(a.v, a.v) * list_dot_product(b.v, b.v)) >= 0.98
+), reach(id, other) AS (
+  SELECT DISTINCT src, src FROM links
+  UNION
+  SELECT r.id, l.dst FROM reach r JOIN links l ON r.other = l.src
+), groups AS (
+  SELECT id, min(other) AS group_id FROM reach GROUP BY id
+)
+SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""

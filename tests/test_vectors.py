@@ -148,6 +148,7 @@ SQL_CASES = [
     (vc.stable_issue_ids, vc.STABLE_ISSUE_IDS_SQL, ["issue_id"]),
     (vc.embeddable_issues, vc.EMBEDDABLE_ISSUES_SQL, ["issue_id"]),
     (vc.vector_collection_check, vc.VECTOR_COLLECTION_CHECK_SQL, ["id"]),
+    (vc.duplicate_issue_groups, vc.DUPLICATE_ISSUE_GROUPS_SQL, ["id"]),
 ]
 
 
@@ -160,6 +161,15 @@ def test_collection_queries_match_reference_sql(spark, request, which, query, sq
     assert_same_rows(query(spark, root), run_sql(sql, root), keys)
 
 
+def test_duplicate_groups_match_reference_sql_where_groups_exist(spark, sf01):
+    """The larger table set holds real near-duplicate pairs."""
+    from compare import assert_same_rows, run_sql
+
+    want = run_sql(vc.DUPLICATE_ISSUE_GROUPS_SQL, sf01)
+    assert len(want) > 0
+    assert_same_rows(vc.duplicate_issue_groups(spark, sf01), want, ["id"])
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_similar_issues_match_reference_sql(spark, request, which):
     """Same ranks and scores as the SQL; a neighbour may differ only where
