@@ -21,21 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.exprs import calendar_days, to_ts
+from forgepulse.operators.versions import latest_version
 from forgepulse.sources.tables import read_table
 
 
-def latest_version(df: DataFrame, key: str = "id", order: str = "updated_at") -> DataFrame:
-    """Keep, per ``key``, the row with the greatest ``order`` (read as a UTC
-    instant).  Rows without a key are dropped."""
-    cols = df.columns
-    picked = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c != key]), to_ts(order)).alias("_row"))
-    )
-    return picked.select(key, *[F.col("_row." + c).alias(c) for c in cols if c != key])
-
-
 def current_issues(spark: SparkSession, root: str) -> DataFrame:
     """Raw issues, current version per id (text times)."""
     return latest_version(read_table(spark, root, "issues"))

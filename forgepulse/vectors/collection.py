@@ -169,77 +169,6 @@ def embed_issue_titles(spark: SparkSession, root: str, model_dir: str | None = N
 
 # -------------------------------------------------------- block kernels
 
-def _unit(mat: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    return mat / norms
-
-
-def _stack(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, DIMENSION))
-    return np.asarray(series.tolist(), dtype=np.float64)
-
-
-def _block_topk(qid: np.ndarray, qm: np.ndarray, pid: np.ndarray, pm: np.ndarray, k: int) -> pd.DataFrame:
-    """Top-k points per query of one block pair (rows unit-normalised)."""
-    s = qm @ pm.T
-    s[qid[:, None] == pid[None, :]] = -np.inf
-    kk = min(k, s.shape[1])
-    part = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
-    kth = np.take_along_axis(s, part, axis=1).min(axis=1)
-    # Every point tied with a query's k-th score stays a candidate, so ties
-    # break by the smaller id below.
-    r, c = np.nonzero((s >= kth[:, None]) & np.isfinite(s))
-    order = np.lexsort((pid[c], -s[r, c], r))
-    r, c = r[order], c[order]
-    pos = np.arange(len(r)) - np.searchsorted(r, r, side="left")
-    keep = pos < kk
-    r, c = r[keep], c[keep]
-    return pd.DataFrame({"query_id": qid[r].astype(np.int64), "neighbor_id": pid[c].astype(np.int64),
-                         "score": s[r, c].astype(np.float64)})
-
-
-def _topk_kernel(k: int):
-    def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
-        if len(q) == 0 or len(p) == 0:
-            return pd.DataFrame({"query_id": np.zeros(0, dtype=np.int64), "neighbor_id": np.zeros(0, dtype=np.int64),
-                                 "score": np.zeros(0)})
-        return _block_topk(q["id"].to_numpy(), _unit(_stack(q["vector"])),
-                           p["id"].to_numpy(), _unit(_stack(p["vector"])), k)
-    return run
-
-
-def blocked_topk(queries: DataFrame, points: DataFrame, keys: list[str], k: int = TOP_K) -> DataFrame:
-    """Top-k neighbours of every query among the points of the block groups
-    it visits.  Both sides carry (id, vector, *keys); a query row appears
-    once per group it visits.  Each group returns at most k rows per query;
-    the merge keeps the best k per query by (score desc, neighbour id)."""
-    cols = ["id", "vector", *keys]
-    # Fresh column identities on each side: both may come from one table.
-    queries = queries.select(*(F.col(c).alias(c) for c in cols))
-    points = points.select(*(F.col(c).alias(c) for c in cols))
-    cand = (queries.groupBy(*keys).cogroup(points.groupBy(*keys))
-            .applyInPandas(lambda a, b: _topk_kernel(k)(a, b), "query_id long, neighbor_id long, score double"))
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("neighbor_id").asc())
-    return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= F.lit(k))
-            .select("query_id", "rank", "neighbor_id", "score"))
-
-
-def _n_blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
-
-
-def _block_of(id_col: str, n_blocks: F.Column | int, seed: int) -> F.Column:
-    nb = n_blocks if isinstance(n_blocks, F.Column) else F.lit(n_blocks)
-    return F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), nb.cast("long")).cast("int")
-
-
-def _all_blocks(n_blocks: F.Column | int) -> F.Column:
-    nb = n_blocks if isinstance(n_blocks, F.Column) else F.lit(n_blocks)
-    return F.explode(F.sequence(F.lit(0), nb.cast("int") - 1))
-
-
 def _valid_with_flag(collection: DataFrame) -> DataFrame:
     """Valid points with ``is_open``: whether the point is a query."""
     pts = valid_points(collection)
@@ -343,62 +272,6 @@ def approx_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K
 
 # ------------------------------------------------------ duplicate groups
 
-def _forest_kernel(threshold: float):
-    def run(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"src": np.zeros(0, dtype=np.int64), "dst": np.zeros(0, dtype=np.int64)})
-        if len(a) == 0 or len(b) == 0:
-            return empty
-        am, bm = _unit(_stack(a["vector"])), _unit(_stack(b["vector"]))
-        ia, ib = a["id"].to_numpy(), b["id"].to_numpy()
-        s = am @ bm.T
-        ra, rb = np.nonzero(s >= threshold)
-        keep = ia[ra] != ib[rb]
-        ra, rb = ra[keep], rb[keep]
-        if len(ra) == 0:
-            return empty
-        # Union-find over this block pair's links: emit one edge per union,
-        # a spanning forest, never the full set of links.
-        parent: dict[int, int] = {}
-
-        def find(x):
-            parent.setdefault(x, x)
-            while parent[x] != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        src, dst = [], []
-        for x, y in zip(ia[ra].tolist(), ib[rb].tolist()):
-            fx, fy = find(x), find(y)
-            if fx != fy:
-                parent[max(fx, fy)] = min(fx, fy)
-                src.append(x); dst.append(y)
-        return pd.DataFrame({"src": np.asarray(src, dtype=np.int64), "dst": np.asarray(dst, dtype=np.int64)})
-    return run
-
-
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, group_id = smallest id of its component) for every vertex of
-    ``edges`` (src, dst), by min-label propagation.
-
-    Each round is one join and one aggregation; the labels are checkpointed
-    to shared storage every round, so lineage stays short and a lost
-    executor only re-runs the current round.
-    """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.distinct().checkpoint(eager=True)
-    labels = und.groupBy(F.col("src").alias("id")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.withColumn("label", F.least("label", "id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        pushed = (und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), F.col("label")))
-        new = (labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "group_id")
-
-
 def duplicate_issue_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the stored collection."""
     return duplicate_groups(spark, read_table(spark, root, "issue_vectors"))
