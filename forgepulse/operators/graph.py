@@ -10,23 +10,29 @@ from forgepulse.session import checkpoint_root
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(id, group_id = smallest id of its component) for every vertex of
-    ``edges`` (src, dst), by min-label propagation.
+    ``edges`` (src, dst), by contraction.
 
-    Each round is one join and one aggregation; the labels are checkpointed
-    to shared storage every round, so lineage stays short and a lost
-    executor only re-runs the current round.  Labels only decrease, so the
-    rounds stop once none changes (at most the longest shortest path).
+    Each round merges every vertex into its smallest neighbour, in the order
+    of a hash that changes with the round, and keeps the edges between merged
+    vertices.  The order makes the rounds grow with the logarithm of the
+    longest path, whatever the ids.  A round reads the minimum of each
+    vertex's edges, which is combined before the shuffle, so a vertex with
+    very many edges costs one row a task.  Edges are checkpointed to shared
+    storage every round; a lost executor re-runs the current round only.
     """
     checkpoint_root(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.distinct().checkpoint(eager=True)
-    labels = und.groupBy(F.col("src").alias("id")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.withColumn("label", F.least("label", "id")).checkpoint(eager=True)
-    while True:
-        pushed = (und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), F.col("label")))
-        new = (labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "group_id")
+    left = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    merged = left.select(F.col("src").alias("id")).union(left.select("dst")).distinct().withColumn("root", F.col("id"))
+    rounds = 0
+    while not (left := left.where("src <> dst")).isEmpty():
+        rank = lambda c: F.struct(F.xxhash64(c, F.lit(rounds)).alias("rank"), F.col(c).alias("id"))
+        both = left.select("src", "dst").union(left.select("dst", "src")).select("src", rank("dst").alias("to"))
+        step = both.groupBy("src").agg(F.min("to").alias("to")).select(
+            "src", F.least("to", rank("src"))["id"].alias("into")).checkpoint(eager=True)
+        merged = (merged.join(step.withColumnRenamed("src", "root"), "root", "left")
+                  .select("id", F.coalesce("into", "root").alias("root")))
+        left = (left.join(step, "src").select(F.col("into").alias("new_src"), F.col("dst").alias("src"))
+                .join(step, "src").select(F.col("new_src").alias("src"), F.col("into").alias("dst")).distinct().checkpoint(eager=True))
+        rounds += 1
+    names = merged.groupBy("root").agg(F.min("id").alias("group_id"))
+    return merged.join(names, "root").select("id", "group_id")
