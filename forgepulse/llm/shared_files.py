@@ -41,6 +41,6 @@ def map_bytes(uri: str) -> np.ndarray:
     """The file's bytes: memory-mapped where the storage is mounted, else read."""
     system, path = locate(uri)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, np.uint8, "r")
+        return np.memmap(path, np.uint8, "r").view(np.ndarray)
     with system.open_input_file(path) as f:
         return np.frombuffer(f.read(), np.uint8)

@@ -83,21 +83,20 @@ class Monotone:
         """Place of the first element that is not smaller than each value."""
         values = values.astype(np.uint64)
         high, low = (values >> np.uint64(self.shift)).astype(np.int64), values & ((_ONE << np.uint64(self.shift)) - _ONE)
-        most = int(self.zeros[-1] + 64 - np.bitwise_count(self.high[-1])) if len(self.high) else 0
-        over = high >= most
-        place = np.zeros(len(values), np.int64)
-        up = np.flatnonzero((high > 0) & ~over)
-        place[up] = _select(self.high, self.zeros, high[up] - 1, _ALL) + 1
-        out = place - high
-        out[over] = self.n
-        live = np.flatnonzero(~over)
+        steps = int(self.zeros[-1] + 64 - np.bitwise_count(self.high[-1]))
+        begin, end = np.full(len(values), self.n), np.full(len(values), self.n)
+        for out, step in ((begin, high - 1), (end, high)):
+            inside = np.flatnonzero((step >= 0) & (step < steps))
+            out[inside] = _select(self.high, self.zeros, step[inside], _ALL) - step[inside]
+        begin[high == 0] = 0
+        live = np.flatnonzero(begin < end)
         while len(live):
-            here = out[live] + high[live]
-            more = (self.high[here >> 6] >> (here & 63).astype(np.uint64)) & _ONE == _ONE
-            live = live[more]
-            live = live[self._low(out[live]) < low[live]]
-            out[live] += 1
-        return out
+            middle = (begin[live] + end[live]) // 2
+            less = self._low(middle) < low[live]
+            begin[live[less]] = middle[less] + 1
+            end[live[~less]] = middle[~less]
+            live = live[begin[live] < end[live]]
+        return begin
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Place of each value, or -1 where it isn't in the sequence."""
