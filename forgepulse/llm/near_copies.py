@@ -47,9 +47,9 @@ COMMON = 24
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """(bands, rows): the longest bands that reach ``recall`` at ``similarity`` within ``max_hashes``."""
-    best = (math.ceil(math.log(1 - recall) / math.log(1 - similarity)), 1)
+    best = (math.ceil(math.log1p(-recall) / math.log1p(-similarity)), 1)
     for rows in range(2, 64):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
+        bands = math.ceil(math.log1p(-recall) / math.log1p(-similarity ** rows))
         if bands * rows <= max_hashes:
             best = (bands, rows)
     return best

@@ -6,7 +6,8 @@ adverts, forms, reader comments) go, and each remaining block becomes one line.
 Where a page marks its article, only that part is looked at.  Text lengths are
 then summed over sliding windows of ``WINDOW`` lines.  The text surges where
 a window first holds ``SURGE`` characters outside links and dives where a
-window has next to none; the lines between are the main text.
+window has next to none and no sentence ends; the lines between are the main
+text.
 
 Defined results for odd rows: null or empty html gives an empty text and so
 does a page without text; repeated rows each get their text; an empty table
@@ -29,6 +30,7 @@ from forgepulse.session import table_path
 WINDOW = 3
 SURGE = 80
 DIVE = 20
+SENTENCE_ENDS = ".!?…\"'”»"
 
 #: Elements whose content is never main text.
 NEVER = frozenset("script style noscript template head title nav header footer aside form button select textarea "
@@ -122,11 +124,11 @@ def main_text(html: str | None) -> str:
     surge = min(SURGE, max(sums, default=0))
     kept, i = [], 0
     while i < len(lines):
-        if sums[i] < max(surge, 1) or free[i] < DIVE:
+        if sums[i] < max(surge, 1) or not free[i]:
             i += 1
             continue
         last = i
-        while last + 1 < len(lines) and sums[last + 1] >= DIVE:
+        while last + 1 < len(lines) and (sums[last + 1] >= DIVE or free[last + 1] and lines[last + 1][0][-1] in SENTENCE_ENDS):
             last += 1
         while free[last] == 0:
             last -= 1
