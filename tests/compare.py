@@ -13,7 +13,7 @@ import pandas as pd
 
 TABLES = ("repositories", "issues", "pull_requests", "api_pages", "event_messages",
           "polled_events", "offset_samples", "churn_snapshots", "feature_requests",
-          "repo_dependencies", "issue_vectors")
+          "repo_dependencies", "issue_vectors", "issue_comments", "documents")
 
 
 def run_sql(sql: str, root: str) -> pd.DataFrame:
