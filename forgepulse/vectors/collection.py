@@ -8,21 +8,21 @@ what the caller needs: the top k per query, or a spanning forest of the
 links above a threshold.  The number of rows leaving a group is bounded by
 the block sizes, not by their product.
 
-* Exact top-k: points are cut into blocks of at most ``block_rows``;
-  every query visits every block; per-query candidates (k per block) are
-  merged with a ``row_number() <= k`` window.
-* Approximate top-k (IVF): points are clustered with Spark ML k-means;
-  each query visits only its ``n_probe`` nearest clusters.  Large clusters
-  are split into blocks of at most ``block_rows`` so no cluster, however
-  popular, lands in a single task.
-* Near-duplicate groups: block pairs (i <= j) emit, per pair, a spanning
-  forest of the links with cosine >= threshold; connected components are
-  then found by min-label propagation over those forest edges in Spark.
+Points lie in cells around pivots, and angles obey the triangle inequality, so
+a cell's radius tells which points can have a neighbour in it:
+
+* Exact top-k: a query searches its own cell, then only the cells that can
+  hold a point nearer than its k-th neighbour so far.
+* Approximate top-k: a query searches a fixed number of nearest cells.
+* Near-duplicate groups: a point visits the cells that can hold a point
+  within the threshold; each group of blocks returns a spanning forest of its
+  links, and connected components are found over those edges.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from forgepulse.functions.exprs import stable_point_id, to_ts
+from forgepulse.operators.graph import connected_components
 from forgepulse.plans.staging import latest_version
 from forgepulse.session import checkpoint_root
 from forgepulse.sources.tables import read_table
@@ -40,6 +41,12 @@ DIMENSION = 384
 TOP_K = 5
 DUPLICATE_THRESHOLD = 0.98
 BLOCK_ROWS = 2048
+#: Pivots are collected to the driver: 4096 x 384 doubles are 12 MB.
+MAX_PIVOTS = 4096
+#: Cells that an approximate query searches.
+PROBES = 8
+#: Slack for the rounding of computed angles.
+ANGLE_ERROR = 1e-6
 
 
 # --------------------------------------------------------------- points
@@ -169,15 +176,133 @@ def embed_issue_titles(spark: SparkSession, root: str, model_dir: str | None = N
 
 # -------------------------------------------------------- block kernels
 
+def _unit(mat: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(mat, axis=1, keepdims=True)
+    return mat / norms
+
+
+def _stack(series: pd.Series) -> np.ndarray:
+    if len(series) == 0:
+        return np.zeros((0, DIMENSION))
+    return np.asarray(series.tolist(), dtype=np.float64)
+
+
+def _block_topk(qid: np.ndarray, qm: np.ndarray, pid: np.ndarray, pm: np.ndarray, k: int) -> pd.DataFrame:
+    """Top-k points per query of one block pair (rows unit-normalised)."""
+    s = qm @ pm.T
+    s[qid[:, None] == pid[None, :]] = -np.inf
+    kk = min(k, s.shape[1])
+    part = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
+    kth = np.take_along_axis(s, part, axis=1).min(axis=1)
+    # Every point tied with a query's k-th score stays a candidate, so ties
+    # break by the smaller id below.
+    r, c = np.nonzero((s >= kth[:, None]) & np.isfinite(s))
+    order = np.lexsort((pid[c], -s[r, c], r))
+    r, c = r[order], c[order]
+    pos = np.arange(len(r)) - np.searchsorted(r, r, side="left")
+    keep = pos < kk
+    r, c = r[keep], c[keep]
+    return pd.DataFrame({"query_id": qid[r].astype(np.int64), "neighbor_id": pid[c].astype(np.int64),
+                         "score": s[r, c].astype(np.float64)})
+
+
+def _topk_kernel(k: int):
+    def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
+        if len(q) == 0 or len(p) == 0:
+            return pd.DataFrame({"query_id": np.zeros(0, dtype=np.int64), "neighbor_id": np.zeros(0, dtype=np.int64),
+                                 "score": np.zeros(0)})
+        return _block_topk(q["id"].to_numpy(), _unit(_stack(q["vector"])),
+                           p["id"].to_numpy(), _unit(_stack(p["vector"])), k)
+    return run
+
+
+def blocked_topk(queries: DataFrame, points: DataFrame, keys: list[str], k: int = TOP_K) -> DataFrame:
+    """Top-k neighbours of every query among the points of the block groups
+    it visits.  Both sides carry (id, vector, *keys); a query row appears
+    once per group it visits.  Each group returns at most k rows per query;
+    the merge keeps the best k per query by (score desc, neighbour id)."""
+    cols = ["id", "vector", *keys]
+    # Fresh column identities on each side: both may come from one table.
+    queries = queries.select(*(F.col(c).alias(c) for c in cols))
+    points = points.select(*(F.col(c).alias(c) for c in cols))
+    return _ranked(queries.groupBy(*keys).cogroup(points.groupBy(*keys))
+                   .applyInPandas(lambda a, b: _topk_kernel(k)(a, b), "query_id long, neighbor_id long, score double"), k)
+
+
 def _valid_with_flag(collection: DataFrame) -> DataFrame:
     """Valid points with ``is_open``: whether the point is a query."""
     pts = valid_points(collection)
     return pts.select("id", "vector", F.coalesce(F.col("payload.state") == F.lit("open"), F.lit(False)).alias("is_open"))
 
 
-def _points_and_queries(collection: DataFrame) -> tuple[DataFrame, DataFrame]:
-    pts = _valid_with_flag(collection)
-    return pts.select("id", "vector"), pts.where("is_open").select("id", "vector")
+# --------------------------------------------------------------- cells
+
+@dataclass
+class Cells:
+    """Points grouped around pivots: unit vectors, radius (greatest angle to
+    the pivot) and number of points of each cell."""
+    pivots: np.ndarray
+    radius: np.ndarray
+    size: np.ndarray
+
+
+def _angles(vectors: pd.Series, pivots: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(_unit(_stack(vectors)) @ pivots.T, -1.0, 1.0))
+
+
+def build_cells(spark: SparkSession, pts: DataFrame) -> tuple[DataFrame, Cells]:
+    """Give every point the cell of its nearest pivot.
+
+    Pivots are about sqrt(n) stored points, ``MAX_PIVOTS`` at most, chosen by
+    a hash of the id; they and one row for each cell are all that reaches the
+    driver.
+    """
+    count = min(MAX_PIVOTS, math.isqrt(pts.count()) + 1)
+    rows = pts.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(count).select("vector").collect()
+    pivots = _unit(np.asarray([r["vector"] for r in rows], dtype=np.float64)) if rows else np.zeros((1, DIMENSION))
+
+    def nearest(it):
+        for pdf in it:
+            angle = _angles(pdf["vector"], pivots)
+            yield pdf.assign(cell=angle.argmin(1), angle=angle.min(1))
+
+    homed = pts.mapInPandas(nearest, "id long, vector array<float>, is_open boolean, cell int, angle double").checkpoint(eager=True)
+    radius, size = np.full(len(pivots), -np.inf), np.zeros(len(pivots), dtype=np.int64)
+    for r in homed.groupBy("cell").agg(F.max("angle").alias("radius"), F.count(F.lit(1)).alias("n")).collect():
+        radius[r["cell"]], size[r["cell"]] = r["radius"], r["n"]
+    return homed, Cells(pivots, radius, size)
+
+
+def visits(points: DataFrame, cells: Cells, choose) -> DataFrame:
+    """One row for each cell that a point has to be compared with.
+    ``choose`` gets the rows and their angles to all pivots and returns a
+    points x cells mask."""
+    def run(it):
+        for pdf in it:
+            row, cell = np.nonzero(choose(pdf, _angles(pdf["vector"], cells.pivots)) & (cells.size > 0))
+            yield pdf[["id", "vector"]].iloc[row].assign(cell=cell)
+
+    return points.mapInPandas(run, "id long, vector array<float>, cell int")
+
+
+def _in_blocks(queries: DataFrame, points: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut both sides of every cell into blocks, so that a cell with a third
+    of all points or of all visits is spread over many groups."""
+    count = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias(name))
+    blocks = count(points, "np").join(count(queries, "nq"), "cell")
+
+    def cut(df: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        return df.select("id", "vector", "cell").join(blocks, "cell").select(
+            "id", "vector", "cell", F.pmod(F.xxhash64("id"), F.col(n_own)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(n_other) - 1)).alias(other))
+
+    return cut(queries, "qb", "nq", "pb", "np"), cut(points, "pb", "np", "qb", "nq"), ["cell", "pb", "qb"]
+
+
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("neighbor_id").asc())
+    return (candidates.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(k))
+            .select("query_id", "rank", "neighbor_id", "score"))
 
 
 def similar_issues(spark: SparkSession, root: str, k: int = TOP_K, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -190,18 +315,25 @@ def exact_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K,
                      block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact cosine top-k stored issues for every open issue.
 
-    Points and queries are each cut into blocks of about ``block_rows``;
-    every (query block, point block) pair is one group, so no task holds
-    more than two blocks whatever the collection size, and each group
-    returns at most k rows per query.
+    A query first searches its own cell.  The angle of its k-th neighbour
+    there bounds the search: by the triangle inequality, only cells whose
+    pivot is no farther than that angle plus the cell's radius can hold a
+    nearer point, and only those are visited.
     """
     checkpoint_root(spark)
-    pts = _valid_with_flag(collection).checkpoint(eager=True)
-    sizes = pts.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_open").alias("q")).first()
-    pb, qb = _n_blocks(sizes["n"], block_rows), _n_blocks(sizes["q"], block_rows)
-    p = pts.select("id", "vector", _block_of("id", pb, 1).alias("pb"), _all_blocks(qb).alias("qb"))
-    q = pts.where("is_open").select("id", "vector", _block_of("id", qb, 2).alias("qb"), _all_blocks(pb).alias("pb"))
-    return blocked_topk(q, p, ["qb", "pb"], k)
+    homed, cells = build_cells(spark, _valid_with_flag(collection))
+    queries = homed.where("is_open")
+    near = blocked_topk(*_in_blocks(queries, homed, block_rows), k).checkpoint(eager=True)
+    bound = near.where(F.col("rank") == F.lit(k)).select(F.col("query_id").alias("id"), F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score"))).alias("bound"))
+    bounded = queries.join(bound, "id", "left").select("id", "vector", "cell", F.coalesce("bound", F.lit(math.pi)).alias("bound"))
+
+    def reachable(pdf: pd.DataFrame, angle: np.ndarray) -> np.ndarray:
+        mask = angle <= cells.radius + pdf["bound"].to_numpy()[:, None] + ANGLE_ERROR
+        mask[np.arange(len(pdf)), pdf["cell"]] = False
+        return mask
+
+    far = blocked_topk(*_in_blocks(visits(bounded, cells, reachable), homed, block_rows), k)
+    return _ranked(near.unionByName(far), k)
 
 
 def similar_issues_approx(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
@@ -209,69 +341,59 @@ def similar_issues_approx(spark: SparkSession, root: str, k: int = TOP_K) -> Dat
     return approx_neighbours(spark, read_table(spark, root, "issue_vectors"), k)
 
 
-def approx_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K, n_clusters: int | None = None,
-                      n_probe: int | None = None, block_rows: int = BLOCK_ROWS, seed: int = 7,
-                      train_per_cluster: int = 256) -> DataFrame:
-    """Approximate cosine top-k (inverted-file search).
-
-    Points are clustered with k-means on unit vectors (sqrt(n) clusters by
-    default); the centroids are trained on a sample of about
-    ``train_per_cluster`` points per cluster, but every point is assigned
-    and searched.  Each query probes its ``n_probe`` nearest centroids
-    (default: a twentieth of them, at least 4).  Within a cluster, points
-    and the queries probing it are each cut into blocks of about
-    ``block_rows``, and every (cluster, point block, query block) is one
-    group: a cluster holding a third of the collection, or probed by a
-    third of the queries, is spread over many tasks.  Only the centroids
-    and one row of sizes per cluster reach the driver or a broadcast.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import Normalizer
-    from pyspark.ml.functions import array_to_vector
-
+def approx_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K, n_probe: int = PROBES,
+                      block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Approximate cosine top-k: every query searches its ``n_probe`` nearest
+    cells, and more only until they hold over k points."""
     checkpoint_root(spark)
-    pts = _valid_with_flag(collection).checkpoint(eager=True)
-    n = pts.count()
-    c = n_clusters or max(1, int(math.sqrt(n)))
-    train = pts if n <= c * train_per_cluster else pts.sample(fraction=c * train_per_cluster / n, seed=seed)
-    unit = Normalizer(p=2.0, inputCol="raw", outputCol="features").transform(
-        train.select(array_to_vector("vector").alias("raw")))
-    model = KMeans(k=c, seed=seed, featuresCol="features", maxIter=10).fit(unit.select("features"))
-    centroids = np.vstack([np.asarray(x, dtype=np.float64) for x in model.clusterCenters()])
-    cent_norm = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
-    # Probe a twentieth of the clusters (at least four): recall stays high
-    # while each query still skips most of the collection.
-    probe = min(n_probe or max(4, math.ceil(len(cent_norm) / 20)), len(cent_norm))
+    homed, cells = build_cells(spark, _valid_with_flag(collection))
 
-    def nearest(it):
-        for pdf in it:
-            if len(pdf) == 0:
-                continue
-            s = _unit(_stack(pdf["vector"])) @ cent_norm.T
-            top = np.argsort(-s, axis=1)[:, :probe]
-            yield pd.DataFrame({"id": pdf["id"].to_numpy(), "vector": pdf["vector"], "is_open": pdf["is_open"],
-                                "cids": [list(map(int, r)) for r in top]})
-
-    assigned = pts.select("id", "vector", "is_open").mapInPandas(
-        nearest, "id long, vector array<float>, is_open boolean, cids array<int>").checkpoint(eager=True)
-    home = assigned.select("id", "vector", F.col("cids")[0].alias("cid"))
-    probes = assigned.where("is_open").select("id", "vector", F.explode("cids").alias("cid"))
-    # One row per cluster: how many blocks its points and its queries take.
-    blocks = (home.groupBy("cid").agg(F.count(F.lit(1)).alias("n_pts"))
-              .join(probes.groupBy("cid").agg(F.count(F.lit(1)).alias("n_q")), "cid", "full_outer")
-              .select("cid",
-                      F.greatest(F.lit(1), F.ceil(F.coalesce("n_pts", F.lit(0)) / F.lit(block_rows))).cast("int").alias("nb"),
-                      F.greatest(F.lit(1), F.ceil(F.coalesce("n_q", F.lit(0)) / F.lit(block_rows))).cast("int").alias("nqb")))
-    blocks = F.broadcast(blocks)
-    p = home.join(blocks, "cid").select("id", "vector", "cid", _block_of("id", F.col("nb"), 1).alias("pb"),
-                                        _all_blocks(F.col("nqb")).alias("qb"))
-    q = probes.join(blocks, "cid").select("id", "vector", "cid", _block_of("id", F.col("nqb"), 2).alias("qb"),
-                                          _all_blocks(F.col("nb")).alias("pb"))
-    return blocked_topk(q, p, ["cid", "pb", "qb"], k)
+    def nearest(pdf: pd.DataFrame, angle: np.ndarray) -> np.ndarray:
+        order = np.argsort(np.where(cells.size > 0, angle, np.inf), axis=1)
+        before = np.cumsum(cells.size[order], axis=1) - cells.size[order]
+        mask = np.zeros(angle.shape, dtype=bool)
+        np.put_along_axis(mask, order, (np.arange(angle.shape[1]) < n_probe) | (before <= k), axis=1)
+        return mask
+
+    return blocked_topk(*_in_blocks(visits(homed.where("is_open"), cells, nearest), homed, block_rows), k)
 
 
 # ------------------------------------------------------ duplicate groups
 
+def _forest_kernel(threshold: float):
+    def run(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"src": np.zeros(0, dtype=np.int64), "dst": np.zeros(0, dtype=np.int64)})
+        if len(a) == 0 or len(b) == 0:
+            return empty
+        am, bm = _unit(_stack(a["vector"])), _unit(_stack(b["vector"]))
+        ia, ib = a["id"].to_numpy(), b["id"].to_numpy()
+        s = am @ bm.T
+        ra, rb = np.nonzero(s >= threshold)
+        keep = ia[ra] != ib[rb]
+        ra, rb = ra[keep], rb[keep]
+        if len(ra) == 0:
+            return empty
+        # Union-find over this block pair's links: emit one edge per union,
+        # a spanning forest, never the full set of links.
+        parent: dict[int, int] = {}
+
+        def find(x):
+            parent.setdefault(x, x)
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        src, dst = [], []
+        for x, y in zip(ia[ra].tolist(), ib[rb].tolist()):
+            fx, fy = find(x), find(y)
+            if fx != fy:
+                parent[max(fx, fy)] = min(fx, fy)
+                src.append(x); dst.append(y)
+        return pd.DataFrame({"src": np.asarray(src, dtype=np.int64), "dst": np.asarray(dst, dtype=np.int64)})
+    return run
+
+
 def duplicate_issue_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the stored collection."""
     return duplicate_groups(spark, read_table(spark, root, "issue_vectors"))
@@ -280,21 +402,20 @@ def duplicate_issue_groups(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, collection: DataFrame, threshold: float = DUPLICATE_THRESHOLD,
                      block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Connected components of valid points linked by cosine >= threshold,
-    one row per point in a group of two or more."""
+    one row per point in a group of two or more.
+
+    A point visits its own cell and those later cells that can hold a point
+    within the threshold's angle, so every link is seen once.
+    """
     checkpoint_root(spark)
-    pts, _ = _points_and_queries(collection)
-    pts = pts.checkpoint(eager=True)
-    blocks = _n_blocks(pts.count(), block_rows)
-    b = pts.withColumn("b", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    # Block pair (i, j) with i <= j, keyed as i * blocks + j.
-    left = b.select("id", "vector", F.explode(F.filter(others, lambda j: j >= F.col("b"))).alias("j"), "b") \
-        .select("id", "vector", (F.col("b") * F.lit(blocks) + F.col("j")).alias("pair"))
-    right = b.select("id", "vector", F.explode(F.filter(others, lambda i: i <= F.col("b"))).alias("i"), "b") \
-        .select("id", "vector", (F.col("i") * F.lit(blocks) + F.col("b")).alias("pair"))
-    left = left.select(*(F.col(c).alias(c) for c in ("id", "vector", "pair")))
-    right = right.select(*(F.col(c).alias(c) for c in ("id", "vector", "pair")))
-    forest = (left.groupBy("pair").cogroup(right.groupBy("pair"))
+    homed, cells = build_cells(spark, _valid_with_flag(collection))
+    reach = math.acos(threshold) + ANGLE_ERROR
+
+    def linked(pdf: pd.DataFrame, angle: np.ndarray) -> np.ndarray:
+        return (angle <= cells.radius + reach) & (np.arange(angle.shape[1]) >= pdf["cell"].to_numpy()[:, None])
+
+    left, right, keys = _in_blocks(visits(homed, cells, linked), homed, block_rows)
+    forest = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
               .applyInPandas(lambda x, y: _forest_kernel(threshold)(x, y), "src long, dst long"))
     comp = connected_components(spark, forest)
     size = comp.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
