@@ -28,14 +28,18 @@ def as_of_lit(as_of: datetime) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
+FULL_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?\s*(Z|[+-]\d{1,2}(:?\d{2})?)?\s*$"
+
+
 def to_ts(c: str | Column) -> Column:
-    """ISO-8601 text to a UTC timestamp; text that does not parse gives null.
+    """ISO-8601 text to a UTC timestamp; text that is not a full date and
+    time gives null (a bare year or time of day would otherwise be completed).
 
     'T' or a space may separate date and time; an offset such as ``+02:00``
     or ``Z`` is applied; text without an offset is read in the session zone,
     which the jobs pin to UTC.
     """
-    return col_(c).try_cast("timestamp")
+    return F.when(col_(c).rlike(FULL_TIME), col_(c).try_cast("timestamp"))
 
 
 def calendar_days(start: str | Column, end: str | Column) -> Column:

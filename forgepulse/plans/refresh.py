@@ -10,10 +10,11 @@ them and publishes them:
    version pick (one shuffle of each raw table per run, not one per mart).
 2. Each mart is written as a new version folder of its table; the current
    version stays what readers see.
-3. The quality checks run over the raw tables and the written marts.  If a
-   mart check fails the run stops and nothing is promoted.
-4. All four new versions are promoted, and their row counts (read from the
-   written files) are reported.
+3. All 24 quality checks run over the raw tables and the written marts and
+   are stored as the ``quality_report`` table.  If a mart check fails the run
+   stops and no mart is promoted.
+4. One manifest makes all four new versions current together, and their row
+   counts (read from the written files) are reported.
 
 A lost executor re-runs only its own tasks; a failed run leaves the previous
 marts current and readable.
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.functions.exprs import DEFAULT_AS_OF
 from forgepulse.quality.checks import build_marts, current_snapshot, raw_frames, report, require_marts_pass
 from forgepulse.session import checkpoint_root
-from forgepulse.sinks.tables import promote_version, write_version
+from forgepulse.sinks.tables import promote_versions, publish_table, write_version
 
 
 def refresh_marts(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
@@ -39,10 +40,8 @@ def refresh_marts(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_O
     marts = build_marts(current_snapshot(raw), as_of, current=True)
     written = {name: write_version(spark, df, name, warehouse) for name, df in marts.items()}
     stored = {name: spark.read.parquet(path) for name, path in written.items()}
-    checked = report({**raw, **stored})
-    require_marts_pass(checked)
-    for name, path in written.items():
-        promote_version(spark, name, path, warehouse)
+    require_marts_pass(publish_table(spark, report({**raw, **stored}), "quality_report", warehouse))
+    promote_versions(spark, written, warehouse)
     counts = [(name, stored[name].count()) for name in marts]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 

@@ -127,15 +127,17 @@ TRACKED_REPOS = (
 def tracked_items(spark: SparkSession, root: str, repos: tuple[str, ...] = TRACKED_REPOS) -> DataFrame:
     """Current issues and pull requests of the tracked repositories.
 
-    The repository filter is applied before the version pick, so it reaches
-    the Parquet scan as a pushed ``IN`` filter.
+    A pushed ``IN`` filter finds the ids that were ever in a tracked
+    repository; the version pick then sees all versions of those ids, and
+    items whose newest version has moved elsewhere are left out.
     """
     keep = F.col("repo_full_name").isin(*repos)
     cols = ["id", "number", "repo_full_name", "state", "updated_at"]
     parts = []
     for kind, name in (("issue", "issues"), ("pull_request", "pull_requests")):
-        # Versions of one id share its repository, so filtering first is safe.
-        cur = latest_version(read_table(spark, root, name).select(*cols).where(keep))
+        rows = read_table(spark, root, name).select(*cols)
+        ids = rows.where(keep).select("id").distinct()
+        cur = latest_version(rows.join(ids, "id", "left_semi")).where(keep)
         parts.append(cur.select(F.lit(kind).alias("kind"), "id", "number", "repo_full_name",
                                 "state", to_ts("updated_at").alias("updated_at")))
     return parts[0].unionByName(parts[1])

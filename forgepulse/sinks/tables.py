@@ -1,47 +1,81 @@
 """Publishing finished tables.
 
-A mart is replaced in full: the new version is written to a fresh folder
-under the warehouse root and a small pointer file names the folder that is
-current, so readers never see a half-written table and a lost executor only
-re-runs its own tasks (the write commits per task, then once per job).
+A table is replaced in full: its new version is written to a fresh folder
+under the warehouse root, and a manifest then names the folder that is
+current.  Manifests are only ever added, one small file for each publish, and
+the newest one that names a table counts.  Readers therefore always find a
+complete version, an interrupted publish changes nothing, and tables named in
+one manifest become current together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.session import run_token, warehouse_root
 
+MANIFESTS = "_manifests"
+MANIFEST_SCHEMA = "name string, path string, published string"
+
+
+class LostManifest(RuntimeError):
+    """Versions of a table are stored but no manifest names a current one."""
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def _base(spark: SparkSession, root: str | None) -> str:
+    return (root or warehouse_root(spark)).rstrip("/")
+
 
 def write_version(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> str:
     """Write ``df`` as a new, not yet current, version of table ``name`` and
     return its folder.  Readers keep seeing the current version."""
-    base = (root or warehouse_root(spark)).rstrip("/")
-    path = f"{base}/{name}/v={run_token()}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{_base(spark, root)}/{name}/v={run_token()}"
+    df.write.parquet(path)
     return path
 
 
-def promote_version(spark: SparkSession, name: str, path: str, root: str | None = None) -> None:
-    """Make a written version the current one of table ``name``."""
-    base = (root or warehouse_root(spark)).rstrip("/")
-    # The pointer is one tiny text row; readers resolve the table through it.
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode(
-        "overwrite").text(f"{base}/{name}/_current")
+def promote_versions(spark: SparkSession, paths: dict[str, str], root: str | None = None) -> None:
+    """Make written versions the current ones of their tables, all at once."""
+    token = run_token()
+    rows = [(name, path, token) for name, path in paths.items()]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{_base(spark, root)}/{MANIFESTS}")
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Write ``df`` as the new full version of table ``name`` and return the
     table as read back from storage."""
     path = write_version(spark, df, name, root)
-    promote_version(spark, name, path, root)
+    promote_versions(spark, {name: path}, root)
     return spark.read.parquet(path)
 
 
+def find_table_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """Folder of the current version of a table, or None if it was never
+    published.  Stored versions without a manifest are an error: treating the
+    table as new would lose them."""
+    base = _base(spark, root)
+    found = None
+    if path_exists(spark, f"{base}/{MANIFESTS}"):
+        manifests = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{base}/{MANIFESTS}")
+        found = manifests.where(F.col("name") == F.lit(name)).agg(F.max_by("path", "published")).first()[0]
+    if found is None and path_exists(spark, f"{base}/{name}"):
+        raise LostManifest(f"{base}/{name} holds versions but no manifest names a current one")
+    return found
+
+
 def current_table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Folder holding the current version of a published table."""
-    base = (root or warehouse_root(spark)).rstrip("/")
-    return spark.read.text(f"{base}/{name}/_current").first()[0]
+    path = find_table_path(spark, name, root)
+    if path is None:
+        raise LookupError(f"table {name} was never published under {_base(spark, root)}")
+    return path
 
 
 def append_partition(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:

@@ -61,11 +61,14 @@ def new_event_messages(polled: DataFrame) -> DataFrame:
 
 def publish_events(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the new messages, keyed by event id, to a message folder and
-    return them as written."""
+    return them as written.  The number of new events of each poll is stored
+    beside them, in the ``event_topic_polls`` table."""
     base = (out_root or warehouse_root(spark)).rstrip("/")
     path = f"{base}/event_topic/run={run_token()}"
     new_event_messages(read_table(spark, root, "polled_events")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    new_events_per_poll(written).write.parquet(path.replace("/event_topic/", "/event_topic_polls/"))
+    return written
 
 
 def new_events_per_poll(messages: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -85,13 +84,9 @@ QUARANTINE = "issue_vectors_quarantine"
 
 def collection_exists(spark: SparkSession, warehouse: str | None = None) -> bool:
     """Whether the published collection has a current version."""
-    from forgepulse.sinks.tables import current_table_path
+    from forgepulse.sinks.tables import find_table_path
 
-    try:
-        current_table_path(spark, COLLECTION, warehouse)
-        return True
-    except AnalysisException:
-        return False
+    return find_table_path(spark, COLLECTION, warehouse) is not None
 
 
 def ensure_collection(spark: SparkSession, stored: DataFrame, warehouse: str | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ import pytest
 
 from compare import assert_same_rows, run_sql
 from forgepulse.plans import refresh
-from forgepulse.quality.checks import QualityCheckFailed
-from forgepulse.sinks.tables import current_table_path
+from forgepulse.quality.checks import ALL_CHECKS, QualityCheckFailed
+from forgepulse.sinks.tables import LostManifest, current_table_path, publish_table, write_version
 
 
 def test_refresh_counts_match_reference_sql(spark, sf001, tmp_path):
@@ -17,6 +17,21 @@ def test_refresh_counts_match_reference_sql(spark, sf001, tmp_path):
     assert_same_rows(got, run_sql(refresh.DAILY_MART_REFRESH_SQL, sf001), ["table_name"])
     for r in got.collect():
         assert spark.read.parquet(current_table_path(spark, r.table_name, wh)).count() == r.row_count
+    checks = spark.read.parquet(current_table_path(spark, "quality_report", wh)).collect()
+    assert {(c.table_name, c.column_name, c.check_name) for c in checks} == {(c.table_name, c.column_name, c.check_name) for c in ALL_CHECKS}
+    assert len(checks) == 24
+
+
+def test_interrupted_publish_keeps_the_current_version(spark, tmp_path):
+    wh = str(tmp_path / "wh")
+    publish_table(spark, spark.range(3), "numbers", wh)
+    write_version(spark, spark.range(5), "numbers", wh)  # never promoted
+    assert spark.read.parquet(current_table_path(spark, "numbers", wh)).count() == 3
+    write_version(spark, spark.range(5), "others", wh)
+    with pytest.raises(LostManifest):
+        current_table_path(spark, "others", wh)
+    with pytest.raises(LookupError):
+        current_table_path(spark, "unknown", wh)
 
 
 def test_failed_check_keeps_previous_marts_current(spark, odd, tmp_path):
