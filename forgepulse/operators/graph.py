@@ -34,5 +34,6 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         left = (left.join(step, "src").select(F.col("into").alias("new_src"), F.col("dst").alias("src"))
                 .join(step, "src").select(F.col("new_src").alias("src"), F.col("into").alias("dst")).distinct().checkpoint(eager=True))
         rounds += 1
+    merged = merged.checkpoint(eager=True)  # both sides of the join below read it: plan it once
     names = merged.groupBy("root").agg(F.min("id").alias("group_id"))
     return merged.join(names, "root").select("id", "group_id")
