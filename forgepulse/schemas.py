@@ -106,6 +106,10 @@ ISSUE_VECTORS = _s(
     ("id", LONG), ("vector", ArrayType(FloatType())), ("payload", VECTOR_PAYLOAD),
 )
 
+ISSUE_COMMENTS = _s(
+    ("id", LONG), ("issue_id", LONG), ("author_login", StringType()), ("author_association", StringType()), ("created_at", StringType()),
+)
+
 TABLES: dict[str, StructType] = {
     "repositories": REPOSITORIES,
     "issues": ISSUES,
@@ -118,6 +122,7 @@ TABLES: dict[str, StructType] = {
     "feature_requests": FEATURE_REQUESTS,
     "repo_dependencies": REPO_DEPENDENCIES,
     "issue_vectors": ISSUE_VECTORS,
+    "issue_comments": ISSUE_COMMENTS,
 }
 
 # One event message value, as published by the producer.  Every field is read
