@@ -2,37 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.session import checkpoint_root
 
+#: So many edges between merged vertices, or fewer, are left to one task.
+LAST_EDGES = 100_000
+
+
+def _merge_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smallest id of every vertex's component, by union-find over the task's edges."""
+    above = {}
+
+    def top(v):
+        while above.setdefault(v, v) != v:
+            above[v] = above[above[v]]
+            v = above[v]
+        return v
+
+    kind = None
+    for batch in batches:
+        kind = batch.schema.field("src").type
+        for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
+            low, high = sorted((top(a), top(b)))
+            above[high] = low
+    if above:
+        yield pa.RecordBatch.from_arrays([pa.array(above, kind), pa.array([top(v) for v in list(above)], kind)], ["src", "into"])
+
 
-def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """(id, group_id = smallest id of its component) for every vertex of
     ``edges`` (src, dst), by contraction.
 
-    Each round merges every vertex into its smallest neighbour, in the order
-    of a hash that changes with the round, and keeps the edges between merged
-    vertices.  The order makes the rounds grow with the logarithm of the
-    longest path, whatever the ids.  A round reads the minimum of each
+    Each round merges every vertex into its smallest neighbour and keeps the
+    edges between merged vertices.  Every other round orders vertices by id,
+    which merges a star around its smallest id at once; the rounds between
+    order them by a hash that changes with the round, so that rounds grow with
+    the logarithm of the longest path, whatever the ids.  A round reads the minimum of each
     vertex's edges, which is combined before the shuffle, so a vertex with
-    very many edges costs one row a task.  Edges are checkpointed to shared
+    very many edges costs one row a task.  After the first round, one task
+    merges what is left if that is at most ``last_edges`` edges; larger rests
+    go through further rounds, with the same result.  Edges are checkpointed to shared
     storage every round; a lost executor re-runs the current round only.
     """
     checkpoint_root(spark)
     left = edges.select("src", "dst").distinct().checkpoint(eager=True)
     merged = left.select(F.col("src").alias("id")).union(left.select("dst")).distinct().withColumn("root", F.col("id"))
-    rounds = 0
-    while not (left := left.where("src <> dst")).isEmpty():
-        rank = lambda c: F.struct(F.xxhash64(c, F.lit(rounds)).alias("rank"), F.col(c).alias("id"))
-        both = left.select("src", "dst").union(left.select("dst", "src")).select("src", rank("dst").alias("to"))
-        step = both.groupBy("src").agg(F.min("to").alias("to")).select(
-            "src", F.least("to", rank("src"))["id"].alias("into")).checkpoint(eager=True)
+    left, rounds = left.where("src <> dst"), 0
+    while n_left := left.count():
+        last = rounds > 0 and n_left <= last_edges
+        if last:
+            kind = left.schema["src"].dataType.simpleString()
+            step = left.coalesce(1).mapInArrow(_merge_last, f"src {kind}, into {kind}")
+        else:
+            order = lambda c: F.xxhash64(c, F.lit(rounds)) if rounds % 2 else F.lit(0).cast("long")
+            rank = lambda c: F.struct(order(c).alias("rank"), F.col(c).alias("id"))
+            both = left.select("src", "dst").union(left.select("dst", "src")).select("src", rank("dst").alias("to"))
+            step = both.groupBy("src").agg(F.min("to").alias("to")).select("src", F.least("to", rank("src"))["id"].alias("into"))
+        step = step.checkpoint(eager=True)
         merged = (merged.join(step.withColumnRenamed("src", "root"), "root", "left")
                   .select("id", F.coalesce("into", "root").alias("root")))
+        if last:
+            break
         left = (left.join(step, "src").select(F.col("into").alias("new_src"), F.col("dst").alias("src"))
-                .join(step, "src").select(F.col("new_src").alias("src"), F.col("into").alias("dst")).distinct().checkpoint(eager=True))
+                .join(step, "src").select(F.col("new_src").alias("src"), F.col("into").alias("dst"))
+                .where("src <> dst").distinct().checkpoint(eager=True))
         rounds += 1
     merged = merged.checkpoint(eager=True)  # both sides of the join below read it: plan it once
     names = merged.groupBy("root").agg(F.min("id").alias("group_id"))
