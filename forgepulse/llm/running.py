@@ -1,4 +1,4 @@
-"""Running totals over groups of any size, without a one-task window."""
+"""Running totals and joins by key over groups of any size, without one task for a group."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 #: Every group is cut into so many buckets, each summed and sorted on its own.
 BUCKETS = 1024
+#: A table with one row for each key is sent to all tasks up to this size.
+BROADCAST_BYTES = 8 << 20
+#: Beyond it, the rows of one key are dealt over so many tasks.
+SPREAD = 64
 
 
 def uniform(*parts: Column) -> Column:
@@ -30,3 +34,17 @@ def running_total(rows: DataFrame, group: str, bucket: Column, order: list[Colum
     return (rows.join(before, [group, "bucket"])
             .withColumn(name, F.col("bucket_start") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
             .drop("bucket", "bucket_start"))
+
+
+def join_by_key(rows: DataFrame, keyed: DataFrame, key: str, by: Column) -> DataFrame:
+    """Join ``rows`` with ``keyed``, which has one row of a few numbers for each ``key``.
+
+    ``keyed`` is measured first, so it should be stored.  If it is too large to
+    send to all tasks, it is copied ``SPREAD`` times and the rows of one key are
+    dealt among the copies by a hash of ``by``.
+    """
+    size = keyed.agg(F.sum(F.octet_length(key) + 64)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(keyed), key)
+    copies = keyed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int")).join(copies, [key, "part"]).drop("part")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgepulse.llm.running import BUCKETS, running_total, uniform
+from forgepulse.llm.running import BUCKETS, join_by_key, running_total, uniform
 from forgepulse.llm.words import WORD_PATTERN
 from forgepulse.session import checkpoint_root, table_path
 
@@ -81,12 +81,13 @@ def plan_mix(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     plan = targets(sizes).select("source_key", "source_size", "target",
                                  F.coalesce(F.floor(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size"))), F.lit(0)).alias("epochs"))
+    plan = plan.checkpoint(eager=True)
     bucket = F.least(F.lit(BUCKETS - 1), F.floor(BUCKETS * (1 - F.exp(-F.col("draw")))))
     drawn = running_total(rows.select("source_key", "draw", "size"), "source_key", bucket, [F.col("draw")], "size", "before")
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    taken = (drawn.join(plan, "source_key").where((rest > 0) & (F.col("before") + F.col("size") / 2 <= rest))
+    taken = (join_by_key(drawn, plan, "source_key", F.col("draw")).where((rest > 0) & (F.col("before") + F.col("size") / 2 <= rest))
              .groupBy("source_key").agg(F.max("draw").alias("cut_off")))
-    return plan.join(taken, "source_key", "left")
+    return plan.join(taken, "source_key", "left").checkpoint(eager=True)
 
 
 def copies(draw: Column) -> Column:
@@ -98,18 +99,18 @@ def mix_counts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Words that the mix takes of every document, with its source's target."""
     checkpoint_root(spark)
     rows = measured(docs).checkpoint(eager=True)
-    return rows.join(plan_mix(rows), "source_key").select(
+    return join_by_key(rows, plan_mix(rows), "source_key", F.col("draw")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("draw"))).alias("taken"))
 
 
 def apply_mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with all columns, each row repeated as often as the mix takes it."""
     checkpoint_root(spark)
-    plan = plan_mix(measured(docs).checkpoint(eager=True)).checkpoint(eager=True)
+    plan = plan_mix(measured(docs).checkpoint(eager=True))
     packed = docs.select(F.struct("*").alias("doc"), source_key(docs["source"]).alias("source_key"),
                          draw_key(docs["doc_id"], docs["text"]).alias("draw"))
     times = F.array_repeat(F.lit(0), copies(F.col("draw")).cast("int"))
-    return packed.join(plan, "source_key").select("doc", F.explode(times)).select("doc.*")
+    return join_by_key(packed, plan, "source_key", F.col("draw")).select("doc", F.explode(times)).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from forgepulse.llm import hash_tree, ngram_trie, sequence_packing, source_mix, web_archive
+from forgepulse.llm import hash_tree, ngram_trie, running, sequence_packing, source_mix, web_archive
 from forgepulse.llm.succinct import Monotone
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,6 +80,12 @@ def test_mix_on_odd_rows(spark, odd_docs, no_docs):
     assert source_mix.mix_counts(spark, no_docs).count() == source_mix.apply_mix(spark, no_docs).count() == 0
 
 
+def test_mix_is_the_same_without_a_broadcast(spark, odd_docs, monkeypatch):
+    want = sorted(map(tuple, source_mix.mix_counts(spark, odd_docs).collect()))
+    monkeypatch.setattr(running, "BROADCAST_BYTES", 0)
+    assert sorted(map(tuple, source_mix.mix_counts(spark, odd_docs).collect())) == want
+
+
 def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = source_mix.mix_sources(spark, root).collect()
