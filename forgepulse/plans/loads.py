@@ -90,6 +90,18 @@ def _merged_records(incoming: DataFrame, cursors: DataFrame) -> DataFrame:
     return j.withColumn("_skipped", F.coalesce(ts < F.col("cursor_before"), F.lit(False)))
 
 
+def merge_records(existing: DataFrame, incoming: DataFrame, cols: list[str]) -> DataFrame:
+    """``existing`` with the incoming records, the newest row of each id."""
+    candidates = (existing.select(*cols, F.lit(0).alias("_incoming"), F.lit(None).cast("timestamp").alias("_fetched"),
+                                  F.lit(None).cast("int").alias("_pos"))
+                  .unionByName(incoming.select(*cols, F.lit(1).alias("_incoming"), F.col("fetched_at").alias("_fetched"),
+                                               F.col("position").cast("int").alias("_pos"))))
+    rank = F.struct(to_ts("updated_at").alias("u"), F.col("_incoming"), F.col("_fetched"), F.col("_pos"))
+    return (candidates.groupBy("id")
+            .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c != "id"]), rank).alias("r"))
+            .select("id", *[F.col("r." + c).alias(c) for c in cols if c != "id"]))
+
+
 def merge_loads(existing_raw: DataFrame, pages: DataFrame, resource: str) -> tuple[DataFrame, DataFrame]:
     """The table after applying every load, and the per-load audit."""
     cols = TABLES[resource].fieldNames()
@@ -103,14 +115,7 @@ def merge_loads(existing_raw: DataFrame, pages: DataFrame, resource: str) -> tup
     marked = _merged_records(incoming, cursors)
     merged = marked.where(~F.col("_skipped"))
 
-    candidates = (existing.select(*cols, F.lit(0).alias("_incoming"), F.lit(None).cast("timestamp").alias("_fetched"),
-                                  F.lit(None).cast("int").alias("_pos"))
-                  .unionByName(merged.select(*cols, F.lit(1).alias("_incoming"), F.col("fetched_at").alias("_fetched"),
-                                             F.col("position").cast("int").alias("_pos"))))
-    rank = F.struct(to_ts("updated_at").alias("u"), F.col("_incoming"), F.col("_fetched"), F.col("_pos"))
-    table = (candidates.groupBy("id")
-             .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c != "id"]), rank).alias("r"))
-             .select("id", *[F.col("r." + c).alias(c) for c in cols if c != "id"]))
+    table = merge_records(existing, merged, cols)
 
     known = existing.select("id").distinct().withColumn("_known", F.lit(True))
     first_load = merged.groupBy("id").agg(F.min("load_id").alias("_first_load"))
