@@ -7,7 +7,8 @@ group is packed alone: longest first, each piece into the first sequence with
 room.  A tournament tree over the sequences, whose nodes hold the most room
 below them, finds that sequence in a logarithmic number of steps.
 
-Defined results for odd rows: a null or empty text is the end id alone;
+Defined results for odd rows: a null or empty text is the end id alone; an
+``<|endoftext|>`` in a text is the one id the vocabulary has for it;
 repeated rows are packed each; an empty table gives an empty result.
 """
 
@@ -33,6 +34,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 4096
 RANKS = "byte_bpe_50k.tiktoken"
+SPECIAL = {"<|endoftext|>": 50256}
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -40,10 +42,10 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens
 
 @lru_cache(1)
 def encoding(folder: str) -> tiktoken.Encoding:
-    """The byte-level BPE of 50,257 ids, without special tokens."""
+    """The byte-level BPE of 50,257 ids, the last of them for the marker between texts."""
     with open(os.path.join(folder, RANKS), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def cut(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -54,7 +56,7 @@ def cut(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS) ->
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encode(text or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(text or "", allowed_special="all"), END_ID).astype("<u4")
                 for at in range(0, len(ids), capacity):
                     piece = ids[at:at + capacity]
                     rows.append((doc_id, at, len(piece), zlib.crc32(piece), len(ids)))

@@ -111,7 +111,6 @@ def test_first_fit_decreasing_matches_a_plain_search():
 def test_packing_on_odd_rows(spark, odd_docs, no_docs):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rows = sequence_packing.pack(spark, odd_docs, folder).collect()
     pieces, sequences = Counter(), defaultdict(list)
     for r in rows:
