@@ -139,13 +139,18 @@ def shared_ngrams(a: np.ndarray, a_row: np.ndarray, n: int, b: np.ndarray, b_row
     return out
 
 
-def link_block(ids: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], side: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def link_block(ids: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], side: np.ndarray, across: bool,
+               similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of every text and the smallest id it is tied to.
 
-    With both sides present, only pairs across them are compared.
+    With ``across``, only pairs across the two sides are compared, and there
+    are none if a side is empty.
     """
-    parts = [np.flatnonzero(side == s) for s in (0, 1)]
-    a, b = parts if len(parts[1]) else (parts[0], parts[0])
+    a = b = np.arange(len(ids))
+    if across:
+        a, b = (np.flatnonzero(side == s) for s in (0, 1))
+        if not len(a) or not len(b):
+            return np.zeros(len(ids), np.int64), ids.copy()
     size = np.array([len(s) for s in sets])
     flat = lambda own: (np.concatenate([sets[i] for i in own]), np.repeat(np.arange(len(own)), size[own]))
     shared = shared_ngrams(*flat(a), len(a), *flat(b), len(b))
@@ -222,12 +227,13 @@ def _linker(similarity: float):
         ids = table.column("text_id").to_numpy()
         table = table.filter(pa.array(np.append(True, ids[1:] != ids[:-1]))).combine_chunks()
         ids, group, copies, side = (table.column(c).to_numpy() for c in ("text_id", "candidates", "copies", "side"))
+        across = table.column("low")[0] != table.column("high")[0]
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("ngrams")]
         links, roots = np.zeros(len(ids), np.int64), ids.copy()
         edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
         for a, b in zip(edges, edges[1:]):
             if b - a > 1:
-                links[a:b], roots[a:b] = link_block(ids[a:b], copies[a:b], sets[a:b], side[a:b], similarity)
+                links[a:b], roots[a:b] = link_block(ids[a:b], copies[a:b], sets[a:b], side[a:b], across, similarity)
         return pa.table({"text_id": ids, "split": table.column("split"), "links": links, "root": roots})
 
     return link

@@ -72,3 +72,13 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     rows = [(i, " ".join(base[:i] + [f"other{i}"] + base[i + 1:])) for i in range(5, 45)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert Counter(tuple(r) for r in near_copies.near_copies(spark, docs).collect()) == plain_links(rows)
+
+
+def test_few_long_texts_leave_blocks_empty(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_NGRAMS", 96)
+    rows = []
+    for group in range(12):
+        base = [f"w{group}x{i}" for i in range(100)]
+        rows += [(3 * group + i, " ".join(base[:30 * i] + ["other"] + base[30 * i + 1:])) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(tuple(r) for r in near_copies.near_copies(spark, docs).collect()) == plain_links(rows)
