@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.llm.shared_files import new_folder
 from forgepulse.llm.words import Texts, mix, slices
 from forgepulse.operators.graph import connected_components
 from forgepulse.session import checkpoint_root, table_path
@@ -240,10 +241,18 @@ def _linker(similarity: float):
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with all columns, one document of each class; rows that repeat one id stay or go together."""
-    kept = near_copies(spark, docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
-    packed = docs.select(F.struct("*").alias("doc"), docs["doc_id"].cast("long").alias("own_id"))
-    return packed.join(kept, F.col("own_id") == F.col("kept_id"), "left_semi").select("doc.*")
+    """``docs`` with all columns, one row of each class: the one with the smallest id, or any if none has an id.
+
+    Classes are found by stored row numbers, so ids may be null or shared.
+    """
+    numbered = docs.select(F.struct("*").alias("doc"), docs["doc_id"].cast("long").alias("own_id"), F.monotonically_increasing_id().alias("row"))
+    folder = new_folder(spark, "numbered")
+    numbered.write.parquet(folder)
+    rows = spark.read.schema(numbered.schema).parquet(folder)
+    classes = near_copies(spark, rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "class_id")
+    first = F.min(F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id", "row")).alias("first")
+    kept = classes.join(rows.select("row", "own_id"), "row").groupBy("class_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -82,3 +82,11 @@ def test_few_long_texts_leave_blocks_empty(spark, monkeypatch):
         rows += [(3 * group + i, " ".join(base[:30 * i] + ["other"] + base[30 * i + 1:])) for i in range(3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert Counter(tuple(r) for r in near_copies.near_copies(spark, docs).collect()) == plain_links(rows)
+
+
+def test_dropping_near_copies_needs_no_ids(spark):
+    base = [f"w{i}" for i in range(90)]
+    near = " ".join(["other"] + base[1:])
+    rows = [(None, "a text of its own"), (None, "one more text of its own"), (5, " ".join(base)), (7, near), (7, "shares its id with a near copy"), (None, near)]
+    kept = near_copies.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[1], rows[2], rows[4]])
