@@ -3,11 +3,13 @@
 Markup is stripped first: scripts, styles, comments and the parts of a page
 that are never its article (menus, headers, footers, sidebars, notices,
 adverts, forms, reader comments) go, and each remaining block becomes one line.
-Where a page marks its article, only that part is looked at.  Text lengths are
-then summed over sliding windows of ``WINDOW`` lines.  The text surges where
-a window first holds ``SURGE`` characters outside links and dives where a
-window has next to none and no sentence ends; the lines between are the main
-text.
+
+Text lengths are then summed over sliding windows of ``WINDOW`` lines.  The text
+surges where a window first holds ``SURGE`` characters outside links and dives
+where a window has next to none and no sentence ends; the lines between are the
+main text.  Where a page marks an article that holds most of its text, text in
+it weighs ``WEIGHT`` times as much and text around it as much less, no window
+reaches over its edge, and short lines that lead up to a surge in it stay.
 
 Defined results for odd rows: null or empty html gives an empty text and so
 does a page without text; repeated rows each get their text; an empty table
@@ -17,6 +19,7 @@ gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -30,10 +33,11 @@ from forgepulse.session import table_path
 WINDOW = 3
 SURGE = 80
 DIVE = 20
+WEIGHT = 4
 SENTENCE_ENDS = ".!?…\"'”»"
 
 #: Elements whose content is never main text.
-NEVER = frozenset("script style noscript template head title nav header footer aside form button select textarea "
+NEVER = frozenset("script style noscript template head title nav header footer aside button select textarea "
                   "option svg math canvas iframe object dialog menu audio video".split())
 #: Elements whose content is not markup, up to their own end tag.
 RAW = frozenset("script style textarea title noscript iframe template".split())
@@ -50,11 +54,16 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def blocks(html: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links, inside a marked article) of every line."""
+def blocks(html: str) -> tuple[list[tuple[str, int, int, int]], list[int], list[int]]:
+    """(text, characters outside links, article, aside) of every line, the aside around each aside and the aside around each article.
+
+    Articles and asides are numbered from 1 as they start; 0 is none.
+    """
     out, line = [], []
     at = free = article = links = 0
     skip, depth = "", 0
+    around, home = [0], [0]
+    asides, level, starts = [], Counter(), defaultdict(list)
 
     def add(text: str) -> None:
         nonlocal free
@@ -63,14 +72,23 @@ def blocks(html: str) -> list[tuple[str, int, bool]]:
             if not links:
                 free += len(text)
 
+    def aside() -> int:
+        return asides[-1][2] if asides else 0
+
     def end() -> None:
         nonlocal free
         if line:
             if text := " ".join("".join(line).split()):
-                out.append((text, min(free, len(text)), article > 0))
+                out.append((text, min(free, len(text)), len(home) - 1 if article else 0, aside()))
             line.clear()
         free = 0
 
+    def leave(name: str) -> None:
+        first = starts[name][-1]
+        for inner, *_ in asides[first:]:
+            starts[inner].pop()
+        del asides[first:]
+
     while tag := _TAG.search(html, at):
         add(html[at:tag.start()])
         at = tag.end()
@@ -86,14 +104,9 @@ def blocks(html: str) -> list[tuple[str, int, bool]]:
             continue
         if skip:
             if name == skip:
-                depth += -1 if closes else name not in VOID
-            elif skip == "p" and name not in INLINE:
-                depth = 0
-            if depth > 0:
-                continue
-            closed, skip = skip == name and closes, ""
-            if closed:
-                continue
+                depth += -1 if closes else 1
+                skip = skip if depth else ""
+            continue
         if name == "br":
             add(" ")
         elif name == "a":
@@ -102,38 +115,71 @@ def blocks(html: str) -> list[tuple[str, int, bool]]:
             continue
         end()
         links = 0
+        if starts["p"]:
+            leave("p")
         if closes:
             article -= name in ("article", "main") and article > 0
-        elif name in NEVER or marks and name not in ("html", "body", "article", "main") and any(ASIDE.search(a or b or c) for a, b, c in _MARKS.findall(marks)):
-            if name not in VOID:
-                skip, depth = name, 1
-        else:
-            article += name in ("article", "main")
+            level[name] -= 1
+            while starts[name] and asides[starts[name][-1]][1] > level[name]:
+                leave(name)
+        elif name in NEVER:
+            skip, depth = name, 1
+        elif name not in VOID:
+            level[name] += 1
+            if name in ("article", "main"):
+                if not article:
+                    home.append(aside())
+                article += 1
+            elif name == "form" or marks and name not in ("html", "body") and any(ASIDE.search(a or b or c) for a, b, c in _MARKS.findall(marks)):
+                around.append(aside())
+                starts[name].append(len(asides))
+                asides.append((name, level[name], len(around) - 1))
     add(html[at:])
     end()
-    return out
+    return out, around, home
+
+
+def page_lines(html: str) -> list[tuple[str, int, int]]:
+    """(text, characters outside links, article) of the lines that may be main text; only the longest article keeps its mark, as 1."""
+    lines, around, home = blocks(html)
+    marked, held = Counter(), [0] * len(around)
+    for _, free, mark, aside in lines:
+        held[aside] += free
+        if mark:
+            marked[mark] += free
+    for aside in range(len(around) - 1, 0, -1):
+        held[around[aside]] += held[aside]
+    article = max(marked, key=marked.get, default=0)
+    kept = {0}
+    return [(text, free, int(mark == article > 0)) for text, free, mark, aside in lines if aside in kept]
 
 
 def main_text(html: str | None) -> str:
     """The lines between the surge and the dive of the text, joined by line feeds."""
-    lines = blocks(html or "")
-    if any(marked for *_, marked in lines):
-        return "\n".join(text for text, _, marked in lines if marked)
-    free = [n for _, n, _ in lines]
-    sums = [sum(free[i:i + WINDOW]) for i in range(len(free))]
+    lines = page_lines(html or "")
+    article = [mark for *_, mark in lines]
+    size = [free for _, free, _ in lines]
+    if 2 * sum(n for n, mark in zip(size, article) if mark) > sum(size):
+        size = [len(text) + (WEIGHT - 1) * free if mark else free / WEIGHT for text, free, mark in lines]
+    else:
+        article = [0] * len(lines)
+    sums = [sum(n for n, mark in zip(size[i:i + WINDOW], article[i:i + WINDOW]) if mark == article[i]) for i in range(len(lines))]
     surge = min(SURGE, max(sums, default=0))
-    kept, i = [], 0
+    kept, i, after = [], 0, 0
     while i < len(lines):
-        if sums[i] < max(surge, 1) or not free[i]:
+        if sums[i] < surge or not size[i]:
             i += 1
             continue
-        last = i
-        while last + 1 < len(lines) and (sums[last + 1] >= DIVE or free[last + 1] and lines[last + 1][0][-1] in SENTENCE_ENDS):
+        first = last = i
+        while first > after and article[first - 1] and article[i] and sums[first - 1] >= DIVE:
+            first -= 1
+        while (last + 1 < len(lines) and article[last + 1] == article[i]
+               and (sums[last + 1] >= DIVE or size[last + 1] and lines[last + 1][0][-1] in SENTENCE_ENDS)):
             last += 1
-        while free[last] == 0:
+        while not size[last]:
             last -= 1
-        kept += [text for text, _, _ in lines[i:last + 1]]
-        i = last + 1
+        kept += [text for text, *_ in lines[first:last + 1]]
+        i = after = last + 1
     return "\n".join(kept)
 
 

@@ -123,6 +123,30 @@ def test_unmarked_page_is_cut_at_surge_and_dive():
     assert text.split("\n") == [f"{'word ' * 30}{i}" for i in range(4)] + ["End."]
 
 
+LONG = "\n".join(f"{'word ' * 30}{i}." for i in range(4))
+PARAGRAPHS = "".join(f"<p>{line}</p>" for line in LONG.split("\n"))
+
+
+def test_teasers_marked_as_articles_do_not_replace_the_text():
+    teasers = "".join(f"<article><a href=/{i}>Teaser {i}</a></article>" for i in range(3))
+    assert page_text.main_text(f"<body><div>{PARAGRAPHS}</div>{teasers}</body>") == LONG
+
+
+def test_short_lines_that_open_an_article_are_kept():
+    assert page_text.main_text(f"<article><h1>Tea.</h1><p>Tea.</p><p>On tea.</p>{PARAGRAPHS}</article>") == f"Tea.\nTea.\nOn tea.\n{LONG}"
+
+
+def test_text_around_a_marked_article_must_surge_by_itself():
+    more = "".join(f"<p>{'more ' * 70}{i}.</p>" for i in range(2))
+    page = "<body><p>Short line before.</p><article>" + PARAGRAPHS + "</article><p>Short line after.</p>{}</body>"
+    assert page_text.main_text(page.format("")) == LONG
+    assert page_text.main_text(page.format("<hr>" + more)).split("\n")[-1] == "more " * 70 + "1."
+
+
+def test_long_comments_do_not_replace_the_article():
+    assert page_text.main_text(f"<article>{PARAGRAPHS}</article><div id='comments'>{'<p>' + 'reply ' * 900 + '</p>'}</div>") == LONG
+
+
 @pytest.mark.parametrize("html", [None, "", "<p", "<script>never closed", "</p></div>", "<!-- open", "<p class='ad'>x"])
 def test_pages_without_text(html):
     assert page_text.main_text(html) == ""
