@@ -3,6 +3,8 @@
 Markup is stripped first: scripts, styles, comments and the parts of a page
 that are never its article (menus, headers, footers, sidebars, notices,
 adverts, forms, reader comments) go, and each remaining block becomes one line.
+A form, or a part that only its class, id or role names as no article, stays if
+it contains the article, or most of the text of a page that marks none.
 
 Text lengths are then summed over sliding windows of ``WINDOW`` lines.  The text
 surges where a window first holds ``SURGE`` characters outside links and dives
@@ -45,10 +47,12 @@ RAW = frozenset("script style textarea title noscript iframe template".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in an element's class, id or role that mark it as no part of the article.
-ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|sidebar|side|menu|nav|"
-                   r"navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|disqus|replies|share|sharing|social|related|recommended|"
-                   r"newsletter|subscribe|subscription|signup|login|search|pagination|pager|complementary|contentinfo)(?:$|[\s_-])", re.I)
+_ASIDE = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notices?|popup|modal|sidebar|side|menu|nav|"
+          r"navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|disqus|replies|share|sharing|social|related|recommended|"
+          r"newsletter|subscribe|subscription|signup|login|search|pagination|pager|complementary|contentinfo)")
+_PART = r"(?:site|page|top|bottom|box|bar|lists?|links|buttons|icons|posts|articles|stories|form|block|section|area|wrapper|container|widget|slot|unit)"
+#: Names in an element's class, id or role that mark it as no part of the article; each part of such a name must be known.
+ASIDE = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PART}))*(?!\S)", re.I)
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -150,7 +154,12 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
     for aside in range(len(around) - 1, 0, -1):
         held[around[aside]] += held[aside]
     article = max(marked, key=marked.get, default=0)
-    kept = {0}
+    kept, aside = {0}, home[article]
+    while aside:
+        kept.add(aside)
+        aside = around[aside]
+    if marked[article] < SURGE:
+        kept |= {i for i in range(1, len(around)) if held[i] >= SURGE and 2 * held[i] > held[0]}
     return [(text, free, int(mark == article > 0)) for text, free, mark, aside in lines if aside in kept]
 
 

@@ -143,6 +143,14 @@ def test_text_around_a_marked_article_must_surge_by_itself():
     assert page_text.main_text(page.format("<hr>" + more)).split("\n")[-1] == "more " * 70 + "1."
 
 
+@pytest.mark.parametrize("name", ["site-content no-sidebar", "has-sidebar", "header-fixed", "comments-open", "sidebar", "page-header"])
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<div>{}</div>"])
+def test_wrappers_of_the_text_are_kept(name, inner):
+    page = f"<body><div class='{name}'>{inner.format(PARAGRAPHS)}<div class='ad'><div>Buy</div> now.</div></div><div class='site-footer'>Us.</div></body>"
+    assert page_text.main_text(page) == LONG
+    assert page_text.main_text(f"<form>{page}</form>") == LONG
+
+
 def test_long_comments_do_not_replace_the_article():
     assert page_text.main_text(f"<article>{PARAGRAPHS}</article><div id='comments'>{'<p>' + 'reply ' * 900 + '</p>'}</div>") == LONG
 
