@@ -2,10 +2,14 @@
 
 A table is replaced in full: its new version is written to a fresh folder
 under the warehouse root, and a manifest then names the folder that is
-current.  Manifests are only ever added, one small file for each publish, and
-the newest one that names a table counts.  Readers therefore always find a
-complete version, an interrupted publish changes nothing, and tables named in
-one manifest become current together.
+current.  Manifests are only ever added, each in a folder of its own, and the
+newest one that names a table counts.  Readers therefore always find a complete
+version, an interrupted publish changes nothing, tables named in one manifest
+become current together, and any number of jobs may publish at the same time.
+
+A table is announced by a manifest without a path before its first version is
+written, so an interrupted first publish is simply repeated, while versions
+that no manifest ever announced are an error.
 """
 
 from __future__ import annotations
@@ -36,16 +40,23 @@ def _base(spark: SparkSession, root: str | None) -> str:
 def write_version(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> str:
     """Write ``df`` as a new, not yet current, version of table ``name`` and
     return its folder.  Readers keep seeing the current version."""
-    path = f"{_base(spark, root)}/{name}/v={run_token()}"
+    base = _base(spark, root)
+    if not path_exists(spark, f"{base}/{name}"):
+        promote_versions(spark, {name: None}, root)
+    path = f"{base}/{name}/v={run_token()}"
     df.write.parquet(path)
     return path
 
 
-def promote_versions(spark: SparkSession, paths: dict[str, str], root: str | None = None) -> None:
-    """Make written versions the current ones of their tables, all at once."""
+def promote_versions(spark: SparkSession, paths: dict[str, str | None], root: str | None = None) -> None:
+    """Make written versions the current ones of their tables, all at once.
+
+    Spark keeps unfinished files in one folder below the target and deletes it
+    when a write ends, so writes at the same time need targets of their own.
+    """
     token = run_token()
     rows = [(name, path, token) for name, path in paths.items()]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{_base(spark, root)}/{MANIFESTS}")
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{_base(spark, root)}/{MANIFESTS}/{token}")
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
@@ -58,15 +69,16 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str | Non
 
 def find_table_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     """Folder of the current version of a table, or None if it was never
-    published.  Stored versions without a manifest are an error: treating the
-    table as new would lose them."""
+    published.  Stored versions that no manifest announces are an error:
+    treating the table as new would lose them."""
     base = _base(spark, root)
-    found = None
+    found, known = None, 0
     if path_exists(spark, f"{base}/{MANIFESTS}"):
-        manifests = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{base}/{MANIFESTS}")
-        found = manifests.where(F.col("name") == F.lit(name)).agg(F.max_by("path", "published")).first()[0]
-    if found is None and path_exists(spark, f"{base}/{name}"):
-        raise LostManifest(f"{base}/{name} holds versions but no manifest names a current one")
+        manifests = spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/{MANIFESTS}")
+        newest = F.max_by("path", F.when(F.col("path").isNotNull(), F.col("published")))
+        found, known = manifests.where(F.col("name") == F.lit(name)).agg(newest, F.count(F.lit(1))).first()
+    if not known and path_exists(spark, f"{base}/{name}"):
+        raise LostManifest(f"{base}/{name} holds versions but no manifest announces the table")
     return found
 
 
