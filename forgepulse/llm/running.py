@@ -36,6 +36,25 @@ def running_total(rows: DataFrame, group: str, bucket: Column, order: list[Colum
             .drop("bucket", "bucket_start"))
 
 
+def running(rows: DataFrame, group: str, chunk: str, order: list[Column], totals: dict) -> DataFrame:
+    """Add, for each name of ``totals``, a sum or xor over the rows before each row in its group.
+
+    ``totals`` maps names to (``F.sum`` or ``F.bit_xor``, column of longs).
+    Rows are ordered by ``chunk`` and within it by ``order``; only a chunk of
+    one group is ever sorted in one task.  Neither column may be null.
+    """
+    earlier = Window.partitionBy(group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0).cast("long")
+    chunks = rows.groupBy(group, chunk).agg(*[total(column).alias(name) for name, (total, column) in totals.items()])
+    chunks = chunks.select(group, chunk, *[F.coalesce(total(name).over(earlier), none).alias(f"{name}_start") for name, (total, _) in totals.items()])
+    rows = rows.join(chunks, [group, chunk])
+    for name, (total, column) in totals.items():
+        start, own = F.col(f"{name}_start"), F.coalesce(total(column).over(inside), none)
+        rows = rows.withColumn(name, start + own if total is F.sum else start.bitwiseXOR(own)).drop(f"{name}_start")
+    return rows
+
+
 def join_by_key(rows: DataFrame, keyed: DataFrame, key: str, by: Column) -> DataFrame:
     """Join ``rows`` with ``keyed``, which has one row of a few numbers for each ``key``.
 
