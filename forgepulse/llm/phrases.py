@@ -40,13 +40,14 @@ COVERED_PERCENT = 50
 TOP = 2000
 UNKNOWN = "und"
 #: Words whose counts a task combines before it sends them on.
-BATCH_WORDS = 1_500_000
+BATCH_WORDS = 600_000
+#: Rows that a task hands over at once.
+BATCH_ROWS = 1 << 16
 #: Words for each sorted part of the count stream.
 PART_WORDS = 6_000_000
 
 _BREAK = byte_set(".,;:!?\n\v\f\r")
 _OUTSIDE = _BREAK | byte_set(" \t")
-_TIMES = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Pieces(Texts):
@@ -87,7 +88,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(ids, kind="stable")
         first = np.flatnonzero(np.append(True, ids[order][1:] != ids[order][:-1]))
         total = np.add.reduceat(rows.column("n").to_numpy()[order], first)
-        yield from rows.take(order[first]).set_column(3, "n", pa.array(total)).combine_chunks().to_batches()
+        yield from rows.take(order[first]).set_column(3, "n", pa.array(total)).combine_chunks().to_batches(BATCH_ROWS)
 
     parts, n = [], 0
     for batch in slices(batches, "text"):
@@ -106,11 +107,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct runs of a word and the two after it, 0 where its piece has ended."""
-    def merged(parts: list[np.ndarray]) -> pa.RecordBatch:
-        a, b, c = np.concatenate(parts, 1)
-        _, first, total = np.unique(mix(mix(a * _TIMES + b) * _TIMES + c), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(x[first].view(np.int64)) for x in (a, b, c)] + [pa.array(total.astype(np.int64))], ["a", "b", "c", "n"])
+    """Distinct runs of a word and the two after it, 0 where its piece has ended.
+
+    They leave in prefix order, in which neighbours are alike and compress well.
+    """
+    def merged(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys = np.concatenate(parts, 1).view(np.int64)
+        keys = keys[:, np.lexsort(keys[::-1])]
+        first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0)))
+        total = np.diff(np.append(first, keys.shape[1]))
+        yield from pa.table(dict(zip("abcn", (*keys[:, first], total)))).to_batches(BATCH_ROWS)
 
     parts, n = [], 0
     for batch in slices(batches, "text"):
@@ -121,10 +127,10 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         parts.append(np.stack([ids[:-1], ids[1:], third])[:, pieces.joined])
         n += parts[-1].shape[1]
         if n >= BATCH_WORDS:
-            yield merged(parts)
+            yield from merged(parts)
             parts, n = [], 0
     if n:
-        yield merged(parts)
+        yield from merged(parts)
 
 
 def _add_up(least: int):
