@@ -14,8 +14,9 @@ that no manifest ever announced are an error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgepulse.session import run_token, warehouse_root
 
@@ -90,6 +91,35 @@ def current_table_path(spark: SparkSession, name: str, root: str | None = None)
     return path
 
 
+def write_days(spark: SparkSession, df: DataFrame, name: str, day: Column, order: list[str], root: str | None = None) -> dict[str, str]:
+    """Write ``df`` as not yet current days of table ``name``: one folder a day,
+    its files sorted by ``order`` and covering ranges that don't overlap.
+
+    The result goes to :func:`promote_versions`, which replaces each of these
+    days whole and leaves the others alone.
+    """
+    path = f"{_base(spark, root)}/{name}/v={run_token()}"
+    rows = df.withColumn("_day", day).repartitionByRange("_day", *order).sortWithinPartitions("_day", *order)
+    rows.write.partitionBy("_day").parquet(path)
+    days = spark.read.schema("_day date").parquet(path).distinct().collect()  # one row a day
+    return {f"{name}/{r[0]}": f"{path}/_day={r[0]}" for r in days}
+
+
+def current_parts(spark: SparkSession, name: str, root: str | None = None) -> dict[str, str]:
+    """Folders of the current parts of table ``name`` by part, such as its days."""
+    base = _base(spark, root)
+    if not path_exists(spark, f"{base}/{MANIFESTS}"):
+        return {}
+    manifests = spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/{MANIFESTS}")
+    newest = manifests.where(F.col("name").startswith(f"{name}/")).groupBy("name").agg(F.max_by("path", "published").alias("path"))
+    return {r["name"].removeprefix(f"{name}/"): r["path"] for r in newest.where("path is not null").collect()}  # one row a part
+
+
+def read_parts(spark: SparkSession, parts: list[str], schema: StructType | str) -> DataFrame:
+    """Rows of the given part folders; no other file is listed or opened."""
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+
+
 def append_partition(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df`` of a partitioned table;
     other dates stay as they are (dynamic partition overwrite)."""
