@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from forgepulse.functions.exprs import (
     DEFAULT_AS_OF, as_of_lit, calendar_days, count_when, month_start, round_half_up, safe_ratio, to_ts,
 )
+from forgepulse.operators.reach import count_reaching
 from forgepulse.plans.staging import latest_version, stage_issues, stage_pull_requests, stage_repos
 from forgepulse.sinks.tables import publish_table
 from forgepulse.sources.tables import read_table
@@ -175,6 +176,15 @@ def dependency_risk(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS
     )
 
 
+def dependency_blast_radius(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """For each dependency at risk, how many projects rely on it directly and
+    how many do so at all, through dependencies of their dependencies."""
+    declared = read_table(spark, root, "repo_dependencies").select(F.col("project_full_name").alias("src"), F.col("dependency_full_name").alias("dst"))
+    at_risk = dependency_risk(spark, root, as_of).where("at_risk").select(F.col("dependency_full_name").alias("id"))
+    return count_reaching(spark, declared, at_risk).where("direct > 0").select(
+        F.col("id").alias("dependency_full_name"), F.col("direct").alias("direct_dependents"), F.col("everyone").alias("all_dependents"))
+
+
 def repos_by_topic(spark: SparkSession, root: str, topics: tuple[str, ...] = DEFAULT_TOPICS) -> DataFrame:
     """Repositories carrying any of ``topics``, with the topics that matched.
 
@@ -274,6 +284,15 @@ SELECT *, known AND coalesce(days_since_last_push >= 90, true) AS quiet,
 FROM j
 """
 
+DEPENDENCY_BLAST_RADIUS_SQL = f"""
+WITH RECURSIVE risk AS (SELECT DISTINCT dependency_full_name AS d FROM ({DEPENDENCY_RISK_SQL}) WHERE at_risk),
+e AS (SELECT DISTINCT project_full_name AS p, dependency_full_name AS d FROM repo_dependencies WHERE project_full_name <> dependency_full_name),
+r(d, p) AS (SELECT e.d, e.p FROM e JOIN risk USING (d) UNION SELECT r.d, e.p FROM r JOIN e ON e.d = r.p)
+SELECT d AS dependency_full_name, (SELECT count(*) FROM e WHERE e.d = r.d) AS direct_dependents,
+       count(*) FILTER (WHERE p <> d) AS all_dependents
+FROM r GROUP BY d
+"""
+
 REPOS_BY_TOPIC_SQL = """
 SELECT id, full_name, m AS matched_topics, CAST(len(m) AS INTEGER) AS topic_count
 FROM (SELECT id, full_name,
