@@ -8,10 +8,12 @@ it contains the article, or most of the text of a page that marks none.
 
 Text lengths are then summed over sliding windows of ``WINDOW`` lines.  The text
 surges where a window first holds ``SURGE`` characters outside links and dives
-where a window has next to none and no sentence ends; the lines between are the
-main text.  Where a page marks an article that holds most of its text, text in
-it weighs ``WEIGHT`` times as much and text around it as much less, no window
-reaches over its edge, and short lines that lead up to a surge in it stay.
+where a window has next to none and no sentence ends.  The main text reaches
+from the first surge to the last dive; lists, tables, links and short lines in
+between belong to it.  Where a page marks an article that holds most of its
+text, all lines of the article stay.  Text in it weighs ``WEIGHT`` times as much
+and text around it as much less, no window reaches over its edge, and around it
+only what lies between a surge and its own dive is kept.
 
 Defined results for odd rows: null or empty html gives an empty text and so
 does a page without text; repeated rows each get their text; an empty table
@@ -40,12 +42,13 @@ SENTENCE_ENDS = ".!?…\"'”»"
 
 #: Elements whose content is never main text.
 NEVER = frozenset("script style noscript template head title nav header footer aside button select textarea "
-                  "option svg math canvas iframe object dialog menu audio video".split())
+                  "option svg canvas iframe object dialog menu audio video annotation annotation-xml".split())
 #: Elements whose content is not markup, up to their own end tag.
 RAW = frozenset("script style textarea title noscript iframe template".split())
 #: Elements inside a line; all others end it.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ASIDE = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notices?|popup|modal|sidebar|side|menu|nav|"
           r"navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|disqus|replies|share|sharing|social|related|recommended|"
@@ -164,7 +167,7 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
 
 
 def main_text(html: str | None) -> str:
-    """The lines between the surge and the dive of the text, joined by line feeds."""
+    """The lines between the first surge and the last dive of the text, joined by line feeds."""
     lines = page_lines(html or "")
     article = [mark for *_, mark in lines]
     size = [free for _, free, _ in lines]
@@ -174,22 +177,24 @@ def main_text(html: str | None) -> str:
         article = [0] * len(lines)
     sums = [sum(n for n, mark in zip(size[i:i + WINDOW], article[i:i + WINDOW]) if mark == article[i]) for i in range(len(lines))]
     surge = min(SURGE, max(sums, default=0))
-    kept, i, after = [], 0, 0
+    kept, i = set(), 0
     while i < len(lines):
         if sums[i] < surge or not size[i]:
             i += 1
             continue
-        first = last = i
-        while first > after and article[first - 1] and article[i] and sums[first - 1] >= DIVE:
-            first -= 1
+        last = i
         while (last + 1 < len(lines) and article[last + 1] == article[i]
                and (sums[last + 1] >= DIVE or size[last + 1] and lines[last + 1][0][-1] in SENTENCE_ENDS)):
             last += 1
         while not size[last]:
             last -= 1
-        kept += [text for text, *_ in lines[first:last + 1]]
-        i = after = last + 1
-    return "\n".join(kept)
+        kept |= {i, last} if not any(article) else set(range(i, last + 1))
+        i = last + 1
+    if any(article):
+        kept |= {i for i, mark in enumerate(article) if mark}
+    elif kept:
+        kept = range(min(kept), max(kept) + 1)
+    return "\n".join(lines[i][0] for i in sorted(kept))
 
 
 def extract(pages: DataFrame) -> DataFrame:

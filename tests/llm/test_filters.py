@@ -151,6 +151,30 @@ def test_wrappers_of_the_text_are_kept(name, inner):
     assert page_text.main_text(f"<form>{page}</form>") == LONG
 
 
+CELLS = "".join(f"<tr><td>{i}</td><td>{i * i}</td></tr>" for i in range(8))
+NUMBERS = "\n".join(f"{i}\n{i * i}" for i in range(8))
+FIRST, LAST = PARAGRAPHS[:len(PARAGRAPHS) // 2], PARAGRAPHS[len(PARAGRAPHS) // 2:]
+UPPER, LOWER = LONG[:len(LONG) // 2], LONG[len(LONG) // 2 + 1:]
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<article><p>a</p><p>b</p><p>c</p></article>", "a\nb\nc"),
+    (f"<article>{FIRST}<table>{CELLS}</table>{LAST}</article>", f"{UPPER}\n{NUMBERS}\n{LOWER}"),
+    (f"<article><h1>Title</h1><h2>A</h2><h2>B</h2><h2>C</h2><h2>D</h2>{PARAGRAPHS}</article>", f"Title\nA\nB\nC\nD\n{LONG}"),
+    (f"<div>{FIRST}<ul><li>Milk<li>Eggs<li>Salt<li>Tea</ul>{LAST}</div>", f"{UPPER}\nMilk\nEggs\nSalt\nTea\n{LOWER}"),
+    (f"<div>{FIRST}" + "<p><a href=/>See there</a></p>" * 5 + f"{LAST}</div>", f"{UPPER}\n" + "See there\n" * 5 + LOWER),
+    (f"<article>{FIRST}<p>So <math><mi>E</mi><mo>=</mo><mi>m</mi></math> holds.</p>{LAST}</article>", f"{UPPER}\nSo E=m holds.\n{LOWER}"),
+])
+def test_nothing_within_the_text_is_lost(html, text):
+    menu = "<nav>Home</nav>" + "".join(f"<div><a href=/{i}>Item {i}</a></div>" for i in range(6))
+    assert page_text.main_text(html) == text
+    assert page_text.main_text(f"<body>{menu}{html}<div class=ad>Buy now!</div>{menu}</body>") == text
+
+
+def test_very_long_page():
+    assert page_text.main_text(f"<body><nav>Home</nav><article>{PARAGRAPHS * 5000}</article></body>") == "\n".join([LONG] * 5000)
+
+
 def test_long_comments_do_not_replace_the_article():
     assert page_text.main_text(f"<article>{PARAGRAPHS}</article><div id='comments'>{'<p>' + 'reply ' * 900 + '</p>'}</div>") == LONG
 
