@@ -91,18 +91,19 @@ def current_table_path(spark: SparkSession, name: str, root: str | None = None)
     return path
 
 
-def write_days(spark: SparkSession, df: DataFrame, name: str, day: Column, order: list[str], root: str | None = None) -> dict[str, str]:
-    """Write ``df`` as not yet current days of table ``name``: one folder a day,
-    its files sorted by ``order`` and covering ranges that don't overlap.
+def write_parts(spark: SparkSession, df: DataFrame, name: str, part: Column, order: list[str], root: str | None = None) -> dict[str, str]:
+    """Write ``df`` as not yet current parts of table ``name``, such as its
+    days or buckets: one folder a part, its files sorted by ``order`` and
+    covering ranges that don't overlap.
 
     The result goes to :func:`promote_versions`, which replaces each of these
-    days whole and leaves the others alone.
+    parts whole and leaves the others alone.
     """
     path = f"{_base(spark, root)}/{name}/v={run_token()}"
-    rows = df.withColumn("_day", day).repartitionByRange("_day", *order).sortWithinPartitions("_day", *order)
-    rows.write.partitionBy("_day").parquet(path)
-    days = spark.read.schema("_day date").parquet(path).distinct().collect()  # one row a day
-    return {f"{name}/{r[0]}": f"{path}/_day={r[0]}" for r in days}
+    rows = df.withColumn("_part", part).repartitionByRange("_part", *order).sortWithinPartitions("_part", *order)
+    rows.write.partitionBy("_part").parquet(path)
+    parts = spark.read.schema("_part string").parquet(path).distinct().collect()  # one row a part
+    return {f"{name}/{r[0]}": f"{path}/_part={r[0]}" for r in parts}
 
 
 def current_parts(spark: SparkSession, name: str, root: str | None = None) -> dict[str, str]:

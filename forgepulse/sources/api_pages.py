@@ -2,7 +2,7 @@
 
 One row of ``api_pages`` is one fetched page.  The rules that decide which
 pages count are evaluated on pages (small: at most a hundred records each)
-before any record is exploded:
+before any record is exploded, in one shuffle and with one parse of each body:
 
 * a load holding any page whose status is neither 200 nor 422 is rejected
   whole;
@@ -17,7 +17,7 @@ a declared schema, so one malformed record cannot hide the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
@@ -45,43 +45,33 @@ def page_records(body: Column) -> Column:
     """Records of a page as JSON texts: ``items`` of an object body, the
     body itself when it is an array; empty otherwise."""
     trimmed = F.ltrim(body)
-    as_array = F.from_json(body, _TEXT_LIST)
-    items = F.from_json(F.get_json_object(body, "$.items"), _TEXT_LIST)
-    return F.coalesce(
-        F.when(trimmed.startswith("["), as_array).when(trimmed.startswith("{"), items),
-        F.array().cast(_TEXT_LIST))
-
-
-def accepted_pages(pages: DataFrame) -> DataFrame:
-    """Pages whose records are read, with their records as JSON texts."""
-    bad_load = (pages.where(~F.col("status").isin(*OK_STATUSES))
-                .select("load_id").distinct())
-    once = (pages.groupBy("load_id", "scope", "page")
-            .agg(F.max_by(F.struct("resource", "status", "body", "fetched_at"), F.col("fetched_at")).alias("p"))
-            .select("load_id", "scope", "page", "p.*"))
-    with_records = (once.join(bad_load, "load_id", "left_anti")
-                    .withColumn("records", page_records(F.col("body"))).drop("body"))
-    stops = ((F.size("records") == 0) | (F.col("status") == F.lit(422))
-             | (F.col("page") > page_cap(F.col("resource"))))
-    flagged = with_records.withColumn("_is_stop", stops)
-    # First stop page per (load, scope): an aggregation that combines
-    # map-side, joined back, so a scope with very many pages is never
-    # gathered into one task's window.
-    first_stop = (flagged.where("_is_stop").groupBy("load_id", "scope")
-                  .agg(F.min("page").alias("_stop")))
-    return (flagged.join(first_stop, ["load_id", "scope"], "left")
-            .where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-            .drop("_stop", "_is_stop"))
+    array = F.when(trimmed.startswith("["), body).when(trimmed.startswith("{"), F.get_json_object(body, "$.items"))
+    return F.coalesce(F.from_json(array, _TEXT_LIST), F.array().cast(_TEXT_LIST))
+
+
+def accepted_pages(pages: DataFrame, resource: str | None = None) -> DataFrame:
+    """Pages whose records are read, with their records as JSON texts.
+
+    Pages of one load and scope meet in one task.  Those beyond the cap never
+    count, so they go first; what is left is at most the cap, times retries.
+    """
+    bad_load = pages.where(~F.col("status").isin(*OK_STATUSES)).select("load_id").distinct()
+    if resource is not None:
+        pages = pages.where(F.col("resource") == F.lit(resource))
+    landings = Window.partitionBy("load_id", "scope", "page").orderBy(F.desc("fetched_at"))
+    once = (pages.where(F.col("page") <= page_cap(F.col("resource"))).join(bad_load, "load_id", "left_anti")
+            .repartition("load_id", "scope").withColumn("_landing", F.row_number().over(landings)).where("_landing = 1"))
+    rows = once.select("load_id", "scope", "page", "resource", "status", "fetched_at", page_records(F.col("body")).alias("records"))
+    stop = F.when((F.size("records") == 0) | (F.col("status") == F.lit(422)), F.col("page"))
+    first_stop = F.min(stop).over(Window.partitionBy("load_id", "scope"))
+    return rows.withColumn("_stop", first_stop).where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))).drop("_stop")
 
 
 def page_record_rows(pages: DataFrame, resource: str | None = None) -> DataFrame:
     """One row per record on an accepted page: position in the page and the
     record as JSON text."""
-    acc = accepted_pages(pages)
-    if resource is not None:
-        acc = acc.where(F.col("resource") == F.lit(resource))
-    return acc.select("load_id", "scope", "resource", "page", "fetched_at",
-                      F.posexplode("records").alias("position", "record"))
+    return accepted_pages(pages, resource).select("load_id", "scope", "resource", "page", "fetched_at",
+                                                  F.posexplode("records").alias("position", "record"))
 
 
 def scan_api_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.exprs import DEFAULT_AS_OF, epoch_window_end
 from forgepulse.session import checkpoint_root, run_token, table_path, warehouse_root
-from forgepulse.sinks.tables import current_parts, find_table_path, promote_versions, read_parts, write_days, write_version
+from forgepulse.sinks.tables import current_parts, find_table_path, promote_versions, read_parts, write_parts, write_version
 from forgepulse.sources.tables import read_table
 from forgepulse.streaming.events import (
     WINDOW_MINUTES, countable_events, first_alerts, first_per_event, is_countable, window_counts, with_broker_watermark,
@@ -45,8 +45,8 @@ def rebuild_tables(spark: SparkSession, messages: DataFrame, warehouse: str | No
     """
     counts = window_counts(countable_events(messages))
     alerts = first_alerts(messages, as_of).withColumnRenamed("broker_time", "detected_at")
-    made = {COUNTS: write_days(spark, counts, COUNTS, F.to_date("window_start"), COUNT_ORDER, warehouse),
-            ALERTS: write_days(spark, alerts, ALERTS, F.to_date("detected_at"), ALERT_ORDER, warehouse)}
+    made = {COUNTS: write_parts(spark, counts, COUNTS, F.to_date("window_start"), COUNT_ORDER, warehouse),
+            ALERTS: write_parts(spark, alerts, ALERTS, F.to_date("detected_at"), ALERT_ORDER, warehouse)}
     gone = {f"{name}/{day}": None for name in made for day in current_parts(spark, name, warehouse)}
     promote_versions(spark, {**gone, **made[COUNTS], **made[ALERTS]}, warehouse)
     report = []
@@ -95,7 +95,7 @@ def correct_counts(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     stored = [path for day, path in current_parts(spark, LATE_COUNTS, root).items() if day in days]
     merged = (read_parts(spark, stored, LATE_COUNTS_SCHEMA).unionByName(counts).groupBy("window_start", "window_end", "repo_name", "event_type")
               .agg(F.sum("event_count").alias("event_count"), F.max("updated_at").alias("updated_at")))
-    changed = write_days(spark, merged, LATE_COUNTS, F.to_date("window_start"), COUNT_ORDER, root)
+    changed = write_parts(spark, merged, LATE_COUNTS, F.to_date("window_start"), COUNT_ORDER, root)
 
     seen = write_version(spark, new.select("event_id"), SEEN, root)
     newest = max((t for t in (newest, last and last.newest) if t), default=None)

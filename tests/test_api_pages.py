@@ -19,3 +19,12 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(query(spark, root), run_sql(sql, root), KEY)
+
+
+def test_bodies_are_parsed_once_and_the_resource_is_pushed_down(spark, sf001):
+    plan = api_pages.scan_api_pages(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+    pages = api_pages.accepted_pages(api_pages.read_table(spark, sf001, "api_pages"), "issues")
+    plan = pages._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(resource,issues)" in plan and plan.count("from_json(") == 1
+    assert sum("body" in line for line in plan.split("ReadSchema: ")[1:]) == 1

@@ -25,7 +25,7 @@ def test_rebuilt_tables_hold_every_day_once(spark, request, tmp_path, which):
 
     day = date.fromisoformat(max(parts))
     one = tables.read_day(spark, tables.COUNTS, day, counts.schema, wh)
-    assert all(f"_day={day}" in file for file in one.inputFiles())
+    assert all(f"_part={day}" in file for file in one.inputFiles())
     assert one.count() == counts.where(F.to_date("window_start") == F.lit(day)).count()
     for file in one.inputFiles():
         rows = [r[0] for r in spark.read.parquet(file).select(F.struct(*tables.COUNT_ORDER)).collect()]
