@@ -6,24 +6,32 @@ cursor and merges the rest.  The new tables and cursors become current
 together with one manifest, so a run that fails half-way is simply repeated,
 and running again without new pages changes nothing.  A rejected load changes
 neither tables nor cursors and is not read again.
+
+Tables are kept in buckets by a hash of the id.  A load reads and rewrites the
+buckets that its records fall into and leaves all other files alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.exprs import to_ts
 from forgepulse.plans.loads import RESOURCES, incoming_records, merge_records
 from forgepulse.schemas import TABLES
 from forgepulse.session import checkpoint_root, run_token, warehouse_root
-from forgepulse.sinks.tables import current_table_path, find_table_path, promote_versions, write_version
+from forgepulse.sinks.tables import current_parts, find_table_path, promote_versions, read_parts, write_parts, write_version
 from forgepulse.sources.api_pages import OK_STATUSES
 from forgepulse.sources.tables import read_table
 
 STATE = "load_state"
 STATE_SCHEMA = ("resource string, row_count long, cursor_micros long, last_load_id long, "
-                "loads_applied long, loads_rejected long, seen_load_id long")
+                "loads_applied long, loads_rejected long, seen_load_id long, buckets long")
+#: Rows of a bucket when a table is first stored, and the fewest buckets of a table.
+BUCKET_ROWS = 1_000_000
+LEAST_BUCKETS = 32
 
 
 def table_name(resource: str) -> str:
@@ -35,48 +43,90 @@ def _updated_micros(df: DataFrame) -> int | None:
     return df.agg(F.max(F.unix_micros(to_ts("updated_at")))).first()[0]
 
 
-def _save(spark: SparkSession, state: dict[str, dict], written: dict[str, str], warehouse: str) -> None:
-    rows = spark.createDataFrame([Row(**row) for row in state.values()], STATE_SCHEMA).coalesce(1)
-    promote_versions(spark, {**written, STATE: write_version(spark, rows, STATE, warehouse)}, warehouse)
-
-
-def _start(spark: SparkSession, root: str, warehouse: str) -> dict[str, dict]:
-    """Saved state of every resource; the first run saves the raw tables as they are."""
-    saved = find_table_path(spark, STATE, warehouse)
-    if saved:
-        return {row["resource"]: row.asDict() for row in spark.read.schema(STATE_SCHEMA).parquet(saved).collect()}
-    state, written = {}, {}
-    for resource in RESOURCES:
-        cols = TABLES[resource].fieldNames()
-        raw = read_table(spark, root, resource).select(*cols).where("id is not null")
-        none = raw.limit(0).select(*cols, F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(0).alias("position"))
-        written[table_name(resource)] = path = write_version(spark, merge_records(raw, none, cols), table_name(resource), warehouse)
-        table = spark.read.parquet(path)
-        state[resource] = dict(resource=resource, row_count=table.count(), cursor_micros=_updated_micros(table), last_load_id=None,
-                               loads_applied=0, loads_rejected=0, seen_load_id=None)
-    _save(spark, state, written, warehouse)
-    return state
-
-
-def _apply(spark: SparkSession, pages: DataFrame, load: Row, state: dict[str, dict], warehouse: str) -> None:
-    """Merge one load and save the tables and cursors after it."""
-    written = {}
-    for resource, row in state.items():
-        row["seen_load_id"] = load["load_id"]
-        if resource not in load["resources"]:
-            continue
-        if load["rejected"]:
-            row["loads_rejected"] += 1
-            continue
-        older = to_ts("updated_at") < F.timestamp_micros(F.lit(row["cursor_micros"]).cast("long"))
-        fresh = incoming_records(pages, resource).where(~F.coalesce(older, F.lit(False))).checkpoint(eager=True)
-        name = table_name(resource)
-        table = merge_records(spark.read.parquet(current_table_path(spark, name, warehouse)), fresh, TABLES[resource].fieldNames())
-        written[name] = write_version(spark, table, name, warehouse)
-        cursors = [c for c in (row["cursor_micros"], _updated_micros(fresh)) if c is not None]
-        row.update(row_count=spark.read.parquet(written[name]).count(), cursor_micros=max(cursors, default=None),
-                   last_load_id=load["load_id"], loads_applied=row["loads_applied"] + 1)
-    _save(spark, state, written, warehouse)
+def _bucket(row: dict) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(row["buckets"])).cast("string")
+
+
+@dataclass
+class Tables:
+    """The merged tables with their cursors, as one run sees and changes them.
+
+    ``parts`` has the folder of every bucket of every resource.  What a run
+    has written counts for itself at once and for others after ``changes``
+    were promoted.
+    """
+
+    spark: SparkSession
+    warehouse: str
+    state: dict[str, dict] = field(default_factory=dict)
+    parts: dict[str, dict[str, str]] = field(default_factory=dict)
+    changed: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, warehouse: str) -> Tables:
+        """The stored tables, or those made from the raw ones on the first run."""
+        checkpoint_root(spark)
+        tables, saved = cls(spark, warehouse), find_table_path(spark, STATE, warehouse)
+        if saved:
+            tables.state = {row["resource"]: row.asDict() for row in spark.read.schema(STATE_SCHEMA).parquet(saved).collect()}
+            tables.parts = {resource: current_parts(spark, table_name(resource), warehouse) for resource in RESOURCES}
+            return tables
+        for resource in RESOURCES:
+            cols = TABLES[resource].fieldNames()
+            raw = read_table(spark, root, resource).select(*cols).where("id is not null")
+            none = raw.limit(0).select(*cols, F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(0).alias("position"))
+            row = dict(resource=resource, row_count=0, cursor_micros=None, last_load_id=None, loads_applied=0, loads_rejected=0,
+                       seen_load_id=None, buckets=max(LEAST_BUCKETS, -(-raw.count() // BUCKET_ROWS)))
+            tables.state[resource], tables.parts[resource] = row, {}
+            tables.write(resource, merge_records(raw, none, cols))
+            row["cursor_micros"] = _updated_micros(tables.read(resource))
+        return tables
+
+    def read(self, resource: str, buckets: set[str] | None = None) -> DataFrame:
+        """A table as it stands, or only some of its buckets."""
+        paths = [path for bucket, path in self.parts[resource].items() if buckets is None or bucket in buckets]
+        return read_parts(self.spark, paths, TABLES[resource])
+
+    def write(self, resource: str, rows: DataFrame) -> None:
+        """Replace the buckets that ``rows`` fall into."""
+        written = write_parts(self.spark, rows, table_name(resource), _bucket(self.state[resource]), ["id"], self.warehouse)
+        buckets = {name.rpartition("/")[2]: path for name, path in written.items()}
+        before = self.read(resource, set(buckets)).count()
+        self.parts[resource] |= buckets
+        self.state[resource]["row_count"] += self.read(resource, set(buckets)).count() - before
+        self.changed |= written
+
+    def merge(self, pages: DataFrame, load: Row) -> None:
+        """Apply one load, of which ``pages`` are the landed pages."""
+        for resource, row in self.state.items():
+            row["seen_load_id"] = load["load_id"]
+            if resource not in load["resources"]:
+                continue
+            if load["rejected"]:
+                row["loads_rejected"] += 1
+                continue
+            older = to_ts("updated_at") < F.timestamp_micros(F.lit(row["cursor_micros"]).cast("long"))
+            fresh = incoming_records(pages, resource).where(~F.coalesce(older, F.lit(False))).checkpoint(eager=True)
+            touched = {r[0] for r in fresh.where("id is not null").select(_bucket(row)).distinct().collect()}  # one row a bucket
+            if touched:
+                self.write(resource, merge_records(self.read(resource, touched), fresh, TABLES[resource].fieldNames()))
+            cursors = [c for c in (row["cursor_micros"], _updated_micros(fresh)) if c is not None]
+            row.update(cursor_micros=max(cursors, default=None), last_load_id=load["load_id"], loads_applied=row["loads_applied"] + 1)
+
+    def waiting(self, root: str) -> list[tuple[DataFrame, Row]]:
+        """Loads landed since the last one seen, in order, each with its pages."""
+        seen = max((row["seen_load_id"] for row in self.state.values() if row["seen_load_id"] is not None), default=None)
+        pages = read_table(self.spark, root, "api_pages").where("load_id is not null")
+        new = pages if seen is None else pages.where(F.col("load_id") > seen)
+        loads = (new.groupBy("load_id").agg(F.collect_set("resource").alias("resources"),
+                                            F.coalesce(F.bool_or(~F.col("status").isin(*OK_STATUSES)), F.lit(False)).alias("rejected"))
+                 .orderBy("load_id").collect())  # one row a load
+        return [(pages.where(F.col("load_id") == load["load_id"]), load) for load in loads]
+
+    def changes(self) -> dict[str, str]:
+        """Everything this run has written, cursors included, to be promoted together."""
+        rows = self.spark.createDataFrame([Row(**row) for row in self.state.values()], STATE_SCHEMA).coalesce(1)
+        return {**self.changed, STATE: write_version(self.spark, rows, STATE, self.warehouse)}
 
 
 def apply_new_loads(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
@@ -84,17 +134,14 @@ def apply_new_loads(spark: SparkSession, root: str, warehouse: str) -> DataFrame
 
     ``warehouse`` is the folder that keeps tables and cursors between runs.
     """
-    checkpoint_root(spark)
-    state = _start(spark, root, warehouse)
-    seen = max((row["seen_load_id"] for row in state.values() if row["seen_load_id"] is not None), default=None)
-    pages = read_table(spark, root, "api_pages").where("load_id is not null")
-    waiting = pages if seen is None else pages.where(F.col("load_id") > seen)
-    loads = (waiting.groupBy("load_id").agg(F.collect_set("resource").alias("resources"),
-                                            F.coalesce(F.bool_or(~F.col("status").isin(*OK_STATUSES)), F.lit(False)).alias("rejected"))
-             .orderBy("load_id").collect())  # one row a load
-    for load in loads:
-        _apply(spark, pages.where(F.col("load_id") == load["load_id"]), load, state, warehouse)
-    stored = spark.read.parquet(current_table_path(spark, STATE, warehouse))
+    tables = Tables.open(spark, root, warehouse)
+    if tables.changed:
+        promote_versions(spark, tables.changes(), warehouse)
+    for pages, load in tables.waiting(root):
+        tables.changed = {}
+        tables.merge(pages, load)
+        promote_versions(spark, tables.changes(), warehouse)
+    stored = spark.createDataFrame([Row(**row) for row in tables.state.values()], STATE_SCHEMA)
     return stored.select("resource", "row_count", F.timestamp_micros("cursor_micros").alias("saved_cursor"),
                          "last_load_id", "loads_applied", "loads_rejected")
 

@@ -1,10 +1,14 @@
 """Loads applied run by run against one run over all of them."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from forgepulse.plans import loads, resumed_loads
-from forgepulse.sinks.tables import current_table_path
+from forgepulse.schemas import TABLES
+from forgepulse.sinks.tables import current_parts, promote_versions
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -17,8 +21,8 @@ def test_resumed_loads_equal_a_single_run(spark, request, tmp_path, which):
     for resource, row in rows.items():
         single = getattr(loads, f"load_{resource}")(spark, root).where("id is not null").toPandas()
         name = resumed_loads.table_name(resource)
-        paths[name] = current_table_path(spark, name, warehouse)
-        assert_same_rows(spark.read.parquet(paths[name]), single, ["id"])
+        paths[name] = current_parts(spark, name, warehouse)
+        assert_same_rows(resumed_loads.Tables.open(spark, root, warehouse).read(resource), single, ["id"])
         own = audit[audit.resource == resource]
         loaded = own[own.status == "loaded"]
         assert (row.row_count, row.loads_applied, row.loads_rejected) == (len(single), len(loaded), len(own) - len(loaded))
@@ -26,4 +30,23 @@ def test_resumed_loads_equal_a_single_run(spark, request, tmp_path, which):
         assert row.saved_cursor == own.sort_values("load_id").cursor_after.iloc[-1]
     again = {r.resource: r for r in resumed_loads.apply_new_loads(spark, root, warehouse).collect()}
     assert again == rows
-    assert all(current_table_path(spark, name, warehouse) == path for name, path in paths.items())
+    assert all(current_parts(spark, name, warehouse) == parts for name, parts in paths.items())
+
+
+def test_small_load_leaves_other_files_alone(spark, sf001, tmp_path):
+    tables = resumed_loads.Tables.open(spark, sf001, str(tmp_path))
+    promote_versions(spark, tables.changes(), str(tmp_path))
+    before = {resource: dict(parts) for resource, parts in tables.parts.items()}
+    some = tables.read("issues").orderBy("id").limit(2).collect()
+    # Made-up page: one issue has a new title, one is new.
+    records = [{"id": some[0].id, "number": some[0].number, "title": "changed", "state": "open", "updated_at": "2030-01-01T00:00:00Z"},
+               {"id": -5, "number": 1, "title": "new", "state": "open", "updated_at": "2030-01-01T00:00:00Z"}]
+    page = [(99, f"{some[0].repo_full_name}/issues", "issues", 1, 200, json.dumps(records), None)]
+    load = spark.createDataFrame([(99, ["issues"], False)], "load_id long, resources array<string>, rejected boolean").first()
+    tables.merge(spark.createDataFrame(page, TABLES["api_pages"]), load)
+    changed = {bucket for bucket, path in tables.parts["issues"].items() if before["issues"].get(bucket) != path}
+    assert 1 <= len(changed) <= 2 and len(before["issues"]) > 20
+    assert tables.parts["pull_requests"] == before["pull_requests"]
+    after = {r.id: r.title for r in tables.read("issues").where(F.col("id").isin(-5, some[0].id, some[1].id)).collect()}
+    assert after == {-5: "new", some[0].id: "changed", some[1].id: some[1].title}
+    assert tables.state["issues"]["row_count"] == tables.read("issues").count()
