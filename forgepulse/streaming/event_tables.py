@@ -7,6 +7,9 @@ or after a change.
 * :func:`rebuild_tables` writes both tables anew from the whole stored topic.
 * :func:`run_late_counts` keeps counts up to date from a stream: a window is
   written as soon as it has events and corrected while late ones arrive.
+* :func:`run_stale_alerts` adds one alert per stale event from a stream.  It
+  comes before any event-time handling: stale events are old by definition, so
+  a watermark would drop all of them.
 """
 
 from __future__ import annotations
@@ -17,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.exprs import DEFAULT_AS_OF, epoch_window_end
-from forgepulse.session import checkpoint_root, run_token, table_path, warehouse_root
+from forgepulse.session import checkpoint_root, table_path
 from forgepulse.sinks.tables import current_parts, find_table_path, promote_versions, read_parts, write_parts, write_version
 from forgepulse.sources.tables import read_table
 from forgepulse.streaming.events import (
-    WINDOW_MINUTES, countable_events, first_alerts, first_per_event, is_countable, window_counts, with_broker_watermark,
+    STALE_SLA_DAYS, WINDOW_MINUTES, countable_events, first_alerts, first_per_event, is_countable, window_counts, with_broker_watermark,
 )
-from forgepulse.streaming.jobs import StreamReport, read_topic_files, run_stream
+from forgepulse.streaming.jobs import StreamReport, read_topic_files, run_paths, run_stream
 
 COUNTS, ALERTS = "event_aggregates", "stale_issue_alerts"
 COUNT_ORDER = ["window_start", "repo_name", "event_type"]
@@ -34,6 +37,11 @@ LATE_COUNTS_SCHEMA = ("window_start timestamp, window_end timestamp, repo_name s
                       "updated_at timestamp")
 PROGRESS_SCHEMA = "batch_id long, newest timestamp, events long, too_late long"
 DEFAULT_LATENESS = timedelta(hours=6)
+ALERTS_SCHEMA = ("alert_id string, repo_name string, issue_number long, issue_title string, author_login string, created_at timestamp, "
+                 "days_open long, sla_threshold long, detected_at timestamp")
+ALERT_IDS = "alert_ids"
+#: Known alert ids are kept in so many buckets, of which a batch reads those that its alerts fall into.
+ID_BUCKETS = 256
 #: A copy that is sent again later than this is no longer known; its window has long closed.
 KNOWN_FOR = timedelta(days=7)
 
@@ -58,9 +66,8 @@ def rebuild_tables(spark: SparkSession, messages: DataFrame, warehouse: str | No
 
 
 def read_day(spark: SparkSession, name: str, day: date, schema: str, warehouse: str | None = None) -> DataFrame:
-    """One day of a table."""
-    path = current_parts(spark, name, warehouse).get(str(day))
-    return read_parts(spark, [path] if path else [], schema)
+    """One day of a table.  Parts that a stream has added carry the day and a number."""
+    return read_parts(spark, [path for part, path in current_parts(spark, name, warehouse).items() if part[:10] == str(day)], schema)
 
 
 def correct_counts(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, lateness: timedelta = DEFAULT_LATENESS) -> None:
@@ -120,6 +127,46 @@ def late_counts(spark: SparkSession, root: str) -> DataFrame:
     return read_parts(spark, list(current_parts(spark, LATE_COUNTS, root).values()), LATE_COUNTS_SCHEMA)
 
 
+def add_alerts(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, as_of: datetime = DEFAULT_AS_OF,
+               sla_days: int = STALE_SLA_DAYS) -> None:
+    """Add a batch's new alerts below ``root``, each from its event's first
+    message in broker order.
+
+    Alerts and their ids become current together, so a batch that is run again
+    after a failure finds its own ids and adds nothing.
+    """
+    first = first_alerts(batch, as_of, sla_days).drop("broker_time").checkpoint(eager=True)
+    bucket = F.pmod(F.xxhash64("alert_id"), F.lit(ID_BUCKETS)).cast("string")
+    touched = {r[0] for r in first.select(bucket).distinct().collect()}  # at most one row a bucket
+    known = read_parts(spark, [path for part, path in current_parts(spark, ALERT_IDS, root).items() if part in touched], "alert_id string")
+    new = first.join(known, "alert_id", "left_anti").withColumn("detected_at", F.current_timestamp()).checkpoint(eager=True)
+    if new.isEmpty():
+        return
+    part = F.concat(F.to_date("detected_at").cast("string"), F.lit(f".{batch_id}"))
+    ids = known.unionByName(new.select("alert_id"))
+    promote_versions(spark, {**write_parts(spark, new, ALERTS, part, ALERT_ORDER, root), **write_parts(spark, ids, ALERT_IDS, bucket, ["alert_id"], root)}, root)
+
+
+def run_stale_alerts(spark: SparkSession, messages: DataFrame, root: str, checkpoint_path: str, as_of: datetime = DEFAULT_AS_OF,
+                     sla_days: int = STALE_SLA_DAYS) -> StreamReport:
+    """Add the alerts of every available message to the table below ``root`` and stop."""
+    checkpoint_root(spark)
+    return run_stream(spark, messages.writeStream.foreachBatch(lambda df, batch_id: add_alerts(spark, df, batch_id, root, as_of, sla_days))
+                      .option("checkpointLocation", checkpoint_path), root, checkpoint_path)
+
+
+def stored_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts below ``root``."""
+    return read_parts(spark, list(current_parts(spark, ALERTS, root).values()), ALERTS_SCHEMA)
+
+
+def stream_stale_alerts(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Replay the stored topic through the alert job, in a folder of this call; its table."""
+    sink, checkpoint = run_paths(spark, ALERTS)
+    run_stale_alerts(spark, read_topic_files(spark, table_path(root, "event_messages")), sink, checkpoint, as_of)
+    return stored_alerts(spark, sink)
+
+
 def rebuild_event_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild both event tables from the stored topic; rows and events of each day."""
     checkpoint_root(spark)
@@ -128,9 +175,8 @@ def rebuild_event_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_event_counts_late(spark: SparkSession, root: str) -> DataFrame:
     """Replay the stored topic through the correcting count job, in a folder of this call; its table."""
-    token = run_token()
-    sink = f"{warehouse_root(spark)}/{LATE_COUNTS}/run={token}"
-    run_late_counts(spark, read_topic_files(spark, table_path(root, "event_messages")), sink, f"{checkpoint_root(spark)}/{LATE_COUNTS}/run={token}")
+    sink, checkpoint = run_paths(spark, LATE_COUNTS)
+    run_late_counts(spark, read_topic_files(spark, table_path(root, "event_messages")), sink, checkpoint)
     return late_counts(spark, sink)
 
 

@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from forgepulse.schemas import EVENT_MESSAGES
 from forgepulse.session import table_path
-from forgepulse.streaming import events, jobs
+from forgepulse.streaming import event_tables, events, jobs
 
 
 def _paths():
@@ -53,9 +54,11 @@ def test_stale_alerts_one_per_event_and_restart(spark, request, which):
     root = request.getfixturevalue(which)
     sink, ckpt = _paths()
     src = table_path(root, "event_messages")
-    jobs.run_stale_alerts(spark, jobs.read_topic_files(spark, src), sink, ckpt)
-    jobs.run_stale_alerts(spark, jobs.read_topic_files(spark, src), sink, ckpt)
-    got = spark.read.parquet(sink).toPandas()
+    event_tables.run_stale_alerts(spark, jobs.read_topic_files(spark, src), sink, ckpt)
+    event_tables.run_stale_alerts(spark, jobs.read_topic_files(spark, src), sink, ckpt)
+    # A batch that is run again adds nothing, also under another number.
+    event_tables.add_alerts(spark, spark.read.schema(EVENT_MESSAGES).parquet(src), 5, sink)
+    got = event_tables.stored_alerts(spark, sink).toPandas()
     assert not got.alert_id.duplicated().any()
     per_message = events.stale_issue_alerts(spark, root)
     msgs = spark.read.parquet(src).select("topic", "kafka_partition", "msg_offset", "broker_time")
@@ -67,3 +70,15 @@ def test_stale_alerts_one_per_event_and_restart(spark, request, which):
     m = got.merge(first, on="alert_id", suffixes=("", "_x"))
     assert (m.repo_name == m.repo_name_x).all() and (m.days_open == m.days_open_x).all()
     assert (m.author_login == m.author_login_x).all()
+
+
+def test_alert_batch_reads_only_the_ids_it_needs(spark, tmp_path, monkeypatch):
+    value = '{"event_id": "%s", "type": "IssuesEvent", "repo_name": "r", "created_at": "2024-01-01T00:00:00Z"}'
+    batch = lambda *ids: spark.createDataFrame([("t", 0, i, None, value % e, None) for i, e in enumerate(ids)], EVENT_MESSAGES)  # made-up messages
+    root, opened = str(tmp_path), []
+    event_tables.add_alerts(spark, batch(*map(str, range(300))), 0, root)
+    read = event_tables.read_parts
+    monkeypatch.setattr(event_tables, "read_parts", lambda spark, parts, schema: opened.append(parts) or read(spark, parts, schema))
+    event_tables.add_alerts(spark, batch("7", "7", "new"), 1, root)
+    assert 1 <= len(opened[0]) <= 2 < len(event_tables.current_parts(spark, event_tables.ALERT_IDS, root))
+    assert event_tables.stored_alerts(spark, root).count() == 301
