@@ -15,12 +15,13 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
     """Rows, distinct ids, repeated rows and superseded versions of one
     raw table.
 
-    Three grouping steps, each over the previous one's output: whole rows,
-    then (id, updated_at) versions, then ids.  Every step combines map-side,
-    so the largest shuffle is the number of distinct whole rows, and the
-    final step is a global aggregate over partial results.
+    Three grouping steps, each over the previous one's output: whole rows by
+    their digest, then (id, updated_at) versions, then ids.  Every step combines
+    map-side, so the largest shuffle is one short row for each distinct whole
+    row, and the final step is a global aggregate over partial results.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    digest = F.unhex(F.md5(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+    rows = df.select("id", "updated_at", digest.alias("digest")).groupBy("id", "updated_at", "digest").agg(F.count(F.lit(1)).alias("n"))
     versions = rows.groupBy("id", "updated_at").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_rows"))
     ids = versions.groupBy("id").agg(

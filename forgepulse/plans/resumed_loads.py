@@ -8,7 +8,8 @@ and running again without new pages changes nothing.  A rejected load changes
 neither tables nor cursors and is not read again.
 
 Tables are kept in buckets by a hash of the id.  A load reads and rewrites the
-buckets that its records fall into and leaves all other files alone.
+buckets that its records fall into and leaves all other files alone.  What it
+changed there is stored beside the tables, each load by itself.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from forgepulse.sources.api_pages import OK_STATUSES
 from forgepulse.sources.tables import read_table
 
 STATE = "load_state"
+CHANGES = "load_changes"
+CHANGES_SCHEMA = ("load_id long, resource string, id long, repo_full_name string, previous_repo_full_name string, change_type string, "
+                  "changed_columns array<string>")
 STATE_SCHEMA = ("resource string, row_count long, cursor_micros long, last_load_id long, "
                 "loads_applied long, loads_rejected long, seen_load_id long, buckets long")
 #: Rows of a bucket when a table is first stored, and the fewest buckets of a table.
@@ -47,6 +51,18 @@ def _bucket(row: dict) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(row["buckets"])).cast("string")
 
 
+def changed_rows(before: DataFrame, after: DataFrame, resource: str) -> DataFrame:
+    """Ids that ``after`` adds to or alters in ``before``, with the columns whose values differ."""
+    cols = sorted(set(TABLES[resource].fieldNames()) - {"id"})
+    name = "full_name" if resource == "repositories" else "repo_full_name"
+    old, new = (rows.select("id", F.struct(*cols).alias(side)) for rows, side in ((before, "old"), (after, "new")))
+    differing = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in cols]), lambda c: c.isNotNull())
+    inserted = F.col("old").isNull()
+    rows = new.join(old, "id", "left").withColumn("changed_columns", F.when(~inserted, differing)).where(inserted | (F.size("changed_columns") > 0))
+    return rows.select("id", F.col(f"new.{name}").alias("repo_full_name"), F.col(f"old.{name}").alias("previous_repo_full_name"),
+                       F.when(inserted, F.lit("inserted")).otherwise(F.lit("updated")).alias("change_type"), "changed_columns")
+
+
 @dataclass
 class Tables:
     """The merged tables with their cursors, as one run sees and changes them.
@@ -109,7 +125,12 @@ class Tables:
             fresh = incoming_records(pages, resource).where(~F.coalesce(older, F.lit(False))).checkpoint(eager=True)
             touched = {r[0] for r in fresh.where("id is not null").select(_bucket(row)).distinct().collect()}  # one row a bucket
             if touched:
-                self.write(resource, merge_records(self.read(resource, touched), fresh, TABLES[resource].fieldNames()))
+                before = self.read(resource, touched)
+                self.write(resource, merge_records(before, fresh, TABLES[resource].fieldNames()))
+                changes = changed_rows(before, self.read(resource, touched), resource)
+                changes = changes.select(F.lit(load["load_id"]).cast("long").alias("load_id"), F.lit(resource).alias("resource"), "*")
+                part = F.lit(f"{load['load_id']}.{resource}")
+                self.changed |= write_parts(self.spark, changes, CHANGES, part, ["id"], self.warehouse)
             cursors = [c for c in (row["cursor_micros"], _updated_micros(fresh)) if c is not None]
             row.update(cursor_micros=max(cursors, default=None), last_load_id=load["load_id"], loads_applied=row["loads_applied"] + 1)
 
@@ -146,6 +167,19 @@ def apply_new_loads(spark: SparkSession, root: str, warehouse: str) -> DataFrame
                          "last_load_id", "loads_applied", "loads_rejected")
 
 
+def load_changes(spark: SparkSession, warehouse: str, load_id: int | None = None) -> DataFrame:
+    """What loads changed in the tables, row by row; of one load, only its own files are read."""
+    parts = current_parts(spark, CHANGES, warehouse)
+    return read_parts(spark, [path for part, path in parts.items() if load_id is None or part.split(".")[0] == str(load_id)], CHANGES_SCHEMA)
+
+
+def load_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all landed loads, one run each, in a folder of this call; the changes that each of them made."""
+    warehouse = f"{warehouse_root(spark)}/resumed_loads/{run_token()}"
+    apply_new_loads(spark, root, warehouse)
+    return load_changes(spark, warehouse)
+
+
 def resume_loads(spark: SparkSession, root: str) -> DataFrame:
     """All landed loads, one run each, from the raw tables on, kept in a folder of this call."""
     return apply_new_loads(spark, root, f"{warehouse_root(spark)}/resumed_loads/{run_token()}")

@@ -25,16 +25,6 @@ from forgepulse.operators.versions import latest_version
 from forgepulse.sources.tables import read_table
 
 
-def current_issues(spark: SparkSession, root: str) -> DataFrame:
-    """Raw issues, current version per id (text times)."""
-    return latest_version(read_table(spark, root, "issues"))
-
-
-def current_pull_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Raw pull requests, current version per id (text times)."""
-    return latest_version(read_table(spark, root, "pull_requests"))
-
-
 def _stage(raw: DataFrame, spec: tuple, columns: tuple[str, ...] | None, current: bool = False) -> DataFrame:
     """Current version of each id, then the staged columns of ``spec``
     (name, raw columns it reads, expression) that ``columns`` asks for.

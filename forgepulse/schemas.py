@@ -128,11 +128,6 @@ TABLES: dict[str, StructType] = {
 # One event message value, as published by the producer.  Every field is read
 # as text first so a value of an unexpected JSON type cannot null the record;
 # is_public and the two instants are converted afterwards.
-EVENT_VALUE = _s(
-    ("event_id", STR), ("type", STR), ("repo_name", STR), ("actor_login", STR),
-    ("created_at", STR), ("is_public", STR), ("payload_action", STR),
-    ("ingested_at", STR),
-)
 
 # Records as the API returns them (nested names).  Times stay text.
 API_REPOSITORY = _s(

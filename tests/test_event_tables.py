@@ -85,13 +85,15 @@ def test_late_counts_over_several_batches_and_a_restart(spark, request, tmp_path
     assert tables.current_parts(spark, tables.LATE_COUNTS, sink) == before
 
 
-def test_first_copy_without_a_time_decides(spark, tmp_path):
+@pytest.mark.parametrize("per_batch", [1, 4])
+def test_first_copy_without_a_time_decides(spark, tmp_path, per_batch):
     at = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
     value = '{"event_id": "%s", "type": "T", "repo_name": "r", "created_at": "%s"}'
     texts = [value % ("x", "soon"), value % ("x", "2024-03-01T12:00:00Z"), value % ("y", "2024-03-01T12:00:01Z"), value % ("z", "2024-03-01T14:00:00Z")]
     topic = str(tmp_path / "topic")
-    for i, text in enumerate(texts):  # made-up messages, one batch each
-        spark.createDataFrame([("t", 0, i, None, text, at + timedelta(seconds=i))], EVENT_MESSAGES).coalesce(1).write.mode("append").parquet(topic)
+    rows = [("t", 0, i, None, text, at + timedelta(seconds=i)) for i, text in enumerate(texts)]  # made-up messages
+    for i in range(0, 4, per_batch):
+        spark.createDataFrame(rows[i:i + per_batch], EVENT_MESSAGES).coalesce(1).write.mode("append").parquet(topic)
     jobs.run_event_counts(spark, jobs.read_topic_files(spark, topic, 1), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
     assert [r.event_count for r in spark.read.parquet(str(tmp_path / "sink")).collect()] == [1]
     tables.run_late_counts(spark, jobs.read_topic_files(spark, topic, 1), str(tmp_path / "late"), str(tmp_path / "ckpt2"))

@@ -7,8 +7,28 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from forgepulse.plans import loads, resumed_loads
+from forgepulse.plans.staging import latest_version
 from forgepulse.schemas import TABLES
 from forgepulse.sinks.tables import current_parts, promote_versions
+from forgepulse.sources.tables import read_table
+
+
+def check_changes(spark, root, warehouse):
+    """The changes, replayed over the raw tables' current rows, lead to the merged ones."""
+    tables, changes = resumed_loads.Tables.open(spark, root, warehouse), resumed_loads.load_changes(spark, warehouse).collect()
+    for resource in loads.RESOURCES:
+        before = {r.id: r for r in latest_version(read_table(spark, root, resource)).collect()}
+        after, touched = {r.id: r for r in tables.read(resource).collect()}, {}
+        for c in sorted((c for c in changes if c.resource == resource), key=lambda c: c.load_id):
+            assert (c.change_type == "inserted") == (c.id not in before and c.id not in touched)
+            assert (c.changed_columns is None) == (c.change_type == "inserted") and c.changed_columns == (c.changed_columns and sorted(c.changed_columns))
+            touched.setdefault(c.id, set()).update(c.changed_columns or after[c.id].asDict())
+        assert {i for i in after if i not in before} == {i for i in touched if i not in before}
+        for i, row in before.items():
+            differ = {c for c in row.asDict() if row[c] != after[i][c]}
+            assert differ <= touched.get(i, set())
+    one = max(c.load_id for c in changes)
+    assert resumed_loads.load_changes(spark, warehouse, one).count() == sum(c.load_id == one for c in changes)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -28,8 +48,10 @@ def test_resumed_loads_equal_a_single_run(spark, request, tmp_path, which):
         assert (row.row_count, row.loads_applied, row.loads_rejected) == (len(single), len(loaded), len(own) - len(loaded))
         assert row.last_load_id == (loaded.load_id.max() if len(loaded) else None)
         assert row.saved_cursor == own.sort_values("load_id").cursor_after.iloc[-1]
+    check_changes(spark, root, warehouse)
     again = {r.resource: r for r in resumed_loads.apply_new_loads(spark, root, warehouse).collect()}
     assert again == rows
+    check_changes(spark, root, warehouse)
     assert all(current_parts(spark, name, warehouse) == parts for name, parts in paths.items())
 
 
