@@ -107,7 +107,7 @@ class Tables:
         """Replace the buckets that ``rows`` fall into."""
         written = write_parts(self.spark, rows, table_name(resource), _bucket(self.state[resource]), ["id"], self.warehouse)
         buckets = {name.rpartition("/")[2]: path for name, path in written.items()}
-        before = self.read(resource, set(buckets)).count()
+        before = self.read(resource, set(buckets)).count() if self.parts[resource] else 0
         self.parts[resource] |= buckets
         self.state[resource]["row_count"] += self.read(resource, set(buckets)).count() - before
         self.changed |= written

@@ -125,10 +125,6 @@ TABLES: dict[str, StructType] = {
     "issue_comments": ISSUE_COMMENTS,
 }
 
-# One event message value, as published by the producer.  Every field is read
-# as text first so a value of an unexpected JSON type cannot null the record;
-# is_public and the two instants are converted afterwards.
-
 # Records as the API returns them (nested names).  Times stay text.
 API_REPOSITORY = _s(
     ("id", LONG), ("name", STR), ("full_name", STR), ("description", STR),

@@ -102,8 +102,10 @@ def write_parts(spark: SparkSession, df: DataFrame, name: str, part: Column, ord
     path = f"{_base(spark, root)}/{name}/v={run_token()}"
     rows = df.withColumn("_part", part).repartitionByRange("_part", *order).sortWithinPartitions("_part", *order)
     rows.write.partitionBy("_part").parquet(path)
-    parts = spark.read.schema("_part string").parquet(path).distinct().collect()  # one row a part
-    return {f"{name}/{r[0]}": f"{path}/_part={r[0]}" for r in parts}
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)  # one folder a part
+    parts = [folder.getPath().getName().removeprefix("_part=") for folder in listed if folder.isDirectory()]
+    return {f"{name}/{part}": f"{path}/_part={part}" for part in parts if not part.startswith("_")}
 
 
 def current_parts(spark: SparkSession, name: str, root: str | None = None) -> dict[str, str]:
