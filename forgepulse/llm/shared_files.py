@@ -12,8 +12,13 @@ from forgepulse.session import checkpoint_root, run_token
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A folder name of this run's own under ``spark.checkpoint.dir``."""
-    return f"{checkpoint_root(spark)}/{name}-{run_token()}"
+    """A folder name of this run's own under ``spark.checkpoint.dir``.
+
+    It names its file system, so tasks write where Spark itself would, also
+    if the setting leaves the file system out.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/{name}-{run_token()}")
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

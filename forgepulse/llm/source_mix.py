@@ -31,6 +31,8 @@ WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MAX_EPOCHS = 2
 SYMBOLS = "#*$%&|<>"
+#: Logarithms of nearly all draw keys lie in this range; the rest go to its ends.
+DRAW_RANGE = (-12.0, 6.0)
 
 
 def quality_weight(text: Column) -> Column:
@@ -76,14 +78,25 @@ def measured(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
 
 
+def draw_bucket(draw: Column) -> Column:
+    """Bucket of a draw key: equal steps of its logarithm.
+
+    Whatever the quality weights, the logarithm of an exponential key lies in
+    no unit range with more than 37 % of all keys, so no bucket gets more than
+    0.7 % of a source.
+    """
+    low, high = DRAW_RANGE
+    place = F.floor((F.log(draw) - low) / (high - low) * BUCKETS)
+    return F.greatest(F.lit(0), F.least(F.lit(BUCKETS - 1), place))
+
+
 def plan_mix(rows: DataFrame) -> DataFrame:
     """For each source of ``measured`` rows: its size, target, whole epochs and cut-off key."""
     sizes = rows.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     plan = targets(sizes).select("source_key", "source_size", "target",
                                  F.coalesce(F.floor(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size"))), F.lit(0)).alias("epochs"))
     plan = plan.checkpoint(eager=True)
-    bucket = F.least(F.lit(BUCKETS - 1), F.floor(BUCKETS * (1 - F.exp(-F.col("draw")))))
-    drawn = running_total(rows.select("source_key", "draw", "size"), "source_key", bucket, [F.col("draw")], "size", "before")
+    drawn = running_total(rows.select("source_key", "draw", "size"), "source_key", draw_bucket(F.col("draw")), [F.col("draw")], "size", "before")
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     taken = (join_by_key(drawn, plan, "source_key", F.col("draw")).where((rest > 0) & (F.col("before") + F.col("size") / 2 <= rest))
              .groupBy("source_key").agg(F.max("draw").alias("cut_off")))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forgepulse.llm import hash_tree, ngram_trie, running, sequence_packing, source_mix, web_archive
@@ -96,6 +97,33 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, source_mix.mix_sources(spark, root).collect()))
 
 
+@pytest.mark.parametrize("weight", [0.05, 0.4, 1.0])
+def test_draws_spread_over_buckets_at_any_quality(spark, weight):
+    draw = -F.log(running.uniform(F.col("id"))) / weight
+    sizes = [r["count"] for r in spark.range(200_000).select(source_mix.draw_bucket(draw).alias("bucket")).groupBy("bucket").count().collect()]
+    assert max(sizes) <= 0.008 * 200_000 and len(sizes) > 400
+
+
+def test_mix_matches_a_plain_sample(spark, odd_docs):
+    """Whole epochs first; then the smallest keys, until the words come nearest to the rest of the target."""
+    keys, rows = {}, {}
+    drawn = odd_docs.select("doc_id", "source", source_mix.draw_key(F.col("doc_id"), F.col("text")).alias("draw"))
+    for r in drawn.collect():
+        keys.setdefault(r.source, set()).add((r.draw, r.doc_id))
+    for r in source_mix.mix_counts(spark, odd_docs).collect():
+        rows.setdefault(r.doc_id, []).append(r)
+    for docs in keys.values():
+        before, first = 0, rows[next(iter(docs))[1]][0]
+        epochs = int(first.target // first.source_size) if first.source_size else 0
+        rest = first.target - epochs * first.source_size
+        for _, doc_id in sorted(docs):
+            for r in rows[doc_id]:
+                taken = rest > 0 and before + r["size"] / 2 <= rest
+                if len(rows[doc_id]) == 1 and r["size"]:
+                    assert r.taken == r["size"] * (epochs + taken)
+                before += r["size"]
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(2).integers(1, 101, 300)
     sequence, offset = sequence_packing.first_fit_decreasing(lengths, 100)
