@@ -9,6 +9,7 @@ unless the session itself points there (as in local tests).
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import datetime, timezone
 
@@ -27,11 +28,15 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder for published tables.
 
     Uses ``spark.forgepulse.warehouse`` when set, else the session's
-    ``spark.sql.warehouse.dir`` (the cluster's shared table location).
+    ``spark.sql.warehouse.dir`` (the cluster's shared table location).  On a
+    cluster that names neither, Spark's default is a folder of this machine
+    alone, which is an error.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and root == f"file:{os.getcwd()}/spark-warehouse":
+            raise RuntimeError(f"name a shared folder for tables in {WAREHOUSE_CONF} or spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
