@@ -38,13 +38,19 @@ def _base(spark: SparkSession, root: str | None) -> str:
     return (root or warehouse_root(spark)).rstrip("/")
 
 
-def write_version(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> str:
-    """Write ``df`` as a new, not yet current, version of table ``name`` and
-    return its folder.  Readers keep seeing the current version."""
+def new_version(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A folder to write a new version of ``name`` to, such as a table or a
+    fitted model.  The first version is announced before it is written."""
     base = _base(spark, root)
     if not path_exists(spark, f"{base}/{name}"):
         promote_versions(spark, {name: None}, root)
-    path = f"{base}/{name}/v={run_token()}"
+    return f"{base}/{name}/v={run_token()}"
+
+
+def write_version(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> str:
+    """Write ``df`` as a new, not yet current, version of table ``name`` and
+    return its folder.  Readers keep seeing the current version."""
+    path = new_version(spark, name, root)
     df.write.parquet(path)
     return path
 
