@@ -1,19 +1,24 @@
 """Language-model scores from a succinct n-gram trie.
 
-The model is an interpolated bigram model with absolute discounting over an
-add-one word model.  Counting runs on Spark over all training documents: each
-task sends sorted (word, next word) counts to the shard of the first word,
-and each shard becomes one file with the levels of its part of the trie:
-
-* words, as sorted hashes, with running sums of their counts and pointers to
+The model is an interpolated trigram model with absolute discounting: pairs of
+words back off to single words, and those to an add-one word model.  Counting
+runs on Spark over all training documents.  Each task counts what follows each
+context, which is the word before or the two words before, and sends the sorted
+counts to the part of the trie that holds the context.  Contexts are dealt by
+hash, so the pairs that start with one frequent word spread over all parts;
+runs are merged a bounded number at a time, so what a frequent word brings to
+one task grows with its different successors and not with its occurrences.
+Each part becomes one file with these levels:
+
+* contexts, as sorted hashes, with running sums of their counts and pointers to
   their successors, all monotone and Elias-Fano coded;
-* successors, as (word number, next word's code), Elias-Fano coded, with
-  smoothed probabilities quantised to eight bits.
+* successors, as (number of the context, next word's code), Elias-Fano coded,
+  with smoothed probabilities quantised to eight bits.
 
 Scoring maps the files into memory and finds each successor by a search
 relative to its context.  A task holds one part of the trie and the tokens of
 a few megabytes of text at a time, so memory doesn't grow with the model;
-every scoring task does read the parts that its words fall into.
+every scoring task does read the parts that its contexts fall into.
 
 Tokens are the words of a text with A-Z in lower case, then one end token.
 
@@ -30,12 +35,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.llm.shared_files import create, map_bytes, new_file, new_folder
 from forgepulse.llm.succinct import Monotone
-from forgepulse.llm.words import Texts, slices, utf8
+from forgepulse.llm.words import Texts, mix, slices, utf8
 from forgepulse.session import checkpoint_root, table_path
 
 #: One document in ``FOLDS`` is held out of training.
@@ -43,12 +49,15 @@ FOLDS, HELD_OUT = 7, 2
 DISCOUNT = 0.75
 #: Tokens that a task counts or scores together.
 BATCH_TOKENS = 1_500_000
-#: Training text for each part of the trie.
+#: Training text for each part of the trie, of which there are as many for each length of context.
 PART_BYTES = 16 << 20
+#: Counts of about so much text are merged at once, and so many merged runs after that.
+MERGED_BYTES, MERGED_RUNS = 1 << 30, 64
 
 #: Hashes are below 2 ** 63.  The start is only a context, the end only a successor.
 START, END = np.uint64(0x3C6EF372FE94F82B), np.uint64(0x1F83D9ABFB41BD6B)
 _CODE = np.uint64(0xFFFFFFFF)
+_RUNS = "part int, run int, contexts binary, successors binary, codes binary, counts binary"
 
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -84,43 +93,74 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Record
         yield rows, np.concatenate(found), np.concatenate(lengths)
 
 
-def _merge(first: np.ndarray, code: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct pairs with summed counts."""
-    order = np.lexsort((code, first))
-    first, code, count = first[order], code[order], count[order]
-    new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (code[1:] != code[:-1])))
-    return first[new], code[new], np.add.reduceat(count, new)
+def contexts(words: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """For every token, the hash of the word before it and that of the two words before it."""
+    starts = np.cumsum(sizes) - sizes
+    one = np.roll(words, 1)
+    one[starts] = START
+    two = np.roll(one, 1)
+    two[starts] = START
+    return [one, mix(two * np.uint64(0x9E3779B97F4A7C15) + one) >> np.uint64(1)]
+
+
+def _merge(context: np.ndarray, code: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct (context, successor) with summed counts."""
+    order = np.lexsort((code, context))
+    context, code, count = context[order], code[order], count[order]
+    new = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (code[1:] != code[:-1])))
+    return context[new], code[new], np.add.reduceat(count, new)
+
+
+def _in_bytes(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers from 1 as single bytes: how many each one takes, and the bytes, which add up to it."""
+    times = (n + 254) // 255
+    small = np.full(int(times.sum()), 255, np.uint8)
+    small[np.cumsum(times) - 1] = n - 255 * (times - 1)
+    return times, small
+
+
+def _pack(context: np.ndarray, code: np.ndarray, count: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """Merged counts as the binary columns of a run."""
+    times, counts = _in_bytes(count)
+    context, code = np.repeat(context, times), np.repeat(code, times)
+    starts = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+    times, successors = _in_bytes(np.diff(np.append(starts, len(context))))
+    return np.repeat(context[starts], times).tobytes(), successors.tobytes(), code.tobytes(), counts.tobytes()
+
+
+def _unpack(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merged counts of all ``runs``."""
+    joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in runs.column(name)])
+    return _merge(np.repeat(joined("contexts", np.uint64), joined("successors", np.uint8)), joined("codes", np.uint32),
+                  joined("counts", np.uint8).astype(np.int64))
 
 
 def _counter(bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, sizes in _batches(batches):
-            first = np.roll(words, 1)
-            first[np.cumsum(sizes) - sizes] = START
-            first, code, n = _merge(first, (words & _CODE).astype(np.uint32), np.ones(len(words), np.int64))
-            times = (n + 254) // 255  # a count above 255 is sent in parts
-            last = np.cumsum(times) - 1
-            small = np.full(int(times.sum()), 255, np.uint8)
-            small[last] = n - 255 * (times - 1)
-            first, code = np.repeat(first, times), np.repeat(code, times)
-            part = first >> np.uint64(63 - bits)
-            edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
-            packed = []
-            for a, b in zip(edges, edges[1:]):
-                starts = np.flatnonzero(np.append(True, first[a + 1:b] != first[a:b - 1]))
-                packed.append((first[a:b][starts].tobytes(), np.diff(np.append(starts, b - a)).astype(np.uint32).tobytes(),
-                               code[a:b].tobytes(), small[a:b].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]].astype(np.int32)), *(pa.array(c, pa.binary()) for c in zip(*packed))],
-                                             ["part", "words", "successors", "codes", "counts"])
+        task = TaskContext.get().partitionId()
+        for number, (_, words, sizes) in enumerate(_batches(batches)):
+            for order, found in enumerate(contexts(words, sizes)):
+                context, code, n = _merge(found, (words & _CODE).astype(np.uint32), np.ones(len(words), np.int64))
+                part = context >> np.uint64(63 - bits)
+                edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
+                packed = [_pack(context[a:b], code[a:b], n[a:b]) for a, b in zip(edges, edges[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[edges[:-1]].astype(np.int32) + (order << bits)), pa.array(np.full(len(packed), task + number, np.int32)),
+                     *(pa.array(c, pa.binary()) for c in zip(*packed))], ["part", "run", "contexts", "successors", "codes", "counts"])
 
     return count
 
 
+def _merge_runs(runs: pa.Table) -> pa.Table:
+    columns = [pa.array([c], pa.binary()) for c in _pack(*_unpack(runs))]
+    return pa.table([*(runs.column(c).slice(0, 1) for c in ("part", "run")), *columns], runs.column_names)
+
+
 @dataclass
 class Part:
     """The levels of one part of the trie."""
 
-    words: Monotone
+    contexts: Monotone
     totals: Monotone
     pointers: Monotone
     successors: Monotone
@@ -128,18 +168,18 @@ class Part:
     codes: np.ndarray
 
     @classmethod
-    def build(cls, first: np.ndarray, code: np.ndarray, count: np.ndarray) -> Part:
-        starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
+    def build(cls, context: np.ndarray, code: np.ndarray, count: np.ndarray) -> Part:
+        starts = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
         totals = np.add.reduceat(count, starts)
-        sizes = np.diff(np.append(starts, len(first)))
+        sizes = np.diff(np.append(starts, len(context)))
         logs = -np.log10((count - DISCOUNT) / np.repeat(totals, sizes))
         step = float(logs.max()) / 255
         number = np.repeat(np.arange(len(starts), dtype=np.uint64), sizes)
-        return cls(Monotone.of(first[starts]), Monotone.of(np.append(0, np.cumsum(totals))), Monotone.of(np.append(starts, len(first))),
+        return cls(Monotone.of(context[starts]), Monotone.of(np.append(0, np.cumsum(totals))), Monotone.of(np.append(starts, len(context))),
                    Monotone.of((number << np.uint64(32)) | code), step, np.rint(logs / max(step, 1e-12)).astype(np.uint8))
 
     def write(self, out) -> None:
-        levels = [w for level in (self.words, self.totals, self.pointers, self.successors) for w in level.parts()]
+        levels = [w for level in (self.contexts, self.totals, self.pointers, self.successors) for w in level.parts()]
         out.write(np.float64(self.step).tobytes())
         out.write(np.uint64(sum(map(len, levels))).tobytes())
         for words in levels:
@@ -156,20 +196,22 @@ class Part:
         return cls(*levels, step, data[16 + 8 * size:])
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Number (or -1), count and number of successors of each word."""
-        node = self.words.find(hashes)
+        """Number (or -1), count and number of successors of each context."""
+        node = self.contexts.find(hashes)
         total, fan = np.zeros(len(node), np.int64), np.zeros(len(node), np.int64)
         known = np.flatnonzero(node >= 0)
         for out, level in ((total, self.totals), (fan, self.pointers)):
             out[known] = (level.get(node[known] + 1) - level.get(node[known])).astype(np.int64)
         return node, total, fan
 
-    def discounted(self, keys: np.ndarray) -> np.ndarray:
-        """Discounted probability of each (word number, code); 0 if not seen."""
-        place, out = self.successors.find(keys), np.zeros(len(keys))
-        seen = place >= 0
+    def discounted(self, node: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """Discounted probability of each successor of the numbered contexts, sorted by both; 0 if not seen."""
+        keys = (node.astype(np.uint64) << np.uint64(32)) | code
+        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+        place = self.successors.find(keys[new])
+        out, seen = np.zeros(len(place)), place >= 0
         out[seen] = 10.0 ** (-self.step * self.codes[place[seen]])
-        return out
+        return out[np.cumsum(new) - 1]
 
 
 @dataclass
@@ -198,46 +240,65 @@ def train(spark: SparkSession, docs: DataFrame) -> Model:
     bits = max(1, math.ceil(math.log2(max(1, size / PART_BYTES))))
     folder = new_folder(spark, "trie")
 
-    def build(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-        first = np.repeat(joined("words", np.uint64), joined("successors", np.uint32))
-        first, code, count = _merge(first, joined("codes", np.uint32), joined("counts", np.uint8).astype(np.int64))
+    def build(runs: pa.Table) -> pa.Table:
+        context, code, count = _unpack(runs)
         path = new_file(folder, ".trie")
         with create(path) as out:
-            Part.build(first, code, count).write(out)
-        inner = first != START
-        return pa.table({"part": table.column("part").slice(0, 1), "path": [path], "docs": [int(count[~inner].sum())],
-                         "words": [int(count[inner].sum())], "types": [len(np.unique(first[inner]))]})
-
-    pairs = docs.select("text").mapInArrow(_counter(bits), "part int, words binary, successors binary, codes binary, counts binary")
-    parts = pairs.groupBy("part").applyInArrow(build, "part int, path string, docs long, words long, types long").collect()
+            Part.build(context, code, count).write(out)
+        part = runs.column("part")[0].as_py()
+        inner = (context != START) & (part < 1 << bits)
+        docs = count[(context == START) & (part < 1 << bits)].sum()
+        return pa.table({"part": pa.array([part], pa.int32()), "path": [path], "docs": [int(docs)],
+                         "words": [int(count[inner].sum())], "types": [len(np.unique(context[inner]))]})
+
+    runs, groups = docs.select("text").mapInArrow(_counter(bits), _RUNS), math.ceil(size / MERGED_BYTES)
+    while groups > 1:
+        runs = runs.withColumn("run", F.col("run") % groups).groupBy("part", "run").applyInArrow(_merge_runs, _RUNS)
+        groups = math.ceil(groups / MERGED_RUNS)
+    parts = runs.groupBy("part").applyInArrow(build, "part int, path string, docs long, words long, types long").collect()
     return Model(bits, {r["part"]: r["path"] for r in parts}, *(sum(r[c] for r in parts) for c in ("docs", "words", "types")))
 
 
-def log_probabilities(model: Model, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count, word-model and model log10 probability of every token."""
-    kinds, number = np.unique(np.append(words, START), return_inverse=True)
-    number, start = number[:-1], number[-1]
-    before = np.roll(number, 1)
-    before[np.cumsum(sizes) - sizes] = start
-    keys = (before.astype(np.uint64) << np.uint64(32)) | (words & _CODE)
-    order = np.argsort(keys)
-    part = kinds >> np.uint64(63 - model.bits)
-    total, fan = np.zeros(len(kinds), np.int64), np.zeros(len(kinds), np.int64)
-    seen = np.zeros(len(words))
-    for p, path in sorted(model.paths.items()):
-        a, b = np.searchsorted(part, [p, p + 1])
-        if a == b:
+def _search(model: Model, order: int, kinds: np.ndarray, number: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts and numbers of successors of the sorted contexts ``kinds``, and the
+    discounted probability of every token, whose context has the given number."""
+    by_context = np.argsort((number.astype(np.uint64) << np.uint64(32)) | codes)
+    edges = np.searchsorted(kinds >> np.uint64(63 - model.bits), np.arange((1 << model.bits) + 1))
+    places = np.searchsorted(number[by_context], edges)
+    total, fan, seen = np.zeros(len(kinds), np.int64), np.zeros(len(kinds), np.int64), np.zeros(len(number))
+    for part in range(1 << model.bits):
+        path, a, b = model.paths.get(part + (order << model.bits)), edges[part], edges[part + 1]
+        if path is None or a == b:
             continue
         level = Part.read(map_bytes(path))
         node, total[a:b], fan[a:b] = level.lookup(kinds[a:b])
-        own = order[slice(*np.searchsorted(before[order], [a, b]))]
-        own = own[node[before[own] - a] >= 0]
-        seen[own] = level.discounted((node[before[own] - a].astype(np.uint64) << np.uint64(32)) | (words[own] & _CODE))
-    back_off = np.where(total > 0, DISCOUNT * fan / np.maximum(total, 1), 1.0)[before]
-    counts = np.where(words == END, model.docs, total[number])
+        own = by_context[places[part]:places[part + 1]]
+        nodes = node[number[own] - a]
+        own, nodes = own[nodes >= 0], nodes[nodes >= 0]
+        seen[own] = level.discounted(nodes, codes[own])
+    return total, fan, seen
+
+
+def log_probabilities(model: Model, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count, word-model and model log10 probability of every token."""
+    codes = words & _CODE
+    kinds, number = np.unique(np.append(words, START), return_inverse=True)
+    before = np.roll(number[:-1], 1)
+    before[np.cumsum(sizes) - sizes] = number[-1]
+    total, fan, seen = _search(model, 0, kinds, before, codes)
+    counts = np.where(words == END, model.docs, total[number[:-1]])
     single = (counts + 1) / (model.train_tokens + model.vocabulary + 1)
-    return counts, np.log10(single), np.log10(seen + back_off * single)
+    full = seen + _back_off(total, fan)[before] * single
+    for order, found in enumerate(contexts(words, sizes)[1:], 1):
+        kinds, number = np.unique(found, return_inverse=True)
+        total, fan, seen = _search(model, order, kinds, number, codes)
+        full = seen + _back_off(total, fan)[number] * full
+    return counts, np.log10(single), np.log10(full)
+
+
+def _back_off(total: np.ndarray, fan: np.ndarray) -> np.ndarray:
+    """What discounting leaves to shorter contexts: all of it after contexts that were never seen."""
+    return np.where(total > 0, DISCOUNT * fan / np.maximum(total, 1), 1.0)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

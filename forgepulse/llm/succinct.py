@@ -2,7 +2,8 @@
 
 The low bits of each value are packed; the high bits are a bit vector with
 one set bit for each value and one clear bit for each step of the high part.
-That takes about two bits a value besides the low bits.
+That takes about two bits a value besides the low bits, and four more for
+running counts of set and clear bits, so that opening a sequence reads none of it.
 """
 
 from __future__ import annotations
@@ -38,11 +39,9 @@ def _select(words: np.ndarray, before: np.ndarray, k: np.ndarray, flip: np.uint6
 class Monotone:
     """A sorted sequence of integers below 2 ** 63."""
 
-    def __init__(self, n: int, shift: int, low: np.ndarray, high: np.ndarray):
+    def __init__(self, n: int, shift: int, low: np.ndarray, high: np.ndarray, ones: np.ndarray, zeros: np.ndarray):
         self.n, self.shift, self.low, self.high = n, shift, low, high
-        ones = np.bitwise_count(high).astype(np.int64)
-        self.ones = np.concatenate([[0], np.cumsum(ones)])[:-1]
-        self.zeros = np.arange(len(high)) * 64 - self.ones
+        self.ones, self.zeros = ones, zeros
 
     @classmethod
     def of(cls, values: np.ndarray) -> Monotone:
@@ -56,17 +55,20 @@ class Monotone:
         packed |= _pack(len(packed), (bit >> 6) + 1, np.where(inner > 0, low >> ((np.uint64(64) - inner) & np.uint64(63)), 0))
         place = (values >> s).astype(np.int64) + index
         high = _pack(((top >> shift) + n) // 64 + 2, place >> 6, _ONE << (place & 63).astype(np.uint64))
-        return cls(n, shift, packed, high)
+        ones = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])[:-1]
+        return cls(n, shift, packed, high, ones, np.arange(len(high)) * 64 - ones)
 
     def parts(self) -> list[np.ndarray]:
-        return [np.array([self.n, self.shift, len(self.low), len(self.high)], np.uint64), self.low, self.high]
+        return [np.array([self.n, self.shift, len(self.low), len(self.high)], np.uint64), self.low, self.high,
+                self.ones.view(np.uint64), self.zeros.view(np.uint64)]
 
     @classmethod
     def read(cls, words: np.ndarray, at: int) -> tuple[Monotone, int]:
         """The sequence stored at word ``at``, and the word after it."""
-        n, shift, low, high = map(int, words[at:at + 4])
-        at += 4
-        return cls(n, shift, words[at:at + low], words[at + low:at + low + high]), at + low + high
+        n, shift, n_low, n_high = map(int, words[at:at + 4])
+        end = at + 4 + n_low + 3 * n_high
+        low, high, ones, zeros = np.split(words[at + 4:end], np.cumsum([n_low, n_high, n_high]))
+        return cls(n, shift, low, high, ones.view(np.int64), zeros.view(np.int64)), end
 
     def _low(self, index: np.ndarray) -> np.ndarray:
         bit = index * self.shift

@@ -196,19 +196,28 @@ def test_monotone_sequences(n, top):
     assert ((level.find(asked) >= 0) == np.isin(asked, values)).all()
 
 
-def test_language_model_matches_a_plain_one(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("merged", [ngram_trie.MERGED_BYTES, 100_000])
+def test_language_model_matches_a_plain_one(spark, odd_docs, no_docs, monkeypatch, merged):
+    monkeypatch.setattr(ngram_trie, "MERGED_BYTES", merged)
+    monkeypatch.setattr(ngram_trie, "MERGED_RUNS", 2)
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     docs = {r.doc_id: [*WORD.findall((r.text or "").translate(lower)), None] for r in odd_docs.collect()}
     repeats = Counter(r.doc_id for r in odd_docs.collect())
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in docs}
-    single, pairs, total, fan = Counter(), Counter(), Counter(), Counter()
+    single, follows, total, fan = Counter(), Counter(), Counter(), Counter()
+    context = lambda t: zip(["\n", "\n", *t], ["\n", *t], t)
     for i, t in docs.items():
-        for a, b in zip(["\n", *t], t) if not held[i] else ():
-            single[b] += repeats[i]
-            pairs[a, b] += repeats[i]
-    for (a, _), n in pairs.items():
-        total[a] += n
-        fan[a] += 1
+        for a, b, w in context(t) if not held[i] else ():
+            single[w] += repeats[i]
+            follows[(b,), w] += repeats[i]
+            follows[(a, b), w] += repeats[i]
+    for (before, _), n in follows.items():
+        total[before] += n
+        fan[before] += 1
+
+    def smoothed(before, w, shorter):
+        return (max(follows[before, w] - 0.75, 0) + 0.75 * fan[before] * shorter) / total[before] if total[before] else shorter
+
     n, v = sum(single.values()), len(single)
     model = ngram_trie.train(spark, odd_docs.where(~ngram_trie.held_out(odd_docs["doc_id"])))
     rows = ngram_trie.score(odd_docs, model).collect()
@@ -216,7 +225,7 @@ def test_language_model_matches_a_plain_one(spark, odd_docs, no_docs):
     for r in rows:
         t = docs[r.doc_id]
         base = [(single[w] + 1) / (n + v + 1) for w in t]
-        full = [max(pairs[a, b] - 0.75, 0) / total[a] + 0.75 * fan[a] / total[a] * p if total[a] else p for a, b, p in zip(["\n", *t], t, base)]
+        full = [smoothed((a, b), w, smoothed((b,), w, p)) for (a, b, w), p in zip(context(t), base)]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[r.doc_id], len(t), sum(single[w] > 0 for w in t), n)
         assert r.base_score == pytest.approx(sum(map(math.log10, base)))
         assert r.score == pytest.approx(sum(map(math.log10, full)), abs=0.02 * len(t))
