@@ -10,7 +10,9 @@ runs are merged a bounded number at a time, so what a frequent word brings to
 one task grows with its different successors and not with its occurrences.
 Each part becomes one file with these levels:
 
-* contexts, as sorted hashes, with running sums of their counts and pointers to
+* contexts, as sorted hashes (whole ones of words, and 32 bits besides the
+  number of the part for pairs, of which about one in some thousands then
+  shares its counts with another), with running sums of their counts and pointers to
   their successors, all monotone and Elias-Fano coded;
 * successors, as (number of the context, next word's code), Elias-Fano coded,
   with smoothed probabilities quantised to eight bits.
@@ -103,6 +105,11 @@ def contexts(words: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     return [one, mix(two * np.uint64(0x9E3779B97F4A7C15) + one) >> np.uint64(1)]
 
 
+def _stored(context: np.ndarray, order: int, bits: int) -> np.ndarray:
+    """Contexts of one part as the trie stores them, in the same order."""
+    return (context >> np.uint64(31 - bits)).astype(np.uint32) if order else context
+
+
 def _merge(context: np.ndarray, code: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct (context, successor) with summed counts."""
     order = np.lexsort((code, context))
@@ -128,10 +135,11 @@ def _pack(context: np.ndarray, code: np.ndarray, count: np.ndarray) -> tuple[byt
     return np.repeat(context[starts], times).tobytes(), successors.tobytes(), code.tobytes(), counts.tobytes()
 
 
-def _unpack(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(runs: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merged counts of all ``runs``."""
     joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in runs.column(name)])
-    return _merge(np.repeat(joined("contexts", np.uint64), joined("successors", np.uint8)), joined("codes", np.uint32),
+    kind = np.uint32 if runs.column("part")[0].as_py() >> bits else np.uint64
+    return _merge(np.repeat(joined("contexts", kind), joined("successors", np.uint8)), joined("codes", np.uint32),
                   joined("counts", np.uint8).astype(np.int64))
 
 
@@ -143,7 +151,7 @@ def _counter(bits: int):
                 context, code, n = _merge(found, (words & _CODE).astype(np.uint32), np.ones(len(words), np.int64))
                 part = context >> np.uint64(63 - bits)
                 edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
-                packed = [_pack(context[a:b], code[a:b], n[a:b]) for a, b in zip(edges, edges[1:])]
+                packed = [_pack(_stored(context[a:b], order, bits), code[a:b], n[a:b]) for a, b in zip(edges, edges[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part[edges[:-1]].astype(np.int32) + (order << bits)), pa.array(np.full(len(packed), task + number, np.int32)),
                      *(pa.array(c, pa.binary()) for c in zip(*packed))], ["part", "run", "contexts", "successors", "codes", "counts"])
@@ -151,9 +159,12 @@ def _counter(bits: int):
     return count
 
 
-def _merge_runs(runs: pa.Table) -> pa.Table:
-    columns = [pa.array([c], pa.binary()) for c in _pack(*_unpack(runs))]
-    return pa.table([*(runs.column(c).slice(0, 1) for c in ("part", "run")), *columns], runs.column_names)
+def _merger(bits: int):
+    def merge(runs: pa.Table) -> pa.Table:
+        columns = [pa.array([c], pa.binary()) for c in _pack(*_unpack(runs, bits))]
+        return pa.table([*(runs.column(c).slice(0, 1) for c in ("part", "run")), *columns], runs.column_names)
+
+    return merge
 
 
 @dataclass
@@ -241,7 +252,7 @@ def train(spark: SparkSession, docs: DataFrame) -> Model:
     folder = new_folder(spark, "trie")
 
     def build(runs: pa.Table) -> pa.Table:
-        context, code, count = _unpack(runs)
+        context, code, count = _unpack(runs, bits)
         path = new_file(folder, ".trie")
         with create(path) as out:
             Part.build(context, code, count).write(out)
@@ -253,7 +264,7 @@ def train(spark: SparkSession, docs: DataFrame) -> Model:
 
     runs, groups = docs.select("text").mapInArrow(_counter(bits), _RUNS), math.ceil(size / MERGED_BYTES)
     while groups > 1:
-        runs = runs.withColumn("run", F.col("run") % groups).groupBy("part", "run").applyInArrow(_merge_runs, _RUNS)
+        runs = runs.withColumn("run", F.col("run") % groups).groupBy("part", "run").applyInArrow(_merger(bits), _RUNS)
         groups = math.ceil(groups / MERGED_RUNS)
     parts = runs.groupBy("part").applyInArrow(build, "part int, path string, docs long, words long, types long").collect()
     return Model(bits, {r["part"]: r["path"] for r in parts}, *(sum(r[c] for r in parts) for c in ("docs", "words", "types")))
@@ -271,7 +282,7 @@ def _search(model: Model, order: int, kinds: np.ndarray, number: np.ndarray, cod
         if path is None or a == b:
             continue
         level = Part.read(map_bytes(path))
-        node, total[a:b], fan[a:b] = level.lookup(kinds[a:b])
+        node, total[a:b], fan[a:b] = level.lookup(_stored(kinds[a:b], order, model.bits))
         own = by_context[places[part]:places[part + 1]]
         nodes = node[number[own] - a]
         own, nodes = own[nodes >= 0], nodes[nodes >= 0]

@@ -2,7 +2,7 @@
 
 The low bits of each value are packed; the high bits are a bit vector with
 one set bit for each value and one clear bit for each step of the high part.
-That takes about two bits a value besides the low bits, and four more for
+That takes about two bits a value besides the low bits, and two more for
 running counts of set and clear bits, so that opening a sequence reads none of it.
 """
 
@@ -25,7 +25,7 @@ def _pack(words: int, at: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _select(words: np.ndarray, before: np.ndarray, k: np.ndarray, flip: np.uint64) -> np.ndarray:
     """Position of the k-th set bit of ``words ^ flip``; ``before`` counts those before each word."""
-    at = np.searchsorted(before, k, "right") - 1
+    at = np.searchsorted(before, k.astype(before.dtype), "right") - 1
     word, left = words[at] ^ flip, (k - before[at]).astype(np.uint64)
     place = np.zeros(len(k), np.uint64)
     for width in (32, 16, 8, 4, 2, 1):
@@ -54,9 +54,9 @@ class Monotone:
         packed = _pack(n * shift // 64 + 2, bit >> 6, low << inner)
         packed |= _pack(len(packed), (bit >> 6) + 1, np.where(inner > 0, low >> ((np.uint64(64) - inner) & np.uint64(63)), 0))
         place = (values >> s).astype(np.int64) + index
-        high = _pack(((top >> shift) + n) // 64 + 2, place >> 6, _ONE << (place & 63).astype(np.uint64))
-        ones = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])[:-1]
-        return cls(n, shift, packed, high, ones, np.arange(len(high)) * 64 - ones)
+        high = _pack(((top >> shift) + n) // 128 * 2 + 4, place >> 6, _ONE << (place & 63).astype(np.uint64))
+        ones = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])[:-1].astype(np.uint32)
+        return cls(n, shift, packed, high, ones, (np.arange(len(high)) * 64 - ones).astype(np.uint32))
 
     def parts(self) -> list[np.ndarray]:
         return [np.array([self.n, self.shift, len(self.low), len(self.high)], np.uint64), self.low, self.high,
@@ -66,9 +66,9 @@ class Monotone:
     def read(cls, words: np.ndarray, at: int) -> tuple[Monotone, int]:
         """The sequence stored at word ``at``, and the word after it."""
         n, shift, n_low, n_high = map(int, words[at:at + 4])
-        end = at + 4 + n_low + 3 * n_high
-        low, high, ones, zeros = np.split(words[at + 4:end], np.cumsum([n_low, n_high, n_high]))
-        return cls(n, shift, low, high, ones.view(np.int64), zeros.view(np.int64)), end
+        end = at + 4 + n_low + 2 * n_high
+        low, high, ones, zeros = np.split(words[at + 4:end], np.cumsum([n_low, n_high, n_high // 2]))
+        return cls(n, shift, low, high, ones.view(np.uint32), zeros.view(np.uint32)), end
 
     def _low(self, index: np.ndarray) -> np.ndarray:
         bit = index * self.shift
@@ -85,7 +85,7 @@ class Monotone:
         """Place of the first element that is not smaller than each value."""
         values = values.astype(np.uint64)
         high, low = (values >> np.uint64(self.shift)).astype(np.int64), values & ((_ONE << np.uint64(self.shift)) - _ONE)
-        steps = int(self.zeros[-1] + 64 - np.bitwise_count(self.high[-1]))
+        steps = int(self.zeros[-1]) + 64 - int(np.bitwise_count(self.high[-1]))
         begin, end = np.full(len(values), self.n), np.full(len(values), self.n)
         for out, step in ((begin, high - 1), (end, high)):
             inside = np.flatnonzero((step >= 0) & (step < steps))
