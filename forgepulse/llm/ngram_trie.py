@@ -59,6 +59,8 @@ MERGED_BYTES, MERGED_RUNS = 1 << 30, 64
 #: Hashes are below 2 ** 63.  The start is only a context, the end only a successor.
 START, END = np.uint64(0x3C6EF372FE94F82B), np.uint64(0x1F83D9ABFB41BD6B)
 _CODE = np.uint64(0xFFFFFFFF)
+#: The trie keeps so many leading bits of a successor's 32-bit code.
+CODE_BITS = 28
 _RUNS = "part int, run int, contexts binary, successors binary, codes binary, counts binary"
 
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -167,6 +169,11 @@ def _merger(bits: int):
     return merge
 
 
+def _keys(number: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Successors by the number of their context and their code."""
+    return (number << np.uint64(CODE_BITS)) | (code >> (32 - CODE_BITS)).astype(np.uint64)
+
+
 @dataclass
 class Part:
     """The levels of one part of the trie."""
@@ -187,7 +194,7 @@ class Part:
         step = float(logs.max()) / 255
         number = np.repeat(np.arange(len(starts), dtype=np.uint64), sizes)
         return cls(Monotone.of(context[starts]), Monotone.of(np.append(0, np.cumsum(totals))), Monotone.of(np.append(starts, len(context))),
-                   Monotone.of((number << np.uint64(32)) | code), step, np.rint(logs / max(step, 1e-12)).astype(np.uint8))
+                   Monotone.of(_keys(number, code)), step, np.rint(logs / max(step, 1e-12)).astype(np.uint8))
 
     def write(self, out) -> None:
         levels = [w for level in (self.contexts, self.totals, self.pointers, self.successors) for w in level.parts()]
@@ -217,7 +224,7 @@ class Part:
 
     def discounted(self, node: np.ndarray, code: np.ndarray) -> np.ndarray:
         """Discounted probability of each successor of the numbered contexts, sorted by both; 0 if not seen."""
-        keys = (node.astype(np.uint64) << np.uint64(32)) | code
+        keys = _keys(node.astype(np.uint64), code)
         new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
         place = self.successors.find(keys[new])
         out, seen = np.zeros(len(place)), place >= 0
