@@ -3,14 +3,17 @@
 Documents are sets of word n-grams (five words).  Copies of a text are joined
 as one.  Each distinct text gets a MinHash signature cut into bands; the
 number of bands and of rows in a band follow from the recall wanted at the
-similarity threshold.  A shuffle on band hashes ties texts that share a band
-into candidate groups, and within a group every pair is verified on the full
-n-gram sets, so false candidates cost time and change nothing.
-
-A candidate group of any size is dealt out in blocks: each pair of blocks is
-one piece of work that returns one row for each text, with its number of
-links, never the pairs themselves.  Counting links between different texts
-compares all of them within their group; copies add nothing to that.
+similarity threshold.  A shuffle on band hashes finds the texts that share a
+band, and each such pair is verified once on the full n-gram sets, so false
+candidates cost time and change nothing.
+
+The texts of a band hash go by the smallest id among them, their lead.  Near
+copies share many bands but few leads, so texts meet once for each lead, not
+once for each band, and a pair with several leads counts with the smallest.
+The texts of a lead are dealt out in blocks if they are many: each pair of
+blocks is one piece of work that returns one row for each text, with its
+number of links, never the pairs themselves.  Texts that only hang together
+through others, such as pages from one template, are not compared.
 
 Defined results for odd rows: a text of fewer than n words is the one n-gram
 of all its words; null, empty and blank texts have no n-grams and only match
@@ -42,8 +45,8 @@ MAX_HASHES = 144
 #: A block holds about so many texts and n-grams at most.
 BLOCK_TEXTS = 1024
 BLOCK_NGRAMS = 1 << 20
-#: N-grams in more than so many texts of a block are counted by matrix product.
-COMMON = 24
+#: So many n-grams of a block are held as bits at once.
+BIT_COLUMNS = 1 << 16
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -109,64 +112,63 @@ def signatures(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
     return rows_.mapInArrow(sign, "doc_id long, digest binary, ngrams long, bands array<long>")
 
 
-def shared_ngrams(a: np.ndarray, a_row: np.ndarray, n: int, b: np.ndarray, b_row: np.ndarray, m: int) -> np.ndarray:
-    """How many n-grams each of n sets shares with each of m others."""
-    out = np.zeros(n * m, np.float32)
-    keys, column = np.unique(np.concatenate([a, b]), return_inverse=True)
-    left, right = column[:len(a)], column[len(a):]
-    n_left, n_right = np.bincount(left, minlength=len(keys)), np.bincount(right, minlength=len(keys))
-    both = (n_left > 0) & (n_right > 0)
-    common = both & (np.maximum(n_left, n_right) > COMMON)
-    lists = []
-    for col, rows, size in ((left, a_row, n_left), (right, b_row, n_right)):
-        lists.append((rows[np.argsort(col, kind="stable")], np.concatenate([[0], np.cumsum(size)])))
-    rare = np.flatnonzero(both & ~common)
-    kind = n_left[rare] * (COMMON + 1) + n_right[rare]
-    for k in np.unique(kind):
-        own, (p, q) = rare[kind == k], divmod(int(k), COMMON + 1)
-        x = lists[0][0][lists[0][1][own][:, None] + np.arange(p)]
-        y = lists[1][0][lists[1][1][own][:, None] + np.arange(q)]
-        np.add.at(out, (x[:, :, None] * m + y[:, None, :]).ravel(), 1)
-    out = out.reshape(n, m)
-    number = np.cumsum(common) - 1
-    for start in range(0, int(common.sum()), 2048):
-        part = common & (number >= start) & (number < start + 2048)
-        grids = []
-        for col, rows, height in ((left, a_row, n), (right, b_row, m)):
-            grid, own = np.zeros((height, min(2048, int(part.sum()))), np.float32), part[col]
-            grid[rows[own], number[col[own]] - start] = 1
-            grids.append(grid)
-        out += grids[0] @ grids[1].T
-    return out
-
+def partners(leads: np.ndarray, lead: int, others: np.ndarray) -> list[np.ndarray]:
+    """For each row of ``leads`` the rows of ``others`` it is compared with under ``lead``.
 
-def link_block(ids: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], side: np.ndarray, across: bool,
-               similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    Both hold one text a row and the lead of each of its bands, below 0 where
+    it has the band to itself.  Two texts share a band if it has the same lead
+    for both; the smallest lead they share is the one that compares them.
+    """
+    none = np.iinfo(leads.dtype).max
+    others = np.where(others < 0, none, others).T.copy()
+    return [np.flatnonzero(np.where(others == own[:, None], others, none).min(0) == lead) for own in leads]
+
+
+def bit_rows(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """The sets as rows of bits, one for each n-gram that several sets hold, some n-grams at a time."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.where(found > 1, np.cumsum(found > 1) - 1, -1)[column]
+    for start in range(0, int(number.max(initial=-1)) + 1, BIT_COLUMNS):
+        own = (number >= start) & (number < start + BIT_COLUMNS)
+        at = number[own] - start
+        bits = np.zeros((len(sets), int(at.max()) // 64 + 1), np.uint64)
+        np.bitwise_or.at(bits, (row[own], at // 64), np.uint64(1) << (at % 64).astype(np.uint64))
+        yield bits
+
+
+def link_block(ids: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], leads: np.ndarray, lead: int, side: np.ndarray,
+               across: bool, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of every text and the smallest id it is tied to.
 
-    With ``across``, only pairs across the two sides are compared, and there
-    are none if a side is empty.
+    Only pairs that ``lead`` compares count.  With ``across``, only pairs
+    across the two sides are compared, and there are none if a side is empty.
     """
     a = b = np.arange(len(ids))
     if across:
         a, b = (np.flatnonzero(side == s) for s in (0, 1))
-        if not len(a) or not len(b):
-            return np.zeros(len(ids), np.int64), ids.copy()
+    links, root = np.zeros(len(ids), np.int64), ids.copy()
+    if not len(a) or not len(b):
+        return links, root
+    met = partners(leads[a], lead, leads[b])
+    if not across:
+        met = [near[near > i] for i, near in enumerate(met)]
+    shared = [np.zeros(len(near), np.int64) for near in met]
+    for bits in bit_rows(sets):
+        for own, near, count in zip(a, met, shared):
+            if len(near):
+                count += np.bitwise_count(bits[b[near]] & bits[own]).sum(1, dtype=np.int64)
     size = np.array([len(s) for s in sets])
-    flat = lambda own: (np.concatenate([sets[i] for i in own]), np.repeat(np.arange(len(own)), size[own]))
-    shared = shared_ngrams(*flat(a), len(a), *flat(b), len(b))
-    linked = shared >= similarity * (size[a][:, None] + size[b][None, :] - shared) - 1e-6
-    if a is b:
-        np.fill_diagonal(linked, False)
-    links = np.zeros(len(ids), np.int64)
-    links[a] += linked @ copies[b]
-    if a is not b:
-        links[b] += copies[a] @ linked
-    root, most = ids.copy(), np.iinfo(np.int64).max
+    x, y = np.repeat(a, [len(near) for near in met]), b[np.concatenate(met)]
+    shared = np.concatenate(shared)
+    linked = shared >= similarity * (size[x] + size[y] - shared) - 1e-6
+    x, y = x[linked], y[linked]
+    np.add.at(links, x, copies[y])
+    np.add.at(links, y, copies[x])
     while True:
         old = root.copy()
-        root[a] = np.minimum(root[a], np.where(linked, root[b][None, :], most).min(1, initial=most))
-        root[b] = np.minimum(root[b], np.where(linked, root[a][:, None], most).min(0, initial=most))
+        np.minimum.at(root, x, root[y])
+        np.minimum.at(root, y, root[x])
         if (old == root).all():
             return links, root
 
@@ -180,35 +182,38 @@ def near_copies(spark: SparkSession, docs: DataFrame, similarity: float = SIMILA
                                          F.first("ngrams").alias("ngrams"), F.first("bands").alias("bands"))
     texts = texts.checkpoint(eager=True)
 
-    banded = texts.select("text_id", F.explode("bands").alias("band"))
+    banded = texts.where("text_id is not null").select("text_id", F.posexplode("bands").alias("number", "band"))
     leads = banded.groupBy("band").agg(F.min("text_id").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    ties = banded.join(leads, "band").where("text_id <> lead").select(F.col("lead").alias("src"), F.col("text_id").alias("dst"))
-    groups = connected_components(spark, ties).select(F.col("id").alias("text_id"), F.col("group_id").alias("candidates"))
-    members = groups.join(texts.select("text_id", "copies", "ngrams"), "text_id").checkpoint(eager=True)
+    own_leads = F.array(*(F.max(F.when(F.col("number") == i, F.col("lead"))) for i in range(choose_bands(similarity, recall)[0])))
+    members = (banded.join(leads, "band").groupBy("text_id").agg(own_leads.alias("leads"))
+               .join(texts.select("text_id", "copies", "ngrams"), "text_id").checkpoint(eager=True))
 
-    sizes = members.groupBy("candidates").agg(F.count(F.lit(1)).alias("n"), F.sum("ngrams").alias("total"))
+    met = members.select("text_id", "ngrams", F.explode(F.array_distinct(F.array_compact("leads"))).alias("lead"))
+    sizes = met.groupBy("lead").agg(F.count(F.lit(1)).alias("n"), F.sum("ngrams").alias("total"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("total") / BLOCK_NGRAMS)).cast("int")
-    sizes = sizes.select("candidates", blocks.alias("blocks"))
-    total = members.agg(F.sum("ngrams")).first()[0] or 0
+    places = (met.join(sizes.select("lead", blocks.alias("blocks")), "lead")
+              .groupBy("text_id").agg(F.collect_list(F.struct("lead", "blocks")).alias("places")))  # at most one a band
+    total = met.agg(F.sum("ngrams")).first()[0] or 0
     bins = max(1, math.ceil(total / BLOCK_NGRAMS)) * 2
 
-    active = members.join(sizes, "candidates").select("text_id", "candidates", "copies", "blocks")
     own = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
-    pieces = own.join(active, "text_id").mapInArrow(_to_sets, "text_id long, candidates long, copies long, blocks int, ngrams binary")
+    active = members.select("text_id", "copies", "leads").join(places, "text_id")
+    pieces = own.join(active, "text_id").mapInArrow(
+        _to_sets, "text_id long, copies long, leads array<long>, places array<struct<lead: long, blocks: int>>, ngrams binary")
+    pieces = pieces.select("text_id", "copies", "leads", "ngrams", F.inline("places"))
     block = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
     pieces = pieces.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pieces = pieces.select(
-        "text_id", "candidates", "copies", "ngrams", (F.col("blocks") > 1).alias("split"),
+        "text_id", "lead", "copies", "leads", "ngrams", (F.col("blocks") > 1).alias("split"),
         (F.col("block") > F.col("other")).cast("int").alias("side"),
-        F.when(F.col("blocks") > 1, F.col("candidates")).otherwise(F.pmod(F.xxhash64("candidates"), F.lit(bins))).alias("bin"),
+        F.when(F.col("blocks") > 1, F.col("lead")).otherwise(F.pmod(F.xxhash64("lead"), F.lit(bins))).alias("bin"),
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    found = (pieces.groupBy("split", "bin", "low", "high").applyInArrow(_linker(similarity), "text_id long, split boolean, links long, root long")
+    found = (pieces.groupBy("split", "bin", "low", "high").applyInArrow(_linker(similarity), "text_id long, links long, root long")
              .checkpoint(eager=True))
 
-    split = connected_components(spark, found.where("split").select(F.col("root").alias("src"), F.col("text_id").alias("dst")))
-    classes = (found.where("not split").select("text_id", "links", F.col("root").alias("class_id"))
-               .unionByName(found.where("split").groupBy("text_id").agg(F.sum("links").alias("links"))
-                            .join(split.select(F.col("id").alias("text_id"), F.col("group_id").alias("class_id")), "text_id")))
+    ties = connected_components(spark, found.select(F.col("root").alias("src"), F.col("text_id").alias("dst")))
+    classes = (found.groupBy("text_id").agg(F.sum("links").alias("links"))
+               .join(ties.select(F.col("id").alias("text_id"), F.col("group_id").alias("class_id")), "text_id"))
     texts = texts.join(classes, "text_id", "left").select(
         "digest", F.coalesce("class_id", "text_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.select("doc_id", "digest").join(texts, "digest").select("doc_id", "class_id", "n_links")
@@ -218,24 +223,31 @@ def _to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         keys, offsets = ngram_sets(batch.column("text"))
         sets = pa.array([keys[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
-        names = ["text_id", "candidates", "copies", "blocks"]
+        names = ["text_id", "copies", "leads", "places"]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), sets], [*names, "ngrams"])
 
 
 def _linker(similarity: float):
     def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("candidates", "ascending"), ("text_id", "ascending")]).combine_chunks()
-        ids = table.column("text_id").to_numpy()
-        table = table.filter(pa.array(np.append(True, ids[1:] != ids[:-1]))).combine_chunks()
-        ids, group, copies, side = (table.column(c).to_numpy() for c in ("text_id", "candidates", "copies", "side"))
         across = table.column("low")[0] != table.column("high")[0]
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("ngrams")]
+        ids, lead = (table.column(c).to_numpy() for c in ("text_id", "lead"))
+        order = np.lexsort((ids, lead))
+        order = order[np.append(True, (np.diff(ids[order]) != 0) | (np.diff(lead[order]) != 0))]  # copies of a text come several times
+        ids, lead, copies, side = (table.column(c).to_numpy()[order] for c in ("text_id", "lead", "copies", "side"))
+        ngrams = table.column("ngrams")
+        leads = table.column("leads").combine_chunks().flatten()
+        _, numbers = np.unique(np.append(lead, leads.drop_null().to_numpy()), return_inverse=True)
+        own = np.full(len(leads), -1)
+        own[leads.is_valid().to_numpy(zero_copy_only=False)] = numbers[len(lead):]
+        own = own.reshape(table.num_rows, -1)[order]
         links, roots = np.zeros(len(ids), np.int64), ids.copy()
-        edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+        edges = np.flatnonzero(np.concatenate([[True], lead[1:] != lead[:-1], [True]]))
         for a, b in zip(edges, edges[1:]):
             if b - a > 1:
-                links[a:b], roots[a:b] = link_block(ids[a:b], copies[a:b], sets[a:b], side[a:b], across, similarity)
-        return pa.table({"text_id": ids, "split": table.column("split"), "links": links, "root": roots})
+                sets = [np.frombuffer(ngrams[i].as_buffer(), np.uint64) for i in order[a:b]]
+                links[a:b], roots[a:b] = link_block(ids[a:b], copies[a:b], sets, own[a:b], numbers[a], side[a:b], across, similarity)
+        tied = links > 0
+        return pa.table({"text_id": ids[tied], "links": links[tied], "root": roots[tied]})
 
     return link
 

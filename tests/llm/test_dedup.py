@@ -5,6 +5,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 from compare import run_sql
 
 from forgepulse.llm import digest_runs, near_copies
@@ -74,6 +75,23 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert Counter(tuple(r) for r in near_copies.near_copies(spark, docs).collect()) == plain_links(rows)
 
 
+def test_only_texts_that_share_a_band_are_compared(spark, monkeypatch):
+    """Texts made up for the test share one passage: alike enough to share some bands, too little for a link."""
+    passage = [f"p{i}" for i in range(64)]
+    rows = [(i, " ".join(passage + [f"own{i}x{j}" for j in range(40)])) for i in range(300)]
+    rows += [(300 + i, f"new{i} " + rows[i][1]) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bands = np.array([r.bands for r in near_copies.signatures(docs, 0.8, 0.999).orderBy("doc_id").collect()])
+    sharing = [np.flatnonzero((bands[i + 1:] == own).any(1)) + i + 1 for i, own in enumerate(bands)]
+    lead = np.array([[np.flatnonzero(column == h)[0] if (column == h).sum() > 1 else -1 for h in column] for column in bands.T]).T
+    met = [np.concatenate(found) for found in zip(*(near_copies.partners(lead, k, lead) for k in np.unique(lead[lead >= 0])))]
+    assert 0 < sum(map(len, sharing)) < len(rows) ** 2 / 8
+    assert all(sorted(own[own > i]) == list(want) for i, (own, want) in enumerate(zip(met, sharing)))
+    for texts in (1024, 50):
+        monkeypatch.setattr(near_copies, "BLOCK_TEXTS", texts)
+        assert Counter(tuple(r) for r in near_copies.near_copies(spark, docs).collect()) == plain_links(rows)
+
+
 def test_few_long_texts_leave_blocks_empty(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_NGRAMS", 96)
     rows = []
