@@ -1,9 +1,7 @@
-"""Connected components against a plain search, with and without the one-task finish."""
+"""Connected components against a plain search."""
 
 import random
 
-import pytest
-
 from forgepulse.operators.graph import connected_components
 
 
@@ -23,14 +21,13 @@ def components(edges):
     return found
 
 
-@pytest.mark.parametrize("last_edges", [0, 5, 100_000])
-def test_components_match_a_plain_search(spark, last_edges):
+def test_components_match_a_plain_search(spark):
     draw = random.Random(3)
     path = [(i, i + 1) for i in range(1000, 1040)]
     star = [(2000, i) for i in range(2001, 2100)]
     loose = [(draw.randrange(100), draw.randrange(100)) for _ in range(60)]
     edges = path + star + loose + [(7, 7), (500, 500), (2000, 2001)]
-    got = connected_components(spark, spark.createDataFrame(edges, "src long, dst long"), last_edges)
+    got = connected_components(spark, spark.createDataFrame(edges, "src long, dst long"))
     assert {r["id"]: r["group_id"] for r in got.collect()} == components(edges)
 
 
