@@ -183,15 +183,16 @@ def near_copies(spark: SparkSession, docs: DataFrame, similarity: float = SIMILA
     texts = texts.checkpoint(eager=True)
 
     banded = texts.where("text_id is not null").select("text_id", F.posexplode("bands").alias("number", "band"))
-    leads = banded.groupBy("band").agg(F.min("text_id").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # Stored apart from the join, so that Spark can split a band or lead that very many texts share.
+    leads = banded.groupBy("band").agg(F.min("text_id").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint(eager=True)
     own_leads = F.array(*(F.max(F.when(F.col("number") == i, F.col("lead"))) for i in range(choose_bands(similarity, recall)[0])))
     members = (banded.join(leads, "band").groupBy("text_id").agg(own_leads.alias("leads"))
                .join(texts.select("text_id", "copies", "ngrams"), "text_id").checkpoint(eager=True))
 
     met = members.select("text_id", "ngrams", F.explode(F.array_distinct(F.array_compact("leads"))).alias("lead"))
-    sizes = met.groupBy("lead").agg(F.count(F.lit(1)).alias("n"), F.sum("ngrams").alias("total"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("total") / BLOCK_NGRAMS)).cast("int")
-    places = (met.join(sizes.select("lead", blocks.alias("blocks")), "lead")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("ngrams") / BLOCK_NGRAMS)).cast("int")
+    large = met.groupBy("lead").agg(blocks.alias("blocks")).where("blocks > 1").checkpoint(eager=True)
+    places = (met.join(large, "lead", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
               .groupBy("text_id").agg(F.collect_list(F.struct("lead", "blocks")).alias("places")))  # at most one a band
     total = met.agg(F.sum("ngrams")).first()[0] or 0
     bins = max(1, math.ceil(total / BLOCK_NGRAMS)) * 2
