@@ -9,12 +9,14 @@ links above a threshold.  The number of rows leaving a group is bounded by
 the block sizes, not by their product.
 
 Points lie in cells around pivots, and angles obey the triangle inequality, so
-a cell's radius tells which points can have a neighbour in it:
+a cell's radius tells which points can have a neighbour in it.  Neighbouring
+cells form areas of about one block.  Exact work visits whole areas: where the
+bounds exclude little, a vector is copied once for each area, not for each cell.
 
-* Exact top-k: a query searches its own cell, then only the cells that can
-  hold a point nearer than its k-th neighbour so far.
+* Exact top-k: a query searches its own cell, then only the areas that can
+  hold a point as near as its k-th neighbour there.
 * Approximate top-k: a query searches a fixed number of nearest cells.
-* Near-duplicate groups: a point visits the cells that can hold a point
+* Near-duplicate groups: a point visits the areas that can hold a point
   within the threshold; each group of blocks returns a spanning forest of its
   links, and connected components are found over those edges.
 """
@@ -22,6 +24,7 @@ a cell's radius tells which points can have a neighbour in it:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +42,9 @@ from forgepulse.sources.tables import read_table
 DIMENSION = 384
 TOP_K = 5
 DUPLICATE_THRESHOLD = 0.98
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192
+#: Rows compared at once with a block or with all pivots: 512 x 8192 doubles are 34 MB.
+SLICE_ROWS = 512
 #: Pivots are collected to the driver: 4096 x 384 doubles are 12 MB.
 MAX_PIVOTS = 4096
 #: Cells that an approximate query searches.
@@ -201,13 +206,17 @@ def _block_topk(qid: np.ndarray, qm: np.ndarray, pid: np.ndarray, pm: np.ndarray
                          "score": s[r, c].astype(np.float64)})
 
 
+def _slices(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    return (pdf.iloc[start:start + SLICE_ROWS] for start in range(0, len(pdf), SLICE_ROWS))
+
+
 def _topk_kernel(k: int):
     def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
         if len(q) == 0 or len(p) == 0:
             return pd.DataFrame({"query_id": np.zeros(0, dtype=np.int64), "neighbor_id": np.zeros(0, dtype=np.int64),
                                  "score": np.zeros(0)})
-        return _block_topk(q["id"].to_numpy(), _unit(_stack(q["vector"])),
-                           p["id"].to_numpy(), _unit(_stack(p["vector"])), k)
+        pid, pm = p["id"].to_numpy(), _unit(_stack(p["vector"]))
+        return pd.concat([_block_topk(part["id"].to_numpy(), _unit(_stack(part["vector"])), pid, pm, k) for part in _slices(q)])
     return run
 
 
@@ -235,63 +244,77 @@ def _valid_with_flag(collection: DataFrame) -> DataFrame:
 @dataclass
 class Cells:
     """Points grouped around pivots: unit vectors, radius (greatest angle to
-    the pivot) and number of points of each cell."""
+    the pivot), number of points and area of each cell."""
     pivots: np.ndarray
     radius: np.ndarray
     size: np.ndarray
+    area: np.ndarray
+
+    def areas(self, mask: np.ndarray) -> np.ndarray:
+        """The points x areas mask of a points x cells mask."""
+        member = self.area[:, None] == np.arange(self.area.max() + 1)
+        return (mask & (self.size > 0)).astype(np.float32) @ member.astype(np.float32) > 0
 
 
 def _angles(vectors: pd.Series, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(_unit(_stack(vectors)) @ pivots.T, -1.0, 1.0))
 
 
-def build_cells(spark: SparkSession, pts: DataFrame) -> tuple[DataFrame, Cells]:
-    """Give every point the cell of its nearest pivot.
+def build_cells(spark: SparkSession, pts: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, Cells]:
+    """Give every point the cell of its nearest pivot and that cell's area.
 
     Pivots are about sqrt(n) stored points, ``MAX_PIVOTS`` at most, chosen by
     a hash of the id; they and one row for each cell are all that reaches the
-    driver.
+    driver.  The first pivots, one for each block of points, lead the areas.
     """
-    count = min(MAX_PIVOTS, math.isqrt(pts.count()) + 1)
+    total = pts.count()
+    count = min(MAX_PIVOTS, math.isqrt(total) + 1)
     rows = pts.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(count).select("vector").collect()
     pivots = _unit(np.asarray([r["vector"] for r in rows], dtype=np.float64)) if rows else np.zeros((1, DIMENSION))
 
+    area = (pivots @ pivots[:total // block_rows + 1].T).argmax(1)
+
     def nearest(it):
         for pdf in it:
-            angle = _angles(pdf["vector"], pivots)
-            yield pdf.assign(cell=angle.argmin(1), angle=angle.min(1))
+            for part in _slices(pdf):
+                angle = _angles(part["vector"], pivots)
+                yield part.assign(cell=angle.argmin(1), angle=angle.min(1), area=area[angle.argmin(1)])
 
-    homed = pts.mapInPandas(nearest, "id long, vector array<float>, is_open boolean, cell int, angle double").checkpoint(eager=True)
+    homed = pts.mapInPandas(nearest, "id long, vector array<float>, is_open boolean, cell int, angle double, area int").checkpoint(eager=True)
     radius, size = np.full(len(pivots), -np.inf), np.zeros(len(pivots), dtype=np.int64)
     for r in homed.groupBy("cell").agg(F.max("angle").alias("radius"), F.count(F.lit(1)).alias("n")).collect():
         radius[r["cell"]], size[r["cell"]] = r["radius"], r["n"]
-    return homed, Cells(pivots, radius, size)
+    return homed, Cells(pivots, radius, size, area)
 
 
-def visits(points: DataFrame, cells: Cells, choose) -> DataFrame:
-    """One row for each cell that a point has to be compared with.
-    ``choose`` gets the rows and their angles to all pivots and returns a
-    points x cells mask."""
-    def run(it):
-        for pdf in it:
-            row, cell = np.nonzero(choose(pdf, _angles(pdf["vector"], cells.pivots)) & (cells.size > 0))
-            yield pdf[["id", "vector"]].iloc[row].assign(cell=cell)
+def visited(batches: Iterable[pd.DataFrame], pivots: np.ndarray, choose: Callable, place: str) -> Iterator[pd.DataFrame]:
+    """Rows of :func:`visits`, a slice at a time: a batch can visit far more
+    places than fit in memory with a vector each."""
+    for pdf in batches:
+        for part in _slices(pdf):
+            row, to = np.nonzero(choose(part, _angles(part["vector"], pivots)))
+            yield from _slices(part[["id", "vector"]].iloc[row].assign(**{place: to}))
 
-    return points.mapInPandas(run, "id long, vector array<float>, cell int")
 
+def visits(points: DataFrame, cells: Cells, choose: Callable, place: str) -> DataFrame:
+    """One row for each ``place`` (cell or area) that a point has to be
+    compared with.  ``choose`` gets rows and their angles to all pivots and
+    returns a points x places mask."""
+    return points.mapInPandas(lambda it: visited(it, cells.pivots, choose, place), f"id long, vector array<float>, {place} int")
 
-def _in_blocks(queries: DataFrame, points: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Cut both sides of every cell into blocks, so that a cell with a third
-    of all points or of all visits is spread over many groups."""
-    count = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias(name))
-    blocks = count(points, "np").join(count(queries, "nq"), "cell")
+
+def _in_blocks(queries: DataFrame, points: DataFrame, block_rows: int, place: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut both sides of every ``place`` (cell or area) into blocks, so that one
+    with a third of all points or of all visits is spread over many groups."""
+    count = lambda df, name: df.groupBy(place).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias(name))
+    blocks = count(points, "np").join(count(queries, "nq"), place)
 
     def cut(df: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
-        return df.select("id", "vector", "cell").join(blocks, "cell").select(
-            "id", "vector", "cell", F.pmod(F.xxhash64("id"), F.col(n_own)).cast("int").alias(own),
+        return df.select("id", "vector", place).join(blocks, place).select(
+            "id", "vector", place, F.pmod(F.xxhash64("id"), F.col(n_own)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(n_other) - 1)).alias(other))
 
-    return cut(queries, "qb", "nq", "pb", "np"), cut(points, "pb", "np", "qb", "nq"), ["cell", "pb", "qb"]
+    return cut(queries, "qb", "nq", "pb", "np"), cut(points, "pb", "np", "qb", "nq"), [place, "pb", "qb"]
 
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
@@ -313,22 +336,19 @@ def exact_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K,
     A query first searches its own cell.  The angle of its k-th neighbour
     there bounds the search: by the triangle inequality, only cells whose
     pivot is no farther than that angle plus the cell's radius can hold a
-    nearer point, and only those are visited.
+    point as near, and only areas with such a cell are visited.
     """
     checkpoint_root(spark)
-    homed, cells = build_cells(spark, _valid_with_flag(collection))
+    homed, cells = build_cells(spark, _valid_with_flag(collection), block_rows)
     queries = homed.where("is_open")
-    near = blocked_topk(*_in_blocks(queries, homed, block_rows), k).checkpoint(eager=True)
+    near = blocked_topk(*_in_blocks(queries, homed, block_rows, "cell"), k)
     bound = near.where(F.col("rank") == F.lit(k)).select(F.col("query_id").alias("id"), F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score"))).alias("bound"))
-    bounded = queries.join(bound, "id", "left").select("id", "vector", "cell", F.coalesce("bound", F.lit(math.pi)).alias("bound"))
+    bounded = queries.join(bound, "id", "left").select("id", "vector", F.coalesce("bound", F.lit(math.pi)).alias("bound")).checkpoint(eager=True)
 
     def reachable(pdf: pd.DataFrame, angle: np.ndarray) -> np.ndarray:
-        mask = angle <= cells.radius + pdf["bound"].to_numpy()[:, None] + ANGLE_ERROR
-        mask[np.arange(len(pdf)), pdf["cell"]] = False
-        return mask
+        return cells.areas(angle <= cells.radius + pdf["bound"].to_numpy()[:, None] + ANGLE_ERROR)
 
-    far = blocked_topk(*_in_blocks(visits(bounded, cells, reachable), homed, block_rows), k)
-    return _ranked(near.unionByName(far), k)
+    return blocked_topk(*_in_blocks(visits(bounded, cells, reachable, "area"), homed, block_rows, "area"), k)
 
 
 def similar_issues_approx(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
@@ -348,44 +368,44 @@ def approx_neighbours(spark: SparkSession, collection: DataFrame, k: int = TOP_K
         before = np.cumsum(cells.size[order], axis=1) - cells.size[order]
         mask = np.zeros(angle.shape, dtype=bool)
         np.put_along_axis(mask, order, (np.arange(angle.shape[1]) < n_probe) | (before <= k), axis=1)
-        return mask
+        return mask & (cells.size > 0)
 
-    return blocked_topk(*_in_blocks(visits(homed.where("is_open"), cells, nearest), homed, block_rows), k)
+    return blocked_topk(*_in_blocks(visits(homed.where("is_open"), cells, nearest, "cell"), homed, block_rows, "cell"), k)
 
 
 # ------------------------------------------------------ duplicate groups
 
+def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+    """Spanning forest of the links between two blocks: in each component, the
+    smallest id is joined to all others.  Every row and column of ``linked`` is
+    followed once, however many links they hold."""
+    src, dst = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    rows_left, cols_left = linked.any(1), np.ones(len(right), dtype=bool)
+    for first in np.flatnonzero(rows_left):
+        if not rows_left[first]:
+            continue
+        ids, new = [], np.array([first])
+        while len(new):
+            rows_left[new] = False
+            cols = np.flatnonzero(linked[new].any(0) & cols_left)
+            cols_left[cols] = False
+            ids += [left[new], right[cols]]
+            rows = np.flatnonzero(rows_left)
+            new = rows[linked[np.ix_(rows, cols)].any(1)]
+        ids = np.unique(np.concatenate(ids))
+        src.append(np.full(len(ids) - 1, ids[0]))
+        dst.append(ids[1:])
+    return pd.DataFrame({"src": np.concatenate(src), "dst": np.concatenate(dst)})
+
+
 def _forest_kernel(threshold: float):
     def run(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"src": np.zeros(0, dtype=np.int64), "dst": np.zeros(0, dtype=np.int64)})
-        if len(a) == 0 or len(b) == 0:
-            return empty
-        am, bm = _unit(_stack(a["vector"])), _unit(_stack(b["vector"]))
-        ia, ib = a["id"].to_numpy(), b["id"].to_numpy()
-        s = am @ bm.T
-        ra, rb = np.nonzero(s >= threshold)
-        keep = ia[ra] != ib[rb]
-        ra, rb = ra[keep], rb[keep]
-        if len(ra) == 0:
-            return empty
-        # Union-find over this block pair's links: emit one edge per union,
-        # a spanning forest, never the full set of links.
-        parent: dict[int, int] = {}
-
-        def find(x):
-            parent.setdefault(x, x)
-            while parent[x] != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        src, dst = [], []
-        for x, y in zip(ia[ra].tolist(), ib[rb].tolist()):
-            fx, fy = find(x), find(y)
-            if fx != fy:
-                parent[max(fx, fy)] = min(fx, fy)
-                src.append(x); dst.append(y)
-        return pd.DataFrame({"src": np.asarray(src, dtype=np.int64), "dst": np.asarray(dst, dtype=np.int64)})
+        ia, ib, bm = a["id"].to_numpy(), b["id"].to_numpy(), _unit(_stack(b["vector"]))
+        linked = np.zeros((len(a), len(b)), dtype=bool)
+        for start, part in zip(range(0, len(a), SLICE_ROWS), _slices(a)):
+            alike = _unit(_stack(part["vector"])) @ bm.T >= threshold
+            linked[start:start + SLICE_ROWS] = alike & (part["id"].to_numpy()[:, None] != ib)
+        return _forest(linked, ia, ib)
     return run
 
 
@@ -399,17 +419,18 @@ def duplicate_groups(spark: SparkSession, collection: DataFrame, threshold: floa
     """Connected components of valid points linked by cosine >= threshold,
     one row per point in a group of two or more.
 
-    A point visits its own cell and those later cells that can hold a point
-    within the threshold's angle, so every link is seen once.
+    A point visits its own area and those later areas that can hold a point
+    within the threshold's angle, so every link between areas is seen once.
     """
     checkpoint_root(spark)
-    homed, cells = build_cells(spark, _valid_with_flag(collection))
+    homed, cells = build_cells(spark, _valid_with_flag(collection), block_rows)
     reach = math.acos(threshold) + ANGLE_ERROR
 
     def linked(pdf: pd.DataFrame, angle: np.ndarray) -> np.ndarray:
-        return (angle <= cells.radius + reach) & (np.arange(angle.shape[1]) >= pdf["cell"].to_numpy()[:, None])
+        near = cells.areas(angle <= cells.radius + reach)
+        return near & (np.arange(near.shape[1]) >= pdf["area"].to_numpy()[:, None])
 
-    left, right, keys = _in_blocks(visits(homed, cells, linked), homed, block_rows)
+    left, right, keys = _in_blocks(visits(homed, cells, linked, "area"), homed, block_rows, "area")
     forest = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
               .applyInPandas(lambda x, y: _forest_kernel(threshold)(x, y), "src long, dst long"))
     comp = connected_components(spark, forest)

@@ -128,6 +128,14 @@ def test_duplicate_groups_match_brute_force(spark, block_rows):
     assert want and got == want
 
 
+def test_forest_joins_exactly_what_is_linked():
+    # Rows 10, 20 and 30 share columns in a chain; 40 has a link of its own; 50 has none.
+    linked = np.array([[1, 0, 0, 0], [1, 1, 0, 0], [0, 1, 0, 0], [0, 0, 0, 1], [0, 0, 0, 0]], dtype=bool)
+    forest = vc._forest(linked, np.array([10, 20, 30, 40, 50]), np.array([5, 6, 7, 8]))
+    assert set(zip(forest["src"], forest["dst"])) == {(5, 6), (5, 10), (5, 20), (5, 30), (8, 40)}
+    assert vc._forest(np.ones((3000, 3000), dtype=bool), np.arange(3000), np.arange(3000)).shape == (2999, 2)
+
+
 def test_upsert_replaces_by_id_and_keeps_the_rest(spark):
     old = _collection(spark, [(1, [1.0], _payload(1, "open")), (2, [2.0], _payload(2, "open"))])
     new = _collection(spark, [(2, [3.0], _payload(2, "closed")), (9, [4.0], _payload(9, "open"))])
