@@ -136,6 +136,16 @@ def test_forest_joins_exactly_what_is_linked():
     assert vc._forest(np.ones((3000, 3000), dtype=bool), np.arange(3000), np.arange(3000)).shape == (2999, 2)
 
 
+def test_exact_work_copies_vectors_once_an_area(spark):
+    """Far-apart points exclude no cell, so each visits every area, and there
+    is one area a block."""
+    points = vc._valid_with_flag(_collection(spark, _random_rows(400, seed=6)))
+    homed, cells = vc.build_cells(spark, points, block_rows=200)
+    everywhere = lambda pdf, angle: cells.areas(np.ones(angle.shape, dtype=bool))
+    assert (cells.size > 0).sum() > 10
+    assert vc.visits(homed, cells, everywhere, "area").count() <= 3 * homed.count()
+
+
 def test_upsert_replaces_by_id_and_keeps_the_rest(spark):
     old = _collection(spark, [(1, [1.0], _payload(1, "open")), (2, [2.0], _payload(2, "open"))])
     new = _collection(spark, [(2, [3.0], _payload(2, "closed")), (9, [4.0], _payload(9, "open"))])
