@@ -146,6 +146,16 @@ def test_exact_work_copies_vectors_once_an_area(spark):
     assert vc.visits(homed, cells, everywhere, "area").count() <= 3 * homed.count()
 
 
+def test_a_batch_that_visits_many_cells_leaves_in_slices():
+    rng = np.random.default_rng(5)
+    batch = pd.DataFrame({"id": np.arange(1500), "vector": list(rng.normal(size=(1500, DIMENSION)).astype(np.float32))})
+    everywhere = lambda pdf, angle: np.ones(angle.shape, dtype=bool)
+    parts = list(vc.visited([batch], np.eye(DIMENSION)[:40], everywhere, "cell"))
+    assert max(map(len, parts)) <= vc.SLICE_ROWS
+    rows = pd.concat(parts)
+    assert len(rows) == len(rows[["id", "cell"]].drop_duplicates()) == 1500 * 40
+
+
 def test_upsert_replaces_by_id_and_keeps_the_rest(spark):
     old = _collection(spark, [(1, [1.0], _payload(1, "open")), (2, [2.0], _payload(2, "open"))])
     new = _collection(spark, [(2, [3.0], _payload(2, "closed")), (9, [4.0], _payload(9, "open"))])
