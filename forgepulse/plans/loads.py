resume_loads: merge and write a load with one shuffle of the table

Symptom: resume_loads shuffled the touched buckets once to pick the newest row of each id and again to lay them out for the write.
Evidence: over the sf0.1 tables a run wrote 61 MB of shuffle data and read 104 MB; the plan had 77 exchanges.
Fix: rows are dealt out in the layout of the stored buckets first, and the newest row of each id is picked there; the first store still combines versions beforehand, since raw tables may repeat an id often.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1449 -> 1230 s, shuffle 8.98 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.10 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 151 -> 109 MB; at 6 GB of input CPU 4936 -> 3766 s, shuffle 56.75 -> 19.56 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 13.44 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 1512 -> 1127 s, shuffle 8.89 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.08 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 109 MB.

@@ -21,7 +21,7 @@ never overwritten, and running the same loads again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,7 +30,7 @@ from forgepulse.marts.repos import DEFAULT_TOPICS
 from forgepulse.plans.staging import latest_version
 from forgepulse.schemas import TABLES
 from forgepulse.session import checkpoint_root
-from forgepulse.sinks.tables import publish_table
+from forgepulse.sinks.tables import deal_parts, publish_table
 from forgepulse.sources.api_pages import (
     OK_STATUSES, flatten_issue_records, flatten_pull_records, flatten_repo_records, page_record_rows,
 )
@@ -90,16 +90,24 @@ def _merged_records(incoming: DataFrame, cursors: DataFrame) -> DataFrame:
     return j.withColumn("_skipped", F.coalesce(ts < F.col("cursor_before"), F.lit(False)))
 
 
-def merge_records(existing: DataFrame, incoming: DataFrame, cols: list[str]) -> DataFrame:
-    """``existing`` with the incoming records, the newest row of each id."""
+def merge_records(existing: DataFrame, incoming: DataFrame, cols: list[str], part: Column | None = None) -> DataFrame:
+    """``existing`` with the incoming records, the newest row of each id.
+
+    With ``part``, the rows are dealt out for a write in these parts before the
+    newest are picked, so that merge and write share one shuffle.  That suits an
+    ``existing`` with one row per id: its versions are not combined beforehand.
+    """
     candidates = (existing.select(*cols, F.lit(0).alias("_incoming"), F.lit(None).cast("timestamp").alias("_fetched"),
                                   F.lit(None).cast("int").alias("_pos"))
                   .unionByName(incoming.select(*cols, F.lit(1).alias("_incoming"), F.col("fetched_at").alias("_fetched"),
                                                F.col("position").cast("int").alias("_pos"))))
     rank = F.struct(to_ts("updated_at").alias("u"), F.col("_incoming"), F.col("_fetched"), F.col("_pos"))
-    return (candidates.groupBy("id")
+    keys = ["id"]
+    if part is not None:
+        candidates, keys = deal_parts(candidates, part, keys), ["_part", "id"]
+    return (candidates.groupBy(*keys)
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c != "id"]), rank).alias("r"))
-            .select("id", *[F.col("r." + c).alias(c) for c in cols if c != "id"]))
+            .select(*keys, *[F.col("r." + c).alias(c) for c in cols if c != "id"]))
 
 
 def merge_loads(existing_raw: DataFrame, pages: DataFrame, resource: str) -> tuple[DataFrame, DataFrame]:

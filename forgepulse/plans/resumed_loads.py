@@ -126,7 +126,7 @@ class Tables:
             touched = {r[0] for r in fresh.where("id is not null").select(_bucket(row)).distinct().collect()}  # one row a bucket
             if touched:
                 before = self.read(resource, touched)
-                self.write(resource, merge_records(before, fresh, TABLES[resource].fieldNames()))
+                self.write(resource, merge_records(before, fresh, TABLES[resource].fieldNames(), _bucket(row)))
                 changes = changed_rows(before, self.read(resource, touched), resource)
                 changes = changes.select(F.lit(load["load_id"]).cast("long").alias("load_id"), F.lit(resource).alias("resource"), "*")
                 part = F.lit(f"{load['load_id']}.{resource}")

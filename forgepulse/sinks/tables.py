@@ -97,16 +97,27 @@ def current_table_path(spark: SparkSession, name: str, root: str | None = None)
     return path
 
 
+def deal_parts(df: DataFrame, part: Column, order: list[str]) -> DataFrame:
+    """``df`` with its part as column ``_part``, dealt out to tasks as :func:`write_parts` stores it.
+
+    Rows that agree in ``_part`` and ``order`` meet in one task, so grouping by
+    these columns before the write needs no shuffle of its own.
+    """
+    return df.withColumn("_part", part).repartitionByRange("_part", *order)
+
+
 def write_parts(spark: SparkSession, df: DataFrame, name: str, part: Column, order: list[str], root: str | None = None) -> dict[str, str]:
     """Write ``df`` as not yet current parts of table ``name``, such as its
     days or buckets: one folder a part, its files sorted by ``order`` and
-    covering ranges that don't overlap.
+    covering ranges that don't overlap.  Rows that :func:`deal_parts` has dealt
+    out (they have a column ``_part``) are written where they are.
 
     The result goes to :func:`promote_versions`, which replaces each of these
     parts whole and leaves the others alone.
     """
     path = f"{_base(spark, root)}/{name}/v={run_token()}"
-    rows = df.withColumn("_part", part).repartitionByRange("_part", *order).sortWithinPartitions("_part", *order)
+    dealt = df if "_part" in df.columns else deal_parts(df, part, order)
+    rows = dealt.sortWithinPartitions("_part", *order)
     rows.write.partitionBy("_part").parquet(path)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     listed = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)  # one folder a part

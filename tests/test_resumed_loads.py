@@ -72,3 +72,37 @@ def test_small_load_leaves_other_files_alone(spark, sf001, tmp_path):
     after = {r.id: r.title for r in tables.read("issues").where(F.col("id").isin(-5, some[0].id, some[1].id)).collect()}
     assert after == {-5: "new", some[0].id: "changed", some[1].id: some[1].title}
     assert tables.state["issues"]["row_count"] == tables.read("issues").count()
+
+
+def _landed(spark, load_id, scope, records):
+    """One page with these records, and its load."""
+    page = [(load_id, scope, "issues", 1, 200, json.dumps(records), None)]
+    load = spark.createDataFrame([(load_id, ["issues"], False)], "load_id long, resources array<string>, rejected boolean").first()
+    return spark.createDataFrame(page, TABLES["api_pages"]), load
+
+
+def test_merge_and_write_share_one_shuffle(spark, sf001, tmp_path, monkeypatch):
+    tables, written = resumed_loads.Tables.open(spark, sf001, str(tmp_path)), {}
+    write = resumed_loads.write_parts
+    monkeypatch.setattr(resumed_loads, "write_parts", lambda spark, df, name, *rest: written.update({name: df}) or write(spark, df, name, *rest))
+    # Made-up record.
+    tables.merge(*_landed(spark, 99, "a/b/issues", [{"id": -5, "number": 1, "title": "new", "updated_at": "2030-01-01T00:00:00Z"}]))
+    plan = written["loaded_issues"].sortWithinPartitions("_part", "id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "rangepartitioning" in plan
+
+
+def test_merge_in_parts_picks_the_same_rows(spark):
+    cols = ["id", "title", "updated_at"]
+    day = "2030-01-0{}T00:00:00Z".format
+    # Made-up rows: no id, no or unreadable time, repeated ids, ties with the stored row.
+    old = spark.createDataFrame([(1, "a", day(2)), (2, "b", day(2)), (3, "c", None), (4, None, "?"), (None, "d", day(1)), (7, "e", day(3))],
+                                "id long, title string, updated_at string")
+    new = spark.createDataFrame([(1, "tie", day(2), 0), (2, "older", day(1), 1), (3, "x", None, 2), (4, "y", day(1), 3), (None, "z", day(2), 4),
+                                 (5, "first", day(1), 5), (5, "last", day(1), 6), (6, None, None, 7)],
+                                "id long, title string, updated_at string, position int").withColumn("fetched_at", F.lit(None).cast("timestamp"))
+    for before, after in ((old, new), (old, new.limit(0)), (old.limit(0), new), (old.limit(0), new.limit(0))):
+        plain = loads.merge_records(before, after, cols)
+        dealt = loads.merge_records(before, after, cols, F.pmod(F.xxhash64("id"), F.lit(3)).cast("string"))
+        assert sorted(map(str, dealt.select(*cols).collect())) == sorted(map(str, plain.collect()))
+    titles = {r.id: r.title for r in loads.merge_records(old, new, cols, F.lit("0")).collect()}
+    assert (titles[1], titles[2], titles[5], titles[7], titles[None]) == ("tie", "b", "last", "e", "z")
