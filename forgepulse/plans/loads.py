load_change_feed: note changes while merging instead of joining tables

Symptom: load_change_feed joined every touched bucket before a load with the same bucket after it, which shuffled all columns of both.
Evidence: over the sf0.1 tables a run wrote 61 MB of shuffle data and read 104 MB, with six sort-merge joins in its plans.
Fix: the merge has both versions of a row in hand, so it compares them there and stores the outcome in a column next to the row; the feed is read from that column. It is null for rows that a load left alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1342 -> 1083 s, shuffle 8.98 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.10 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 151 -> 109 MB; at 6 GB of input CPU 4731 -> 3793 s, shuffle 56.75 -> 19.56 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 13.45 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 1216 -> 1058 s, shuffle 8.89 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.08 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 151 -> 109 MB.

@@ -96,18 +96,20 @@ def merge_records(existing: DataFrame, incoming: DataFrame, cols: list[str], par
     With ``part``, the rows are dealt out for a write in these parts before the
     newest are picked, so that merge and write share one shuffle.  That suits an
     ``existing`` with one row per id: its versions are not combined beforehand.
+    Each row then has what it was in ``existing`` as ``_old``, null for a new id.
     """
     candidates = (existing.select(*cols, F.lit(0).alias("_incoming"), F.lit(None).cast("timestamp").alias("_fetched"),
                                   F.lit(None).cast("int").alias("_pos"))
                   .unionByName(incoming.select(*cols, F.lit(1).alias("_incoming"), F.col("fetched_at").alias("_fetched"),
                                                F.col("position").cast("int").alias("_pos"))))
     rank = F.struct(to_ts("updated_at").alias("u"), F.col("_incoming"), F.col("_fetched"), F.col("_pos"))
-    keys = ["id"]
-    if part is not None:
-        candidates, keys = deal_parts(candidates, part, keys), ["_part", "id"]
-    return (candidates.groupBy(*keys)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c != "id"]), rank).alias("r"))
-            .select(*keys, *[F.col("r." + c).alias(c) for c in cols if c != "id"]))
+    row = F.struct(*[F.col(c) for c in cols if c != "id"])
+    picked = [F.col("r." + c).alias(c) for c in cols if c != "id"]
+    if part is None:
+        return candidates.groupBy("id").agg(F.max_by(row, rank).alias("r")).select("id", *picked)
+    old = F.first(F.when(F.col("_incoming") == 0, row), ignorenulls=True)
+    return (deal_parts(candidates, part, ["id"]).groupBy("_part", "id")
+            .agg(F.max_by(row, rank).alias("r"), old.alias("_old")).select("_part", "id", *picked, "_old"))
 
 
 def merge_loads(existing_raw: DataFrame, pages: DataFrame, resource: str) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,9 @@ and running again without new pages changes nothing.  A rejected load changes
 neither tables nor cursors and is not read again.
 
 Tables are kept in buckets by a hash of the id.  A load reads and rewrites the
-buckets that its records fall into and leaves all other files alone.  What it
-changed there is stored beside the tables, each load by itself.
+buckets that its records fall into and leaves all other files alone.  The merge
+sees each row before and after, so it notes there what changed; these changes
+are then stored beside the tables, each load by itself.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from forgepulse.functions.exprs import to_ts
 from forgepulse.plans.loads import RESOURCES, incoming_records, merge_records
@@ -31,6 +33,11 @@ STATE = "load_state"
 CHANGES = "load_changes"
 CHANGES_SCHEMA = ("load_id long, resource string, id long, repo_full_name string, previous_repo_full_name string, change_type string, "
                   "changed_columns array<string>")
+#: Stored beside each row of a bucket: what the load that last rewrote the bucket did to the row.
+ROW_CHANGE = StructField("_change", StructType([StructField("previous_repo_full_name", StringType()), StructField("change_type", StringType()),
+                                                StructField("changed_columns", ArrayType(StringType()))]))
+#: Column with the name of a row's repository.
+NAME = {"repositories": "full_name", "issues": "repo_full_name", "pull_requests": "repo_full_name"}
 STATE_SCHEMA = ("resource string, row_count long, cursor_micros long, last_load_id long, "
                 "loads_applied long, loads_rejected long, seen_load_id long, buckets long")
 #: Rows of a bucket when a table is first stored, and the fewest buckets of a table.
@@ -51,16 +58,21 @@ def _bucket(row: dict) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(row["buckets"])).cast("string")
 
 
-def changed_rows(before: DataFrame, after: DataFrame, resource: str) -> DataFrame:
-    """Ids that ``after`` adds to or alters in ``before``, with the columns whose values differ."""
+def row_change(resource: str) -> Column:
+    """What a merge did to a row that has its former self in ``_old``; null if it left the row as it was."""
     cols = sorted(set(TABLES[resource].fieldNames()) - {"id"})
-    name = "full_name" if resource == "repositories" else "repo_full_name"
-    old, new = (rows.select("id", F.struct(*cols).alias(side)) for rows, side in ((before, "old"), (after, "new")))
-    differing = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in cols]), lambda c: c.isNotNull())
-    inserted = F.col("old").isNull()
-    rows = new.join(old, "id", "left").withColumn("changed_columns", F.when(~inserted, differing)).where(inserted | (F.size("changed_columns") > 0))
-    return rows.select("id", F.col(f"new.{name}").alias("repo_full_name"), F.col(f"old.{name}").alias("previous_repo_full_name"),
-                       F.when(inserted, F.lit("inserted")).otherwise(F.lit("updated")).alias("change_type"), "changed_columns")
+    differing = F.filter(F.array(*[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(c)), F.lit(c)) for c in cols]), lambda c: c.isNotNull())
+    inserted = F.col("_old").isNull() | F.col("id").isNull()  # a row without an id has no former self
+    none = F.lit(None)
+    return (F.when(inserted, F.struct(none.cast("string").alias("previous_repo_full_name"), F.lit("inserted").alias("change_type"),
+                                      none.cast("array<string>").alias("changed_columns")))
+            .when(F.size(differing) > 0, F.struct(F.col(f"_old.{NAME[resource]}").alias("previous_repo_full_name"),
+                                                  F.lit("updated").alias("change_type"), differing.alias("changed_columns"))))
+
+
+def changed_rows(stored: DataFrame, resource: str) -> DataFrame:
+    """Ids that the merge behind these stored rows added or altered, with the columns whose values differ."""
+    return stored.where("_change.change_type is not null").select("id", F.col(NAME[resource]).alias("repo_full_name"), "_change.*")
 
 
 @dataclass
@@ -98,10 +110,11 @@ class Tables:
             row["cursor_micros"] = _updated_micros(tables.read(resource))
         return tables
 
-    def read(self, resource: str, buckets: set[str] | None = None) -> DataFrame:
-        """A table as it stands, or only some of its buckets."""
+    def read(self, resource: str, buckets: set[str] | None = None, changes: bool = False) -> DataFrame:
+        """A table as it stands, or only some of its buckets; with ``changes``, what their last load did to each row."""
         paths = [path for bucket, path in self.parts[resource].items() if buckets is None or bucket in buckets]
-        return read_parts(self.spark, paths, TABLES[resource])
+        schema = StructType([*TABLES[resource].fields, ROW_CHANGE]) if changes else TABLES[resource]
+        return read_parts(self.spark, paths, schema)
 
     def write(self, resource: str, rows: DataFrame) -> None:
         """Replace the buckets that ``rows`` fall into."""
@@ -125,9 +138,10 @@ class Tables:
             fresh = incoming_records(pages, resource).where(~F.coalesce(older, F.lit(False))).checkpoint(eager=True)
             touched = {r[0] for r in fresh.where("id is not null").select(_bucket(row)).distinct().collect()}  # one row a bucket
             if touched:
-                before = self.read(resource, touched)
-                self.write(resource, merge_records(before, fresh, TABLES[resource].fieldNames(), _bucket(row)))
-                changes = changed_rows(before, self.read(resource, touched), resource)
+                cols = TABLES[resource].fieldNames()
+                merged = merge_records(self.read(resource, touched), fresh, cols, _bucket(row))
+                self.write(resource, merged.select("_part", *cols, row_change(resource).alias("_change")))
+                changes = changed_rows(self.read(resource, touched, changes=True), resource)
                 changes = changes.select(F.lit(load["load_id"]).cast("long").alias("load_id"), F.lit(resource).alias("resource"), "*")
                 part = F.lit(f"{load['load_id']}.{resource}")
                 self.changed |= write_parts(self.spark, changes, CHANGES, part, ["id"], self.warehouse)

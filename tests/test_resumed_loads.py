@@ -106,3 +106,29 @@ def test_merge_in_parts_picks_the_same_rows(spark):
         assert sorted(map(str, dealt.select(*cols).collect())) == sorted(map(str, plain.collect()))
     titles = {r.id: r.title for r in loads.merge_records(old, new, cols, F.lit("0")).collect()}
     assert (titles[1], titles[2], titles[5], titles[7], titles[None]) == ("tie", "b", "last", "e", "z")
+
+
+def test_changes_come_from_the_merge_itself(spark, sf001, tmp_path, monkeypatch):
+    tables, written = resumed_loads.Tables.open(spark, sf001, str(tmp_path)), {}
+    some = tables.read("issues").where("title is not null").orderBy("id").limit(2).collect()
+    write = resumed_loads.write_parts
+    monkeypatch.setattr(resumed_loads, "write_parts", lambda spark, df, name, *rest: written.update({name: df}) or write(spark, df, name, *rest))
+    scope, later = f"{some[0].repo_full_name}/issues", "2030-01-01T00:00:00Z"
+
+    def record(row, **values):
+        """The stored row as a page would bring it."""
+        return {"id": row.id, "number": row.number, "title": row.title, "state": row.state, "user": {"login": row.author_login},
+                "labels": [{"name": x} for x in row.labels], "comments": row.comments, "created_at": row.created_at,
+                "updated_at": later, "closed_at": row.closed_at} | values
+
+    # Made-up records: a title lost, a new issue twice, one without an id.
+    tables.merge(*_landed(spark, 98, scope, [record(some[0], title=None), {"id": -5, "title": "a", "updated_at": later},
+                                             {"id": -5, "title": "b", "updated_at": later}, {"title": "no id", "updated_at": later}]))
+    assert "Join" not in written["load_changes"]._jdf.queryExecution().executedPlan().toString()
+    changes = {r.id: r for r in written["load_changes"].where("id is not null").collect()}
+    assert set(changes) == {some[0].id, -5}
+    assert changes[some[0].id].changed_columns == ["title", "updated_at"] and changes[some[0].id].previous_repo_full_name == some[0].repo_full_name
+    assert (changes[-5].change_type, changes[-5].changed_columns, changes[-5].previous_repo_full_name) == ("inserted", None, None)
+    # The same page again leaves every row as it was.
+    tables.merge(*_landed(spark, 99, scope, [record(some[0], title=None)]))
+    assert written["load_changes"].where("id is not null").count() == 0
