daily_batch_run: read stored rows fewer times while applying loads

Symptom: for each load, daily_batch_run counted the rows of all buckets it was about to replace, and read the changes from the files twice, once only to find the ranges for writing them.
Evidence: over the sf0.1 tables a run read 897,985 rows in 79 table scans.
Fix: when a load replaces every bucket, the row count already saved is used instead of counting again; the changes are read from the files once and kept in a checkpoint the size of the load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1816 -> 1504 s, shuffle 9.62 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.85 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 6117 -> 4951 s, shuffle 60.62 -> 23.43 GB, spill 0.00 -> 0.00 GB, read 22.79 -> 17.96 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 1666 -> 1497 s, shuffle 9.48 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.77 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -120,7 +120,8 @@ class Tables:
         """Replace the buckets that ``rows`` fall into."""
         written = write_parts(self.spark, rows, table_name(resource), _bucket(self.state[resource]), ["id"], self.warehouse)
         buckets = {name.rpartition("/")[2]: path for name, path in written.items()}
-        before = self.read(resource, set(buckets)).count() if self.parts[resource] else 0
+        whole = buckets.keys() >= self.parts[resource].keys()  # then all rows counted so far are replaced
+        before = self.state[resource]["row_count"] if whole else self.read(resource, set(buckets)).count()
         self.parts[resource] |= buckets
         self.state[resource]["row_count"] += self.read(resource, set(buckets)).count() - before
         self.changed |= written
@@ -143,6 +144,7 @@ class Tables:
                 self.write(resource, merged.select("_part", *cols, row_change(resource).alias("_change")))
                 changes = changed_rows(self.read(resource, touched, changes=True), resource)
                 changes = changes.select(F.lit(load["load_id"]).cast("long").alias("load_id"), F.lit(resource).alias("resource"), "*")
+                changes = changes.checkpoint(eager=True)  # the write reads them twice, the first time to find its ranges
                 part = F.lit(f"{load['load_id']}.{resource}")
                 self.changed |= write_parts(self.spark, changes, CHANGES, part, ["id"], self.warehouse)
             cursors = [c for c in (row["cursor_micros"], _updated_micros(fresh)) if c is not None]

@@ -132,3 +132,16 @@ def test_changes_come_from_the_merge_itself(spark, sf001, tmp_path, monkeypatch)
     # The same page again leaves every row as it was.
     tables.merge(*_landed(spark, 99, scope, [record(some[0], title=None)]))
     assert written["load_changes"].where("id is not null").count() == 0
+
+
+def test_load_reads_the_stored_rows_no_more_than_needed(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(resumed_loads, "LEAST_BUCKETS", 1)  # each load replaces the whole table
+    tables, written, reads = resumed_loads.Tables.open(spark, sf001, str(tmp_path)), {}, []
+    write, read = resumed_loads.write_parts, resumed_loads.read_parts
+    monkeypatch.setattr(resumed_loads, "write_parts", lambda spark, df, name, *rest: written.update({name: df}) or write(spark, df, name, *rest))
+    monkeypatch.setattr(resumed_loads, "read_parts", lambda *args: reads.append(args) or read(*args))
+    # Made-up record.
+    tables.merge(*_landed(spark, 99, "a/b/issues", [{"id": -5, "number": 1, "title": "new", "updated_at": "2030-01-01T00:00:00Z"}]))
+    assert len(reads) == 3  # to merge, to count the new rows, to find the changes
+    assert "FileScan" not in written["load_changes"]._jdf.queryExecution().executedPlan().toString()
+    assert tables.state["issues"]["row_count"] == tables.read("issues").count()
